@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on. AQE re-plans joins from measured
 # shuffle sizes (so a lexicon is broadcast only once its real size is known),
@@ -63,6 +63,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 _LOCAL_FOLDERS: dict[str, str] = {}
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the shared checkpoint folder.
+
+    Used between rounds of iterative jobs so plans stay short and a lost
+    executor never forces a replay from the first round.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{root}/rdd")
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the checkpoint folder for one run's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
