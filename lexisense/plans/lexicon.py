@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexisense.functions.text import standard_tokens, tokens_sql
+from lexisense.functions.text import explode_words, standard_tokens, tokens_sql
 from lexisense.operators import lexicon as lex
 from lexisense.sources.tables import read_table
 
@@ -113,3 +113,57 @@ def stringify_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STRINGIFY_SCORES_SQL = """
 SELECT text_id, '[' || coalesce(CAST(score AS VARCHAR), 'null') || ']' AS scores FROM training_texts"""
+
+
+def lexicon_holdout_accuracy(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Per fold: how often lexicon verdicts match labels on held-out labelled texts.
+
+    Rows fall in fold ``text_id mod folds``. The lexicon for fold f is the one
+    trained on all other folds, that is the total counts minus fold f's own,
+    so all folds are trained in one aggregation instead of one job per fold.
+    """
+    texts = lex.labelled_only(read_table(spark, data_dir, "training_texts"))
+    rows = texts.select("text_id", "text", "score",
+                        F.pmod(F.col("text_id"), F.lit(folds)).cast("int").alias("fold"))
+    words = explode_words(rows, "text", keep=["text_id", "fold", "score"])
+    per_fold = words.groupBy("fold", "word").agg(
+        F.count_if(F.col("score") == 1).alias("fold_pos"),
+        F.count_if(F.col("score") == 0).alias("fold_neg"))
+    totals = per_fold.groupBy("word").agg(F.sum("fold_pos").alias("all_pos"),
+                                          F.sum("fold_neg").alias("all_neg"))
+    held_out_lexicon = (per_fold.join(totals, "word")
+                        .select("fold", "word",
+                                (F.col("all_pos") - F.col("fold_pos")).alias("pos"),
+                                (F.col("all_neg") - F.col("fold_neg")).alias("neg"))
+                        .where((F.col("pos") + F.col("neg")) > 0))
+    counts = words.groupBy("text_id", "fold", "word").agg(F.count(F.lit(1)).alias("n"))
+    scores = (counts.join(held_out_lexicon, ["fold", "word"])
+              .groupBy("text_id").agg(F.sum(F.col("n") * (F.col("pos") - F.col("neg"))).alias("s")))
+    judged = rows.join(scores, "text_id", "left").withColumn(
+        "verdict", F.when(F.col("s") >= 0, 1).when(F.col("s") < 0, 0))
+    per_fold_result = judged.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("held_out"),
+        F.count("verdict").alias("scored"),
+        F.count_if(F.col("verdict") == F.col("score")).alias("correct"))
+    return per_fold_result.withColumn(
+        "accuracy", F.when(F.col("scored") > 0, F.col("correct").cast("double") / F.col("scored")))
+
+
+LEXICON_HOLDOUT_ACCURACY_SQL = f"""
+WITH r AS (SELECT text_id, score, CAST(text_id % 5 AS INTEGER) AS fold, {_TEXT_TOKENS} AS toks
+           FROM training_texts WHERE score IN (0, 1)),
+w AS (SELECT text_id, fold, score, unnest(toks) AS word FROM r),
+pf AS (SELECT fold, word, count(*) FILTER (WHERE score = 1) AS fold_pos,
+              count(*) FILTER (WHERE score = 0) AS fold_neg FROM w GROUP BY fold, word),
+tot AS (SELECT word, sum(fold_pos) AS all_pos, sum(fold_neg) AS all_neg FROM pf GROUP BY word),
+hl AS (SELECT pf.fold, pf.word, all_pos - fold_pos AS pos, all_neg - fold_neg AS neg
+       FROM pf JOIN tot USING (word) WHERE (all_pos - fold_pos) + (all_neg - fold_neg) > 0),
+c AS (SELECT text_id, fold, word, count(*) AS n FROM w GROUP BY text_id, fold, word),
+s AS (SELECT text_id, sum(n * (pos - neg)) AS s FROM c JOIN hl USING (fold, word) GROUP BY text_id),
+j AS (SELECT r.fold, r.score, CASE WHEN s.s >= 0 THEN 1 WHEN s.s < 0 THEN 0 END AS verdict
+      FROM r LEFT JOIN s USING (text_id))
+SELECT fold, count(*) AS held_out, count(verdict) AS scored,
+       count(*) FILTER (WHERE verdict = score) AS correct,
+       CASE WHEN count(verdict) > 0 THEN (count(*) FILTER (WHERE verdict = score)) / count(verdict) END
+         AS accuracy
+FROM j GROUP BY fold"""
