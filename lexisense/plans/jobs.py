@@ -135,3 +135,17 @@ FROM cur, ref
 WHERE current IN ('CREATED', 'FETCHING MESSAGES')
   AND (epoch_us(ref.t) - epoch_us(created_datetime)) / 3600000000.0 > 24
   AND upper(guid) NOT IN (SELECT upper(jobid) FROM job_results)"""
+
+
+def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted requests that create no job, once per request id, with the reason."""
+    return ops.rejected_requests(read_table(spark, data_dir, "job_requests")).select(
+        "request_id", "received_at", "subreddit", "topic", "min_messages", "reason")
+
+
+REJECTED_REQUESTS_SQL = """
+SELECT DISTINCT request_id, received_at, subreddit, topic, min_messages,
+       CASE WHEN subreddit IS NULL THEN 'missing_subreddit' WHEN subreddit = '' THEN 'empty_subreddit'
+            WHEN topic IS NULL THEN 'missing_topic' ELSE 'empty_topic' END AS reason
+FROM job_requests
+WHERE subreddit IS NULL OR subreddit = '' OR topic IS NULL OR topic = ''"""

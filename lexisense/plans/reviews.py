@@ -231,3 +231,14 @@ SELECT coalesce(a.word, b.word) AS word,
             WHEN sign(a."posCount" - a."negCount") = sign(b."posCount" - b."negCount") THEN 'agree'
             ELSE 'disagree' END AS status
 FROM a FULL OUTER JOIN b ON a.word = b.word"""
+
+
+REVIEW_REJECTS_SQL = f"""
+SELECT line_no,
+       CASE WHEN NOT obj THEN 'malformed'
+            WHEN ot IS NULL OR tt IS NULL THEN 'missing_key'
+            WHEN ot NOT IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN 'overall_not_number'
+            ELSE 'text_not_string' END AS reason
+FROM ({_PARSED_LINES_SQL})
+WHERE NOT obj OR ot IS NULL OR tt IS NULL OR ot NOT IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+   OR tt NOT IN ('VARCHAR', 'NULL')"""

@@ -19,6 +19,7 @@ PLANS = [
     (pj.results_history, pj.RESULTS_HISTORY_SQL),
     (pj.status_transitions, pj.STATUS_TRANSITIONS_SQL),
     (pj.stale_jobs, pj.STALE_JOBS_SQL),
+    (pj.rejected_requests, pj.REJECTED_REQUESTS_SQL),
 ]
 
 

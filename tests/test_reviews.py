@@ -20,6 +20,7 @@ PLANS = [
     (pr.review_rating_agreement, pr.REVIEW_RATING_AGREEMENT_SQL),
     (pr.review_product_sentiment, pr.REVIEW_PRODUCT_SENTIMENT_SQL),
     (pr.lexicon_diff, pr.LEXICON_DIFF_SQL),
+    (pr.review_rejects, pr.REVIEW_REJECTS_SQL),
 ]
 
 
