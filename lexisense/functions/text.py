@@ -67,10 +67,25 @@ def explode_words(df: DataFrame, text_col: str, keep: list[str] | tuple[str, ...
                   word_col: str = "word") -> DataFrame:
     """One row per standard token occurrence of ``text_col``, with ``keep`` columns.
 
-    Stop words are removed after the explode, as a plain filter that stays
-    inside whole-stage code generation instead of an array lambda.
+    The cleaned, lower-cased text is projected once before the explode:
+    generator arguments get no common-subexpression elimination, so inlining
+    it would run the punctuation pattern three times per text. Stop words are
+    removed after the explode, as a plain filter that stays inside
+    whole-stage code generation instead of an array lambda.
     """
-    exploded = df.select(*keep, F.explode(raw_tokens(F.col(text_col))).alias(word_col))
+    return explode_folded(fold_text(df, text_col, keep), keep, word_col)
+
+
+def fold_text(df: DataFrame, text_col: str, keep: list[str] | tuple[str, ...] = (),
+              folded_col: str = "_folded") -> DataFrame:
+    """Project ``keep`` and the punctuation-free, lower-cased text (once per row)."""
+    return df.select(*keep, fold_case(strip_punctuation(F.col(text_col))).alias(folded_col))
+
+
+def explode_folded(df: DataFrame, keep: list[str] | tuple[str, ...] = (), word_col: str = "word",
+                   folded_col: str = "_folded") -> DataFrame:
+    """Explode a folded text (see ``fold_text``) into its standard words."""
+    exploded = df.select(*keep, F.explode(split_words(F.col(folded_col))).alias(word_col))
     return exploded.where(~is_stop_word(F.col(word_col)))
 
 

@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexisense.session import cut_lineage
+
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
                     split_col: str, salts: int = 32, rank_col: str = "rank") -> DataFrame:
@@ -45,6 +47,9 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order: list[Column]
     """Number the rows of each group 1, 2, 3 ... by ``order`` (a total order).
 
     Costs one range shuffle and one balanced hash shuffle, whatever the skew.
+    The numbered pieces are checkpointed once, so the offsets and the final
+    rows come from the same materialised data instead of two evaluations of
+    the input.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -52,12 +57,14 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order: list[Column]
     spread = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
 
     piece = Window.partitionBy("_pid", *group_cols).orderBy(*order)
-    numbered = spread.withColumn("_local", F.row_number().over(piece))
+    whole_piece = Window.partitionBy("_pid", *group_cols)
+    numbered = cut_lineage(spread.withColumn("_local", F.row_number().over(piece))
+                           .withColumn("_n", F.count(F.lit(1)).over(whole_piece)))
 
-    sizes = spread.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = (sizes.withColumn("_off", F.sum("_n").over(earlier))
+    offsets = (numbered.where(F.col("_local") == 1)
+               .withColumn("_off", F.sum("_n").over(earlier))
                .where(F.col("_off") > 0)
                .select(F.col("_pid").alias("_opid"),
                        *[F.col(c).alias(f"_o_{c}") for c in group_cols], "_off"))
@@ -69,4 +76,4 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order: list[Column]
     ranked = numbered.join(F.broadcast(offsets), cond, "left")
     rank = (F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).cast("int")
     return (ranked.withColumn(rank_col, rank)
-            .drop("_pid", "_local", "_off", "_opid", *[f"_o_{c}" for c in group_cols]))
+            .drop("_pid", "_local", "_n", "_off", "_opid", *[f"_o_{c}" for c in group_cols]))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexisense.functions.text import explode_words, is_stop_word, raw_tokens
+from lexisense.functions.text import explode_words, fold_text, is_stop_word, split_words
 
 
 def job_key(guid: Column) -> Column:
@@ -79,8 +79,9 @@ def score_rows(df: DataFrame, lexicon: DataFrame, text_col: str, carry: list[str
     only that is shuffled. Rows without a known word, and null texts, get a
     null score. Returns ``carry`` columns plus ``score``.
     """
-    rows = df.select(*carry, text_col).withColumn("_row", F.monotonically_increasing_id())
-    tokens = rows.select(*carry, "_row", F.explode_outer(raw_tokens(F.col(text_col))).alias("_t"))
+    rows = fold_text(df.withColumn("_row", F.monotonically_increasing_id()), text_col,
+                     [*carry, "_row"])
+    tokens = rows.select(*carry, "_row", F.explode_outer(split_words(F.col("_folded"))).alias("_t"))
     tokens = tokens.select(*carry, "_row",
                            F.when(~is_stop_word(F.col("_t")), F.col("_t")).alias("word"))
     known = tokens.join(lexicon.select("word", "posCount", "negCount"), "word", "left")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lexisense.operators import comment_graph as graph
 from lexisense.operators import comments as ops
 from lexisense.operators import threads as th
+from lexisense.session import cut_lineage
 from lexisense.sources.tables import read_table
 
 _SCOREABLE_SQL = ("score > 0 AND author IS NOT NULL AND body IS NOT NULL "
@@ -69,9 +70,11 @@ WHERE c.depth BETWEEN 0 AND 3"""
 
 
 def _collected_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Jobs, their pages and the per-page collection; the two small derived
+    tables are materialised once because several steps read them."""
     jobs = _t(spark, data_dir, "jobs")
-    pages = _pages(spark, data_dir)
-    return jobs, pages, th.collect_pages(jobs, pages, _t(spark, data_dir, "comments"))
+    pages = cut_lineage(_pages(spark, data_dir))
+    return jobs, pages, cut_lineage(th.collect_pages(jobs, pages, _t(spark, data_dir, "comments")))
 
 
 def collect_until_quota(spark: SparkSession, data_dir: str) -> DataFrame:

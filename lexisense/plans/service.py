@@ -29,9 +29,13 @@ FETCHING = "FETCHING MESSAGES"
 
 
 def collect_for_jobs(jobs: DataFrame, threads: DataFrame, comments: DataFrame):
-    """Search, page and collect for ``jobs``; returns (per-job totals, messages)."""
-    pages = th.paginate(th.search_threads(jobs, threads))
-    collected = th.collect_pages(jobs, pages, comments)
+    """Search, page and collect for ``jobs``; returns (per-job totals, messages).
+
+    The pages and the per-page counts are small next to the comments and
+    are used twice, so each is materialised once.
+    """
+    pages = cut_lineage(th.paginate(th.search_threads(jobs, threads)))
+    collected = cut_lineage(th.collect_pages(jobs, pages, comments))
     per_job = th.job_collection(jobs, collected)
     messages = th.collected_messages(jobs, collected, pages, comments)
     return per_job, messages
@@ -50,7 +54,7 @@ def job_list(jobs: DataFrame, per_job: DataFrame, verdicts: DataFrame) -> DataFr
 
 def run_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: register requests, collect messages, score them, list the jobs."""
-    jobs = job_ops.register_jobs(read_table(spark, data_dir, "job_requests"))
+    jobs = cut_lineage(job_ops.register_jobs(read_table(spark, data_dir, "job_requests")))
     per_job, messages = collect_for_jobs(jobs, read_table(spark, data_dir, "threads"),
                                          read_table(spark, data_dir, "comments"))
     verdicts = scoring.predict_sentiment(messages, training_lexicon(spark, data_dir))

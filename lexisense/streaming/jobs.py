@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lexisense.functions.text import explode_words, is_stop_word, raw_tokens
+from lexisense.functions.text import explode_words, fold_text, is_stop_word, split_words
 from lexisense.operators import jobs as job_ops
 from lexisense.operators import lexicon as lex
 from lexisense.operators.comments import is_scoreable
@@ -136,9 +136,10 @@ def hourly_updates(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     needed: tokens are exploded with their position, and position 0 (or no
     token at all) counts the message once.
     """
-    tokens = messages.select(
+    folded = fold_text(messages, "body", ["subreddit_name_prefixed", "created"])
+    tokens = folded.select(
         "subreddit_name_prefixed", "created",
-        F.posexplode_outer(raw_tokens(F.col("body"))).alias("pos", "_t"))
+        F.posexplode_outer(split_words(F.col("_folded"))).alias("pos", "_t"))
     tokens = tokens.withColumn("word", F.when(~is_stop_word(F.col("_t")), F.col("_t")))
     known = tokens.join(lexicon, "word", "left")
     first = F.col("pos").isNull() | (F.col("pos") == 0)
