@@ -35,7 +35,12 @@ def _as_string(value: Column) -> Column:
 
 
 def _parse(lines: DataFrame, review_source: str | None, extra_keys: tuple[str, ...]) -> DataFrame:
-    staged = lines.select("line_no", "line", F.try_parse_json(F.col("line")).alias("_v"))
+    # Each line is parsed once. The parsed value and then the derived fields
+    # come out of one-element generators: filters on them cannot be pushed
+    # below a generator, so the optimizer never re-inlines the JSON parse into
+    # a filter (where it would run again for every reference).
+    staged = lines.select("line_no", "line",
+                          F.explode(F.array(F.try_parse_json(F.col("line")))).alias("_v"))
     v = F.col("_v")
     # The parser stops after the first complete value, so text after the
     # closing brace is rejected by the pattern.
@@ -43,8 +48,8 @@ def _parse(lines: DataFrame, review_source: str | None, extra_keys: tuple[str, .
            & F.col("line").rlike(r"\}[ \t\r\n]*$"))
     overall = _field(v, "overall")
     text = _field(v, "reviewText")
-    cols = [
-        "line_no",
+    fields = [
+        F.col("line_no").alias("line_no"),
         F.when(obj, _as_number(overall)).alias("overall"),
         F.when(obj, _as_string(text)).alias("review_text"),
         F.lit(review_source).cast("string").alias("review_source"),
@@ -52,8 +57,8 @@ def _parse(lines: DataFrame, review_source: str | None, extra_keys: tuple[str, .
          .when(overall.isNull() | text.isNull(), F.lit("missing_key")).alias("reason"),
         F.coalesce(F.is_variant_null(text), F.lit(False)).alias("_text_null"),
     ]
-    cols += [F.when(obj, _as_string(_field(v, k))).alias(k) for k in extra_keys]
-    return staged.select(*cols)
+    fields += [F.when(obj, _as_string(_field(v, k))).alias(k) for k in extra_keys]
+    return staged.select(F.inline(F.array(F.struct(*fields))))
 
 
 def parse_review_lines(lines: DataFrame, review_source: str | None = "reviews",
