@@ -70,10 +70,11 @@ WHERE c.depth BETWEEN 0 AND 3"""
 
 
 def _collected_pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Jobs, their pages and the per-page collection; the two small derived
-    tables are materialised once because several steps read them."""
+    """Jobs, their pages and the per-page collection; the small per-page table
+    is materialised once because several steps read it (paging already
+    materialises its ranks)."""
     jobs = _t(spark, data_dir, "jobs")
-    pages = cut_lineage(_pages(spark, data_dir))
+    pages = _pages(spark, data_dir)
     return jobs, pages, cut_lineage(th.collect_pages(jobs, pages, _t(spark, data_dir, "comments")))
 
 

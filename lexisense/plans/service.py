@@ -31,10 +31,10 @@ FETCHING = "FETCHING MESSAGES"
 def collect_for_jobs(jobs: DataFrame, threads: DataFrame, comments: DataFrame):
     """Search, page and collect for ``jobs``; returns (per-job totals, messages).
 
-    The pages and the per-page counts are small next to the comments and
-    are used twice, so each is materialised once.
+    The per-page counts are small next to the comments and are used twice,
+    so they are materialised once (paging already materialises its ranks).
     """
-    pages = cut_lineage(th.paginate(th.search_threads(jobs, threads)))
+    pages = th.paginate(th.search_threads(jobs, threads))
     collected = cut_lineage(th.collect_pages(jobs, pages, comments))
     per_job = th.job_collection(jobs, collected)
     messages = th.collected_messages(jobs, collected, pages, comments)
