@@ -2,16 +2,18 @@
 
 Stored job ids are case-sensitive strings, but ids differing only in case
 name one job, so every match between tables compares upper-cased ids.
-Job-level tables (jobs, status updates, result rows) are small next to the
-message and comment tables; per-job windows here are bounded by a job's own
-history.
+Per-job histories (status updates, result rows) are ordered with the
+skew-safe helpers of ``ranking``, so one job with a huge history does not
+become one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexisense.operators.ranking import previous_within_groups
+
 # Quota of a request that gives none (or 0).
 DEFAULT_QUOTA = 5000
 
@@ -116,11 +118,18 @@ def upsert_job_results(results: DataFrame) -> DataFrame:
 
 
 def results_history(results: DataFrame) -> DataFrame:
-    """Per job: runs, verdict flips between consecutive runs, first and last verdict."""
-    keyed = results.select(F.upper("jobid").alias("jobid"), "results", "scored_at")
-    order = Window.partitionBy("jobid").orderBy("scored_at", "results")
-    flagged = keyed.withColumn(
-        "_flip", (F.lag("results").over(order) != F.col("results")).cast("int"))
+    """Per job: runs, verdict flips between consecutive runs, first and last verdict.
+
+    The previous run's verdict comes from the skew-safe ``lag``, so a job
+    with a very long history is spread over several tasks. Rows equal in
+    (scored_at, results) are interchangeable, so a row number breaks ties.
+    """
+    keyed = results.select(F.upper("jobid").alias("jobid"), "results", "scored_at",
+                           F.monotonically_increasing_id().alias("_tie"))
+    ordered = previous_within_groups(
+        keyed, ["jobid"], [F.col("scored_at").asc(), F.col("results").asc(), F.col("_tie").asc()],
+        "results", "_prev")
+    flagged = ordered.withColumn("_flip", (F.col("_prev") != F.col("results")).cast("int"))
     return flagged.groupBy("jobid").agg(
         F.count(F.lit(1)).alias("runs"),
         F.coalesce(F.sum("_flip"), F.lit(0)).cast("bigint").alias("flips"),
@@ -132,9 +141,9 @@ def status_transitions(status_log: DataFrame) -> DataFrame:
     """Each job's status history by seq, with the previous status and real changes."""
     distinct = (status_log.select(F.upper("guid").alias("guid"), "seq", "job_status", "logged_at")
                 .dropDuplicates(["guid", "seq"]))
-    order = Window.partitionBy("guid").orderBy("seq")
-    prev = F.lag("job_status").over(order)
-    return (distinct.withColumn("previous_status", prev)
+    ordered = previous_within_groups(distinct, ["guid"], [F.col("seq").asc()], "job_status",
+                                     "previous_status")
+    return (ordered.select("guid", "seq", "job_status", "logged_at", "previous_status")
             .withColumn("changed", F.col("previous_status").isNull()
                         | (F.col("previous_status") != F.col("job_status"))))
 

@@ -77,3 +77,44 @@ def rank_within_groups(df: DataFrame, group_cols: list[str], order: list[Column]
     rank = (F.col("_local") + F.coalesce(F.col("_off"), F.lit(0))).cast("int")
     return (ranked.withColumn(rank_col, rank)
             .drop("_pid", "_local", "_n", "_off", "_opid", *[f"_o_{c}" for c in group_cols]))
+
+
+def previous_within_groups(df: DataFrame, group_cols: list[str], order: list[Column],
+                           value_col: str, prev_col: str = "previous",
+                           num_partitions: int | None = None) -> DataFrame:
+    """Add ``prev_col``: ``value_col`` of the previous row of the same group by
+    ``order`` (a total order), null for a group's first row. A skew-safe ``lag``.
+
+    Rows are range-partitioned on (group, order) so a hot group spans several
+    contiguous partitions; ``lag`` runs inside each (partition, group) piece,
+    and the first row of a piece takes the last value of the group's previous
+    piece from a table with at most one row per partition (broadcast).
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in group_cols] + list(order)
+    spread = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    piece = Window.partitionBy("_pid", *group_cols).orderBy(*order)
+    whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    staged = cut_lineage(
+        spread.withColumn(prev_col, F.lag(value_col).over(piece))
+        .withColumn("_first", F.row_number().over(piece) == 1)
+        .withColumn("_last_value", F.last(value_col).over(whole_piece)))
+
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid")
+    boundary = (staged.where(F.col("_first"))
+                .withColumn("_carry", F.lag("_last_value").over(earlier))
+                .withColumn("_has_prev", F.lag("_pid").over(earlier).isNotNull())
+                .where(F.col("_has_prev"))
+                .select(F.col("_pid").alias("_bpid"),
+                        *[F.col(c).alias(f"_b_{c}") for c in group_cols], "_carry"))
+
+    cond = (F.col("_pid") == F.col("_bpid")) & F.col("_first")
+    for c in group_cols:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_b_{c}"))
+    joined = staged.join(F.broadcast(boundary), cond, "left")
+    filled = F.when(F.col("_first") & F.col("_bpid").isNotNull(), F.col("_carry")) \
+        .otherwise(F.col(prev_col))
+    return (joined.withColumn(prev_col, filled)
+            .drop("_pid", "_first", "_last_value", "_bpid", "_carry",
+                  *[f"_b_{c}" for c in group_cols]))

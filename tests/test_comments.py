@@ -113,3 +113,16 @@ def test_flatten_visits_replies_of_filtered_nodes(spark, sf001):
     assert levels <= {0, 1, 2, 3}
     kept = ops.flatten_comment_tree(trees)
     assert kept.where("score <= 0 OR author IS NULL OR body IS NULL OR body = '[removed]'").isEmpty()
+
+
+def test_previous_within_groups_matches_lag(spark):
+    from pyspark.sql import Window
+    from lexisense.operators.ranking import previous_within_groups
+    # One hot group spread over many partitions, plus small and null groups.
+    df = spark.range(4000).select(
+        F.when(F.col("id") % 5 < 4, F.lit("hot")).otherwise((F.col("id") % 13).cast("string")).alias("g"),
+        F.col("id").alias("k"), (F.col("id") * 7 % 3).alias("v"))
+    df = df.unionByName(spark.createDataFrame([(None, 9000, 1), (None, 9001, 2)], "g string, k long, v long"))
+    expected = df.withColumn("previous", F.lag("v").over(Window.partitionBy("g").orderBy("k")))
+    got = previous_within_groups(df, ["g"], [F.col("k").asc()], "v", num_partitions=16)
+    assert rows_of(got.select("g", "k", "v", "previous")) == rows_of(expected)
