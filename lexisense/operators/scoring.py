@@ -42,6 +42,11 @@ def word_counts(df: DataFrame, key_cols: list[str], text_col: str) -> DataFrame:
     return words.groupBy(*key_cols, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def filter_jobs(messages: DataFrame, job_ids: list[str]) -> DataFrame:
+    """Only the messages of the given jobs (ids compared ignoring case)."""
+    return messages.where(job_key(F.col("job_guid")).isin([i.upper() for i in job_ids]))
+
+
 def job_word_counts(messages: DataFrame) -> DataFrame:
     """Per job (upper-cased ``job_guid``) and word, its occurrences ``n``."""
     keyed = messages.select(job_key(F.col("job_guid")).alias("jobid"), "body")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexisense.functions.scalars import utc_day
 from lexisense.functions.text import tokens_sql
 from lexisense.operators import scoring
 from lexisense.operators.ranking import top_k_per_group
@@ -42,9 +43,16 @@ def job_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.job_word_counts(_messages(spark, data_dir))
 
 
-def predict_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One verdict per job from its stored messages: jobid, score, results."""
-    return scoring.predict_sentiment(_messages(spark, data_dir), training_lexicon(spark, data_dir))
+def predict_sentiment(spark: SparkSession, data_dir: str,
+                      job_ids: list[str] | None = None) -> DataFrame:
+    """One verdict per job from its stored messages: jobid, score, results.
+
+    All jobs are scored in one plan; ``job_ids`` restricts it to some jobs.
+    """
+    messages = _messages(spark, data_dir)
+    if job_ids is not None:
+        messages = scoring.filter_jobs(messages, job_ids)
+    return scoring.predict_sentiment(messages, training_lexicon(spark, data_dir))
 
 
 PREDICT_SENTIMENT_SQL = f"""
@@ -130,11 +138,6 @@ SELECT subreddit_name_prefixed, count(*) AS messages, count(DISTINCT jobid) AS j
 FROM ({_MESSAGE_SCORES_SQL}) GROUP BY subreddit_name_prefixed"""
 
 
-def utc_day(ts):
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's lexicon score per UTC day of message creation."""
     scored = _scored_messages(spark, data_dir, ["subreddit_name_prefixed", "created"])

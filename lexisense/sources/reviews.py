@@ -92,6 +92,27 @@ def tag_loadable(lines: DataFrame, review_source: str | None = None,
     return parsed.withColumn("status", status).drop("_text_null")
 
 
+def read_review_files(spark, path: str) -> DataFrame:
+    """Read raw JSON-lines export files as ``(line_no, line)`` rows.
+
+    ``line_no`` is unique and increases with the position in the files
+    (file splits are numbered in order), so the parsers above apply unchanged.
+    """
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"),
+                                        F.col("value").alias("line"))
+
+
+def cap_lines(lines: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Keep lines whose ``line_no`` lies in [first, last]; an open bound keeps everything
+    on that side. Pushed into the Parquet scan as a range filter."""
+    keep = F.lit(True)
+    if first is not None:
+        keep = keep & (F.col("line_no") >= F.lit(first))
+    if last is not None:
+        keep = keep & (F.col("line_no") <= F.lit(last))
+    return lines.where(keep)
+
+
 def loaded_rows(tagged: DataFrame) -> DataFrame:
     """The lines that load: line_no, overall, review_text, review_source (+ extras)."""
     return tagged.where(F.col("status").isNull()).drop("status", "reason")

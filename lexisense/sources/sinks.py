@@ -103,6 +103,11 @@ def append_new_keys(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
     return fresh
 
 
+def truncate_table(spark: SparkSession, path: str, like: DataFrame) -> None:
+    """Delete every row of a table but keep the table (and its schema)."""
+    spark.createDataFrame([], like.schema).repartition(1).write.mode("overwrite").parquet(path)
+
+
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
     """Write one column as plain text files, one value per line."""
     df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
