@@ -83,54 +83,57 @@ def comment_tree_roots(comments: DataFrame, max_rounds: int | None = None) -> Da
         F.when(resolved, F.col("orphan_end")).otherwise(F.lit(True)).alias("orphan"))
 
 
-def reply_subtree_sizes(comments: DataFrame) -> DataFrame:
+def reply_subtree_sizes(comments: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Per comment: direct replies, all descendants and the longest reply chain below.
 
-    Comments are levelled by their hops from the top of their chain; levels
-    are then folded from the deepest up, each level adding its children's
-    totals, so every comment is touched once per level pass. Comments on a
-    cycle get null descendants and depth.
+    Doubling instead of level-by-level folding. Round k keeps, per comment c,
+    ``D(c)`` = descendants within distance 2^k, ``H(c)`` = the longest chain
+    below c within that distance, and ``A(v)`` = v's ancestor at distance
+    exactly 2^k. Since the descendants of c at distance (2^k, 2^(k+1)] are
+    those within 2^k of the comments whose ``A`` is c:
+
+        D'(c) = D(c) + sum of D(v) over v with A(v) = c
+        H'(c) = max(H(c), 2^k + max of H(v) over v with A(v) = c)
+        A'(v) = A(A(v))
+
+    so a chain of depth d takes about log2(d) rounds, each one aggregation and
+    one join, checkpointed to the shared folder. Rounds stop when no comment
+    has an ancestor that far up. Orphan chains count below the comments they
+    do reach. Comments whose chain ends in a cycle never run out of ancestors;
+    they get null descendants and depth.
     """
-    nodes = comment_nodes(comments)
-    roots = comment_tree_roots(comments)
-    leveled = cut_lineage(
-        nodes.join(roots.select(F.col("comment_id").alias("id"), F.col("hops").alias("level")), "id")
-        .select("id", F.when(F.col("parent_present"), F.col("parent_comment")).alias("parent"),
-                "level"))
-    direct = (nodes.where(F.col("parent_comment").isNotNull())
-              .groupBy(F.col("parent_comment").alias("id"))
-              .agg(F.count(F.lit(1)).alias("direct_replies")))
-
-    top = leveled.agg(F.max("level")).first()[0]
-    pieces = []
-    below = None
-    for level in range(top if top is not None else -1, -1, -1):
-        current = leveled.where(F.col("level") == level)
-        if below is not None:
-            current = current.join(below, "id", "left")
-        else:
-            current = current.withColumn("_desc", F.lit(None).cast("bigint")) \
-                             .withColumn("_depth", F.lit(None).cast("int"))
-        current = cut_lineage(current.select(
-            "id", "parent",
-            F.coalesce("_desc", F.lit(0)).cast("bigint").alias("descendants"),
-            F.coalesce("_depth", F.lit(0)).cast("int").alias("subtree_depth")))
-        pieces.append(current.select("id", "descendants", "subtree_depth"))
-        below = (current.where(F.col("parent").isNotNull())
-                 .groupBy(F.col("parent").alias("id"))
-                 .agg(F.sum(F.col("descendants") + 1).alias("_desc"),
-                      F.max(F.col("subtree_depth") + 1).alias("_depth")))
-
-    sizes = None
-    for piece in pieces:
-        sizes = piece if sizes is None else sizes.unionByName(piece)
-    everyone = nodes.select("id")
-    if sizes is not None:
-        everyone = everyone.join(sizes, "id", "left")
-    else:
-        everyone = everyone.withColumn("descendants", F.lit(None).cast("bigint")) \
-                           .withColumn("subtree_depth", F.lit(None).cast("int"))
-    return (everyone.join(direct, "id", "left")
-            .select(F.col("id").alias("comment_id"),
-                    F.coalesce("direct_replies", F.lit(0)).alias("direct_replies"),
-                    "descendants", "subtree_depth"))
+    nodes = cut_lineage(comment_nodes(comments))
+    base = nodes.select("id", F.when(F.col("parent_present"), F.col("parent_comment")).alias("anc"))
+    kids = (base.where(F.col("anc").isNotNull()).groupBy(F.col("anc").alias("id"))
+            .agg(F.count(F.lit(1)).alias("direct")))
+    direct = F.coalesce(F.col("direct"), F.lit(0))
+    state = cut_lineage(base.join(kids, "id", "left").select(
+        "id", "anc", direct.alias("direct"), direct.alias("d"),
+        F.when(direct > 0, F.lit(1)).otherwise(F.lit(0)).alias("h")))
+
+    step, rounds, limit = 1, 0, max_rounds
+    while not state.where(F.col("anc").isNotNull()).isEmpty():
+        if limit is None:
+            limit = 2 + math.ceil(math.log2(max(2, state.count())))
+        if rounds >= limit:
+            break
+        open_rows = state.where(F.col("anc").isNotNull())
+        passed_up = open_rows.groupBy(F.col("anc").alias("id")).agg(
+            F.sum("d").alias("_d"), F.max("h").alias("_h"))
+        ancestors = state.select(F.col("id").alias("anc"), F.col("anc").alias("_anc2"))
+        jumped = open_rows.select("id", "anc").join(ancestors, "anc", "left").select("id", "_anc2")
+        state = cut_lineage(
+            state.join(passed_up, "id", "left").join(jumped, "id", "left").select(
+                "id", F.col("_anc2").alias("anc"), "direct",
+                (F.col("d") + F.coalesce(F.col("_d"), F.lit(0))).alias("d"),
+                F.greatest(F.col("h"), F.when(F.col("_h").isNotNull(), F.lit(step) + F.col("_h"))
+                           .otherwise(F.lit(0))).alias("h")))
+        step *= 2
+        rounds += 1
+
+    on_cycle = F.col("anc").isNotNull()
+    return state.select(
+        F.col("id").alias("comment_id"),
+        F.col("direct").cast("bigint").alias("direct_replies"),
+        F.when(~on_cycle, F.col("d")).cast("bigint").alias("descendants"),
+        F.when(~on_cycle, F.col("h")).cast("int").alias("subtree_depth"))
