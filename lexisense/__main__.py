@@ -22,7 +22,7 @@ from lexisense.streaming import jobs as streaming
 JOBS = {
     fn.__name__: fn for fn in (
         lexicon.train_lexicon, lexicon.tokenize_texts, lexicon.word_document_frequency,
-        lexicon.top_polar_words, lexicon.merge_lexicon_increment, lexicon.stringify_scores,
+        lexicon.top_polar_words, lexicon.stringify_scores,
         lexicon.lexicon_holdout_accuracy,
         scoring.job_word_counts, scoring.predict_sentiment, scoring.match_lexicon,
         scoring.score_each_message, scoring.unknown_word_rate, scoring.top_words_per_job,

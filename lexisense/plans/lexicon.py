@@ -88,22 +88,6 @@ r AS (SELECT 'positive' AS side, row_number() OVER (ORDER BY net DESC, word) AS
 SELECT side, CAST(rank AS INTEGER) AS rank, word, "posCount", "negCount", net FROM r WHERE rank <= 50"""
 
 
-def merge_lexicon_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the counts of the odd-id texts into the lexicon of the even-id texts.
-
-    The existing lexicon and the new batch are both derived from
-    ``training_texts`` so that the merge law (merge = train on everything)
-    can be checked on the real table.
-    """
-    texts = read_table(spark, data_dir, "training_texts")
-    base = lex.train_lexicon(texts.where(F.col("text_id") % 2 == 0))
-    batch = lex.train_lexicon(texts.where(F.col("text_id") % 2 != 0))
-    return lex.merge_lexicons(base, batch)
-
-
-MERGE_LEXICON_INCREMENT_SQL = TRAINING_LEXICON_SQL
-
-
 def stringify_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training label rendered as bracketed text: 1 -> '[1]', null -> '[null]'."""
     texts = read_table(spark, data_dir, "training_texts")

@@ -16,7 +16,6 @@ PLANS = [
     (pl.tokenize_texts, pl.TOKENIZE_TEXTS_SQL),
     (pl.word_document_frequency, pl.WORD_DOCUMENT_FREQUENCY_SQL),
     (pl.top_polar_words, pl.TOP_POLAR_WORDS_SQL),
-    (pl.merge_lexicon_increment, pl.MERGE_LEXICON_INCREMENT_SQL),
     (pl.stringify_scores, pl.STRINGIFY_SCORES_SQL),
     (ps.job_word_counts, ps.JOB_WORD_COUNTS_SQL),
     (ps.predict_sentiment, ps.PREDICT_SENTIMENT_SQL),
