@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 # coalesces small partitions and splits skewed join partitions.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    # A join side is broadcast at run time only when its measured size is below this.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
