@@ -90,8 +90,10 @@ def score_rows(df: DataFrame, lexicon: DataFrame, text_col: str, carry: list[str
     tokens = tokens.select(*carry, "_row",
                            F.when(~is_stop_word(F.col("_t")), F.col("_t")).alias("word"))
     known = tokens.join(lexicon.select("word", "posCount", "negCount"), "word", "left")
-    per_row = known.groupBy("_row").agg(
-        *[F.first(c).alias(c) for c in carry],
+    # The carried columns depend on the row id alone, so grouping by them too
+    # changes nothing but keeps a hash aggregate (string buffers for first()
+    # would force a sort-based aggregate over every token).
+    per_row = known.groupBy("_row", *carry).agg(
         F.sum(F.col("posCount") - F.col("negCount")).alias("score"))
     return per_row.select(*carry, "score")
 
