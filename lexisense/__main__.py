@@ -26,7 +26,7 @@ JOBS = {
         lexicon.lexicon_holdout_accuracy,
         scoring.job_word_counts, scoring.predict_sentiment, scoring.match_lexicon,
         scoring.score_each_message, scoring.unknown_word_rate, scoring.top_words_per_job,
-        scoring.subreddit_sentiment, scoring.daily_sentiment,
+        scoring.subreddit_sentiment, scoring.daily_sentiment, scoring.verdict_drivers,
         reviews.parse_reviews_tolerant, reviews.load_reviews, reviews.review_rejects,
         reviews.train_lexicon_from_reviews, reviews.dedupe_reviews, reviews.preview_reviews,
         reviews.sample_reviews_by_rating, reviews.review_rating_agreement,

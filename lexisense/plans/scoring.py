@@ -153,3 +153,34 @@ SELECT subreddit_name_prefixed, CAST(created AS DATE) AS day, count(*) AS messag
        CAST(CASE WHEN sum(msg_score) >= 0 THEN 1 WHEN sum(msg_score) < 0 THEN 0 END AS INTEGER) AS verdict
 FROM ({_MESSAGE_SCORES_SQL}) GROUP BY subreddit_name_prefixed, CAST(created AS DATE)"""
 
+
+
+def verdict_drivers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per job, the k words pushing its score up most and the k pushing it down most.
+
+    side 'positive': words with contribution > 0, largest first; side
+    'negative': contribution < 0, most negative first; ties by word. Explains
+    a verdict without reading the messages.
+    """
+    counts = scoring.job_word_counts(_messages(spark, data_dir))
+    matched = scoring.match_lexicon(counts, training_lexicon(spark, data_dir), ["jobid"])
+    cols = ["jobid", "side", "rank", "word", "n", "contribution"]
+    up = top_k_per_group(matched.where(F.col("contribution") > 0), ["jobid"],
+                         [F.col("contribution").desc(), F.col("word").asc()], k, split_col="word")
+    down = top_k_per_group(matched.where(F.col("contribution") < 0), ["jobid"],
+                           [F.col("contribution").asc(), F.col("word").asc()], k, split_col="word")
+    return (up.withColumn("side", F.lit("positive")).select(*cols)
+            .unionByName(down.withColumn("side", F.lit("negative")).select(*cols)))
+
+
+VERDICT_DRIVERS_SQL = f"""
+WITH m AS ({MATCH_LEXICON_SQL})
+SELECT jobid, side, CAST(rank AS INTEGER) AS rank, word, n, contribution FROM (
+  SELECT jobid, 'positive' AS side, word, n, contribution,
+         row_number() OVER (PARTITION BY jobid ORDER BY contribution DESC, word) AS rank
+  FROM m WHERE contribution > 0
+  UNION ALL
+  SELECT jobid, 'negative' AS side, word, n, contribution,
+         row_number() OVER (PARTITION BY jobid ORDER BY contribution ASC, word) AS rank
+  FROM m WHERE contribution < 0)
+WHERE rank <= 10"""

@@ -25,6 +25,7 @@ PLANS = [
     (ps.top_words_per_job, ps.TOP_WORDS_PER_JOB_SQL),
     (ps.subreddit_sentiment, ps.SUBREDDIT_SENTIMENT_SQL),
     (ps.daily_sentiment, ps.DAILY_SENTIMENT_SQL),
+    (ps.verdict_drivers, ps.VERDICT_DRIVERS_SQL),
 ]
 
 
