@@ -90,10 +90,15 @@ def apply_status_updates(spark: SparkSession, data_dir: str, registry_path: str)
     return sinks.replace_rows_by_key(cut_lineage(updated), registry_path, F.upper(F.col("guid")))
 
 
-def store_clean_comments(spark: SparkSession, data_dir: str, comments_path: str) -> DataFrame:
-    """Merge de-duplicated comments into the clean comment table by comment_id."""
+def store_clean_comments(spark: SparkSession, data_dir: str, comments_path: str,
+                         buckets: int = 256) -> DataFrame:
+    """Merge de-duplicated comments into the clean comment table by comment_id.
+
+    The table is kept in hash buckets of comment_id, so a merge rewrites only
+    the buckets its comments fall in.
+    """
     deduped = comment_ops.dedupe_comments(read_table(spark, data_dir, "comments"))
-    return sinks.replace_rows_by_key(deduped, comments_path, "comment_id")
+    return sinks.replace_rows_in_buckets(deduped, comments_path, "comment_id", buckets)
 
 
 def store_current_results(spark: SparkSession, data_dir: str, results_path: str) -> DataFrame:

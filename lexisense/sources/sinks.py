@@ -76,6 +76,42 @@ def replace_rows_by_key(updates: DataFrame, path: str, key: Column | str,
     return spark.read.parquet(path)
 
 
+BUCKET_COLUMN = "key_bucket"
+
+
+def key_bucket(key: Column, buckets: int) -> Column:
+    """The hash bucket of a key: the partition a keyed table keeps it in."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def replace_rows_in_buckets(updates: DataFrame, path: str, key: Column | str,
+                            buckets: int = 256) -> DataFrame:
+    """Replace stored rows by key in a table partitioned by ``key_bucket``.
+
+    Only the buckets that hold an updated key are read, merged and
+    rewritten (dynamic partition overwrite), so a merge into a large table
+    costs in proportion to the buckets it touches, not to the whole table.
+    The merged buckets are checkpointed before they are overwritten. Returns
+    the whole table (without the bucket column).
+    """
+    spark = updates.sparkSession
+    key_expr = F.col(key) if isinstance(key, str) else key
+    incoming = updates.withColumn(BUCKET_COLUMN, key_bucket(key_expr, buckets))
+    if table_exists(spark, path):
+        current = spark.read.schema(incoming.schema).parquet(path)
+        touched = incoming.select(BUCKET_COLUMN).distinct()
+        in_touched = current.join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
+        new_keys = incoming.select(key_expr.alias("_merge_key")).distinct()
+        kept = in_touched.join(new_keys, key_expr == F.col("_merge_key"), "left_anti")
+        merged = kept.unionByName(incoming)
+    else:
+        merged = incoming
+    merged = cut_lineage(merged)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COLUMN).parquet(path))
+    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+
+
 def merge_by_key(updates: DataFrame, path: str, keys: list[str],
                  combine: list[Column]) -> DataFrame:
     """Merge ``updates`` into the table by ``keys`` with the aggregates ``combine``.

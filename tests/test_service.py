@@ -54,3 +54,22 @@ def test_merge_and_replace(spark, tmp_dir):
     assert sorted(tuple(r) for r in table.collect()) == [("K", 0), ("j", 0)]
     with pytest.raises(Exception):
         sinks.write_table(batch, path, mode="errorifexists")
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "bucketed")
+    first = spark.createDataFrame([(f"k{i}", i) for i in range(200)], "k string, v int")
+    sinks.replace_rows_in_buckets(first, path, "k", buckets=16)
+    before = {os.path.join(d, f): os.path.getmtime(os.path.join(d, f))
+              for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
+    update = spark.createDataFrame([("k7", 700), ("new", 1)], "k string, v int")
+    table = sinks.replace_rows_in_buckets(update, path, "k", buckets=16)
+    got = {r.k: r.v for r in table.collect()}
+    assert len(got) == 201 and got["k7"] == 700 and got["new"] == 1 and got["k8"] == 8
+    after = {os.path.join(d, f): os.path.getmtime(os.path.join(d, f))
+             for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
+    changed_buckets = {os.path.basename(os.path.dirname(p)) for p in set(before) | set(after)
+                       if before.get(p) != after.get(p)}
+    assert 1 <= len(changed_buckets) <= 2
+    again = sinks.replace_rows_in_buckets(update, path, "k", buckets=16)
+    assert rows_of(again) == rows_of(table)
