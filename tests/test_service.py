@@ -64,6 +64,7 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_dir):
               for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
     update = spark.createDataFrame([("k7", 700), ("new", 1)], "k string, v int")
     table = sinks.replace_rows_in_buckets(update, path, "k", buckets=16)
+    table_rows = rows_of(table)
     got = {r.k: r.v for r in table.collect()}
     assert len(got) == 201 and got["k7"] == 700 and got["new"] == 1 and got["k8"] == 8
     after = {os.path.join(d, f): os.path.getmtime(os.path.join(d, f))
@@ -72,4 +73,4 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_dir):
                        if before.get(p) != after.get(p)}
     assert 1 <= len(changed_buckets) <= 2
     again = sinks.replace_rows_in_buckets(update, path, "k", buckets=16)
-    assert rows_of(again) == rows_of(table)
+    assert rows_of(again) == table_rows
