@@ -74,3 +74,18 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_dir):
     assert 1 <= len(changed_buckets) <= 2
     again = sinks.replace_rows_in_buckets(update, path, "k", buckets=16)
     assert rows_of(again) == table_rows
+
+
+def test_restart_after_a_partial_run_adds_nothing_twice(spark, sf001, tmp_dir):
+    from lexisense.operators import jobs as job_ops
+    from lexisense.sources.tables import read_table
+    out = os.path.join(tmp_dir, "service")
+    # A run that stopped after registering only some of the jobs.
+    jobs = job_ops.register_jobs(read_table(spark, sf001, "job_requests"))
+    sinks.append_new_keys(jobs.where(F.col("id") % 2 == 0), f"{out}/jobs", ["id"])
+    listed = rows_of(service.run_jobs_to_tables(spark, sf001, out))
+    registry = spark.read.parquet(f"{out}/jobs")
+    assert registry.count() == registry.select("id").distinct().count() == jobs.count()
+    log = spark.read.parquet(f"{out}/job_status_log")
+    assert log.count() == log.select("guid", "seq").distinct().count() == 2 * jobs.count()
+    assert listed == rows_of(service.run_jobs(spark, sf001))
