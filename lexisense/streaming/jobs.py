@@ -33,10 +33,6 @@ from lexisense.streaming.io import (BatchLog, all_batches, latest_by_key, run_un
                                     table_stream)
 
 
-def _schema(df: DataFrame) -> StructType:
-    return df.schema
-
-
 def _paths(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
     base = out_dir.rstrip("/") if out_dir else scratch_path(spark, name)
     return f"{base}/result", f"{base}/checkpoint"
@@ -73,7 +69,7 @@ def stream_score_messages(spark: SparkSession, data_dir: str, source_dir: str |
     updates = score_updates(_source(spark, data_dir, "messages", source_dir, max_files_per_trigger),
                             _fixed_lexicon(spark, data_dir))
     run_until_caught_up(updates, BatchLog(result), checkpoint)
-    current = latest_by_key(spark, result, _schema(updates), ["jobid"])
+    current = latest_by_key(spark, result, updates.schema, ["jobid"])
     return current.select("jobid", "score", verdict(F.col("score")).alias("results"))
 
 
@@ -96,7 +92,7 @@ def stream_job_status(spark: SparkSession, data_dir: str, source_dir: str | None
     updates = status_updates(_source(spark, data_dir, "job_status_log", source_dir,
                                      max_files_per_trigger))
     run_until_caught_up(updates, BatchLog(result), checkpoint)
-    latest = latest_by_key(spark, result, _schema(updates), ["key"])
+    latest = latest_by_key(spark, result, updates.schema, ["key"])
     jobs = read_table(spark, data_dir, "jobs")
     joined = jobs.join(latest, F.upper(jobs["guid"]) == latest["key"], "left")
     return joined.select("id", "guid",
@@ -122,7 +118,7 @@ def stream_ingest_comments(spark: SparkSession, data_dir: str, source_dir: str |
     result, checkpoint = _paths(spark, "stream_ingest_comments", out_dir)
     updates = comment_updates(_source(spark, data_dir, "comments", source_dir, max_files_per_trigger))
     run_until_caught_up(updates, BatchLog(result), checkpoint)
-    return latest_by_key(spark, result, _schema(updates), ["comment_id"]).select(
+    return latest_by_key(spark, result, updates.schema, ["comment_id"]).select(
         "comment_id", "thread_id", "created_utc", "score", "copies")
 
 
@@ -245,7 +241,7 @@ def stream_train_lexicon(spark: SparkSession, data_dir: str, source_dir: str | N
     updates = lexicon_updates(_source(spark, data_dir, "training_texts", source_dir,
                                       max_files_per_trigger))
     run_until_caught_up(updates, BatchLog(result), checkpoint)
-    return latest_by_key(spark, result, _schema(updates), ["word"]).select(
+    return latest_by_key(spark, result, updates.schema, ["word"]).select(
         "word", "posCount", "negCount")
 
 

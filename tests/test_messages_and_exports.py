@@ -7,7 +7,6 @@ import io
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql, duck
 from lexisense.functions.text import tokens_sql
