@@ -28,7 +28,8 @@ from lexisense.plans import scoring as _scoring_plans
 from lexisense.plans.lexicon import training_lexicon
 from lexisense.session import cut_lineage, scratch_path
 from lexisense.sources import reviews as review_src
-from lexisense.sources.tables import read_table
+from lexisense.sources.sinks import is_directory
+from lexisense.sources.tables import read_table, table_path
 from lexisense.streaming.io import (BatchLog, all_batches, latest_by_key, run_until_caught_up,
                                     table_stream)
 
@@ -40,8 +41,13 @@ def _paths(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, st
 
 def _source(spark: SparkSession, data_dir: str, name: str, source_dir: str | None,
             max_files_per_trigger: int | None) -> DataFrame:
+    """Stream ``source_dir`` if given, else table ``name`` of ``data_dir``: its folder
+    of part files, or its single file picked out of the shared folder."""
     if source_dir:
         return table_stream(spark, source_dir, name, max_files_per_trigger)
+    path = table_path(data_dir, name)
+    if is_directory(spark, path):
+        return table_stream(spark, path, name, max_files_per_trigger)
     return table_stream(spark, data_dir, name, max_files_per_trigger, file_pattern=f"{name}.parquet")
 
 

@@ -91,3 +91,11 @@ SQL_CASES = [
 def test_stream_over_the_table_matches_sql(spark, sf001, stream_job, sql):
     from conftest import assert_matches_sql
     assert_matches_sql(stream_job(spark, sf001), sf001, sql)
+
+
+def test_stream_reads_a_table_written_as_a_folder(spark, sf001, tmp_dir):
+    folder = os.path.join(tmp_dir, "tables")
+    read_table(spark, sf001, "training_texts").repartition(3).write.parquet(
+        os.path.join(folder, "training_texts.parquet"))
+    got = sj.stream_train_lexicon(spark, folder, out_dir=os.path.join(tmp_dir, "out"))
+    assert rows_of(got) == rows_of(pl.train_lexicon(spark, sf001))
