@@ -15,7 +15,7 @@ from lexisense.operators import comments as comment_ops
 from lexisense.operators import jobs as job_ops
 from lexisense.operators import lexicon as lex
 from lexisense.operators import scoring
-from lexisense.plans import exports, lexicon
+from lexisense.plans import exports, lexicon, messages
 from lexisense.session import cut_lineage
 from lexisense.sources import jdbc, sinks
 from lexisense.sources import reviews as review_src
@@ -109,8 +109,7 @@ def store_current_results(spark: SparkSession, data_dir: str, results_path: str)
 
 def store_deduped_messages(spark: SparkSession, data_dir: str, messages_path: str) -> DataFrame:
     """Overwrite the message table job by job with one row per (job, permalink)."""
-    from lexisense.plans.messages import dedupe_messages
-    deduped = dedupe_messages(spark, data_dir)
+    deduped = messages.dedupe_messages(spark, data_dir)
     sinks.replace_partitions(deduped, messages_path, "jobid")
     return spark.read.parquet(messages_path)
 
