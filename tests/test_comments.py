@@ -126,3 +126,13 @@ def test_previous_within_groups_matches_lag(spark):
     expected = df.withColumn("previous", F.lag("v").over(Window.partitionBy("g").orderBy("k")))
     got = previous_within_groups(df, ["g"], [F.col("k").asc()], "v", num_partitions=16)
     assert rows_of(got.select("g", "k", "v", "previous")) == rows_of(expected)
+
+
+def test_rounds_per_pass_do_not_change_the_outcome(spark):
+    jobs = spark.createDataFrame([(j, q) for j, q in ((1, 5), (2, 40), (3, 1000), (4, 0), (5, 7))],
+                                 "id bigint, min_messages int")
+    pages = spark.createDataFrame([(j, p, (j * 7 + p * 3) % 5) for j in (1, 2, 3, 5) for p in range(23)],
+                                  "job_id bigint, page int, kept bigint")
+    one = {tuple(r) for r in th.collect_in_rounds(jobs, pages, rounds_per_pass=1).collect()}
+    for per_pass in (2, 5, 16, 64):
+        assert {tuple(r) for r in th.collect_in_rounds(jobs, pages, rounds_per_pass=per_pass).collect()} == one
