@@ -13,6 +13,7 @@ from lexisense.sources.tables import SCHEMAS
 
 
 def test_filter_comments_cases(spark):
+    # Comments made up for the test.
     rows = [
         ("t", "a", 0, "u", "body", 1), ("t", "b", 0, "u", "body", 0), ("t", "c", 0, "u", "body", -1),
         ("t", "d", 0, "u", "body", None), ("t", "e", 0, "u", "[removed]", 5),

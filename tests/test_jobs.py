@@ -34,6 +34,7 @@ T0 = dt.datetime(2025, 1, 1)
 
 
 def test_register_jobs_cases(spark):
+    # Requests made up for the test.
     requests = spark.createDataFrame([
         (1, T0, "sub", "topic", None),
         (1, T0, "sub", "topic", None),

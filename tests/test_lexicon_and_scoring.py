@@ -36,6 +36,7 @@ def test_plan_matches_sql(spark, request, tables, job, sql):
     assert_matches_sql(job(spark, data_dir), data_dir, sql)
 
 
+# Labelled texts and job messages below are made up for the test.
 TRAINING = [("The movie was GREAT!", 1), ("great fun, great cast.", 1), ("A dull movie", 0),
             ("dull  dull plot", 0), ("great", 2), (None, 1), ("ignored", None)]
 

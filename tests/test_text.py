@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lexisense.functions.text import standard_tokens, tokens_sql
 
+# Texts made up for the test, one per tokenizer rule.
 CASES = [
     ("The movie was GREAT!", ["movie", "great"]),
     ("Good. Really good", ["good.", "really", "good"]),
