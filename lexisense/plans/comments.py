@@ -101,7 +101,7 @@ SELECT job_id, page, threads, kept, kept_before, kept_before < min_messages AS s
 FROM q"""
 
 # Per job of the registry: its collection totals (no pages: zeros).
-_JOB_COLLECTION_SQL = f"""
+JOB_COLLECTION_SQL = f"""
 SELECT j.id AS job_id, j.subreddit, j.topic, j.min_messages,
        count(c.page) AS pages,
        CAST(coalesce(sum(c.threads), 0) AS BIGINT) AS matched_threads,
@@ -121,7 +121,7 @@ def collect_until_quota_loop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COLLECT_UNTIL_QUOTA_LOOP_SQL = f"""
-SELECT job_id, CAST(rounds AS INTEGER) AS rounds, messages, quota_met FROM ({_JOB_COLLECTION_SQL})"""
+SELECT job_id, CAST(rounds AS INTEGER) AS rounds, messages, quota_met FROM ({JOB_COLLECTION_SQL})"""
 
 
 def job_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def job_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 JOB_PROGRESS_SQL = f"""
 SELECT job_id, threads, messages, min_messages AS target,
        CAST(messages AS VARCHAR) || ' / ' || CAST(min_messages AS VARCHAR) AS progress
-FROM ({_JOB_COLLECTION_SQL})"""
+FROM ({JOB_COLLECTION_SQL})"""
 
 
 def failed_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def failed_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
 FAILED_JOB_REPORT_SQL = f"""
 SELECT job_id AS id, subreddit, topic, min_messages, matched_threads AS threads, all_kept AS kept,
        CASE WHEN pages = 0 THEN 'no_threads' ELSE 'short' END AS reason
-FROM ({_JOB_COLLECTION_SQL}) WHERE NOT quota_met"""
+FROM ({JOB_COLLECTION_SQL}) WHERE NOT quota_met"""
 
 
 def collect_job_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ FROM (SELECT upper(job_guid) AS jobid, unnest({_BODY_TOKENS}) AS word FROM messa
 GROUP BY jobid, word"""
 
 # Every message scored alone; r numbers the rows so that copies stay apart.
-_MESSAGE_SCORES_SQL = f"""
+MESSAGE_SCORES_SQL = f"""
 WITH lex AS ({TRAINING_LEXICON_SQL}),
 m AS (SELECT row_number() OVER () AS r, upper(job_guid) AS jobid, * FROM messages),
 w AS (SELECT r, unnest({_BODY_TOKENS}) AS word FROM m),
@@ -83,7 +83,7 @@ def score_each_message(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORE_EACH_MESSAGE_SQL = f"""
 SELECT jobid, permalink, created, msg_score AS score,
        CAST(CASE WHEN msg_score >= 0 THEN 1 WHEN msg_score < 0 THEN 0 END AS INTEGER) AS verdict
-FROM ({_MESSAGE_SCORES_SQL})"""
+FROM ({MESSAGE_SCORES_SQL})"""
 
 
 def unknown_word_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,14 +116,16 @@ SELECT jobid, CAST(rank AS INTEGER) AS rank, word, n FROM (
   FROM ({JOB_WORD_COUNTS_SQL})) WHERE rank <= 10"""
 
 
-def _scored_messages(spark: SparkSession, data_dir: str, carry: list[str]) -> DataFrame:
+def scored_messages(spark: SparkSession, data_dir: str, carry: list[str]) -> DataFrame:
+    """Every stored message scored alone, with the ``carry`` columns (``jobid`` is
+    the upper-cased job id) and ``score`` (null without a lexicon word)."""
     messages = _messages(spark, data_dir).withColumn("jobid", scoring.job_key(F.col("job_guid")))
     return scoring.score_rows(messages, training_lexicon(spark, data_dir), "body", carry)
 
 
 def subreddit_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's stored messages scored as one body of text."""
-    scored = _scored_messages(spark, data_dir, ["subreddit_name_prefixed", "jobid"])
+    scored = scored_messages(spark, data_dir, ["subreddit_name_prefixed", "jobid"])
     agg = scored.groupBy("subreddit_name_prefixed").agg(
         F.count(F.lit(1)).alias("messages"),
         F.countDistinct("jobid").alias("jobs"),
@@ -135,12 +137,12 @@ SUBREDDIT_SENTIMENT_SQL = f"""
 SELECT subreddit_name_prefixed, count(*) AS messages, count(DISTINCT jobid) AS jobs,
        CAST(sum(msg_score) AS BIGINT) AS score,
        CAST(CASE WHEN sum(msg_score) >= 0 THEN 1 WHEN sum(msg_score) < 0 THEN 0 END AS INTEGER) AS verdict
-FROM ({_MESSAGE_SCORES_SQL}) GROUP BY subreddit_name_prefixed"""
+FROM ({MESSAGE_SCORES_SQL}) GROUP BY subreddit_name_prefixed"""
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's lexicon score per UTC day of message creation."""
-    scored = _scored_messages(spark, data_dir, ["subreddit_name_prefixed", "created"])
+    scored = scored_messages(spark, data_dir, ["subreddit_name_prefixed", "created"])
     agg = (scored.withColumn("day", utc_day(F.col("created")))
            .groupBy("subreddit_name_prefixed", "day")
            .agg(F.count(F.lit(1)).alias("messages"), F.sum("score").alias("score")))
@@ -151,7 +153,7 @@ DAILY_SENTIMENT_SQL = f"""
 SELECT subreddit_name_prefixed, CAST(created AS DATE) AS day, count(*) AS messages,
        CAST(sum(msg_score) AS BIGINT) AS score,
        CAST(CASE WHEN sum(msg_score) >= 0 THEN 1 WHEN sum(msg_score) < 0 THEN 0 END AS INTEGER) AS verdict
-FROM ({_MESSAGE_SCORES_SQL}) GROUP BY subreddit_name_prefixed, CAST(created AS DATE)"""
+FROM ({MESSAGE_SCORES_SQL}) GROUP BY subreddit_name_prefixed, CAST(created AS DATE)"""
 
 
 

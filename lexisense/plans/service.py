@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lexisense.operators import jobs as job_ops
 from lexisense.operators import scoring
 from lexisense.operators import threads as th
-from lexisense.plans.comments import (_JOB_COLLECTION_SQL, COLLECT_JOB_MESSAGES_SQL)
+from lexisense.plans.comments import (JOB_COLLECTION_SQL, COLLECT_JOB_MESSAGES_SQL)
 from lexisense.plans.jobs import REGISTER_JOBS_SQL
 from lexisense.plans.lexicon import training_lexicon
 from lexisense.plans.scoring import PREDICT_SENTIMENT_SQL
@@ -65,7 +65,7 @@ def run_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 # stand in for the tables of those names.
 RUN_JOBS_SQL = f"""
 WITH jobs AS ({REGISTER_JOBS_SQL}),
-coll AS ({_JOB_COLLECTION_SQL}),
+coll AS ({JOB_COLLECTION_SQL}),
 messages AS ({COLLECT_JOB_MESSAGES_SQL}),
 v AS ({PREDICT_SENTIMENT_SQL})
 SELECT j.id, j.subreddit, j.topic, j.min_messages,

@@ -270,5 +270,5 @@ STREAM_HOURLY_SENTIMENT_SQL = f"""
 SELECT subreddit_name_prefixed, date_trunc('hour', created) AS window_start, count(*) AS messages,
        CAST(sum(msg_score) AS BIGINT) AS score,
        CAST(CASE WHEN sum(msg_score) >= 0 THEN 1 WHEN sum(msg_score) < 0 THEN 0 END AS INTEGER) AS verdict
-FROM ({_scoring_plans._MESSAGE_SCORES_SQL})
+FROM ({_scoring_plans.MESSAGE_SCORES_SQL})
 GROUP BY subreddit_name_prefixed, date_trunc('hour', created)"""

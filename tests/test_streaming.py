@@ -26,7 +26,7 @@ def split_table(spark, data_dir, name, folder, parts=4, where=None):
 
 
 def hourly_expected(spark, data_dir):
-    scored = ps._scored_messages(spark, data_dir, ["subreddit_name_prefixed", "created"])
+    scored = ps.scored_messages(spark, data_dir, ["subreddit_name_prefixed", "created"])
     window_start = F.timestamp_micros(
         F.floor(F.unix_micros("created") / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
     agg = scored.groupBy("subreddit_name_prefixed", window_start.alias("window_start")).agg(
