@@ -147,6 +147,21 @@ def append_new_keys(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
     return fresh
 
 
+def replace_catalog_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace a catalog table with ``df`` (created if absent) and return it as read back."""
+    df.write.mode("overwrite").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def insert_into_table(df: DataFrame, name: str, overwrite: bool = False) -> None:
+    """Insert rows into an existing catalog table, by column position and with the
+    table's types (values are cast explicitly, never spliced into SQL text)."""
+    target = df.sparkSession.table(name).schema
+    typed = df.select(*[F.col(c).cast(f.dataType).alias(f.name)
+                        for c, f in zip(df.columns, target.fields)])
+    typed.write.insertInto(name, overwrite=overwrite)
+
+
 def truncate_table(spark: SparkSession, path: str, like: DataFrame) -> None:
     """Delete every row of a table but keep the table (and its schema)."""
     spark.createDataFrame([], like.schema).repartition(1).write.mode("overwrite").parquet(path)

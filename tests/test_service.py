@@ -89,3 +89,15 @@ def test_restart_after_a_partial_run_adds_nothing_twice(spark, sf001, tmp_dir):
     log = spark.read.parquet(f"{out}/job_status_log")
     assert log.count() == log.select("guid", "seq").distinct().count() == 2 * jobs.count()
     assert listed == rows_of(service.run_jobs(spark, sf001))
+
+
+def test_catalog_tables(spark):
+    lexicon = spark.createDataFrame([("good", 2, 0), ("", 0, 1)], "word string, posCount bigint, negCount bigint")
+    back = sinks.replace_catalog_table(lexicon, "lexicon_table_test")
+    assert rows_of(back) == rows_of(lexicon)
+    spark.sql("DROP TABLE IF EXISTS results_table_test")
+    spark.sql("CREATE TABLE results_table_test (jobid STRING, results INT) USING parquet")
+    verdicts = spark.createDataFrame([("J1", True), ("J2", False)], "jobid string, positive boolean")
+    sinks.insert_into_table(verdicts, "results_table_test")
+    sinks.insert_into_table(verdicts.limit(1), "results_table_test", overwrite=True)
+    assert [tuple(r) for r in spark.table("results_table_test").collect()] == [("J1", 1)]
