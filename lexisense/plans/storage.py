@@ -55,15 +55,17 @@ def store_verdicts(spark: SparkSession, data_dir: str, results_path: str,
 
 
 def store_reviews(spark: SparkSession, data_dir: str, reviews_path: str, rejects_path: str,
-                  review_source: str | None = None) -> DataFrame:
+                  review_source: str | None = None, rows_per_file: int = 100_000) -> DataFrame:
     """Load the review export into the clean table and quarantine rejects.
 
     Both outputs are replaced as a whole, so a rerun (or a restart after a
-    stop) writes each line_no once.
+    stop) writes each line_no once. The clean table is written in files of
+    at most ``rows_per_file`` rows.
     """
     tagged = cut_lineage(review_src.tag_loadable(read_table(spark, data_dir, "review_lines"),
                                                  review_source))
-    sinks.write_table(review_src.loaded_rows(tagged), reviews_path, mode="overwrite")
+    sinks.write_table(review_src.loaded_rows(tagged), reviews_path, mode="overwrite",
+                      max_records_per_file=rows_per_file)
     sinks.write_table(review_src.rejected_rows(tagged), rejects_path, mode="overwrite")
     return spark.read.parquet(reviews_path)
 
