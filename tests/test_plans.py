@@ -33,3 +33,26 @@ def test_lexicon_join_is_broadcast_when_small(spark, sf001):
     df = ps.predict_sentiment(spark, sf001)
     df.collect()
     assert "BroadcastHashJoin" in plan_of(df)
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas",
+                "FlatMapGroupsInPandas", "MapInArrow", "PythonMapInArrow")
+
+
+def test_no_python_in_batch_job_plans(spark, tmp_path):
+    import os
+
+    from lexisense.__main__ import JOBS
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    # The frequent-word summary is the one documented pandas step; streams and
+    # the classifier run their own engines.
+    skip = {"approx_top_words", "learned_sentiment_classifier", "learned_job_verdicts"}
+    offenders = {}
+    for name, job in sorted(JOBS.items()):
+        if name in skip or name.startswith("stream_"):
+            continue
+        plan = plan_of(job(spark, data_dir))
+        found = [node for node in PYTHON_NODES if node in plan]
+        if found:
+            offenders[name] = found
+    assert offenders == {}
