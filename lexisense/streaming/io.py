@@ -83,3 +83,15 @@ def latest_by_key(spark: SparkSession, path: str, schema: StructType, keys: list
 def all_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Every logged row: the current state of an append-mode result."""
     return read_log(spark, path, schema).drop(BATCH_COLUMN)
+
+
+def compact_log(spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                out_path: str) -> DataFrame:
+    """Write the current state of a keyed log (newest row per key) to ``out_path``.
+
+    A long-running stream's log grows by one folder per micro-batch; readers
+    can switch to the compacted table, and the stream can be restarted with
+    a fresh log. The old log is left in place.
+    """
+    latest_by_key(spark, path, schema, keys).write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path)

@@ -99,3 +99,15 @@ def test_stream_reads_a_table_written_as_a_folder(spark, sf001, tmp_dir):
         os.path.join(folder, "training_texts.parquet"))
     got = sj.stream_train_lexicon(spark, folder, out_dir=os.path.join(tmp_dir, "out"))
     assert rows_of(got) == rows_of(pl.train_lexicon(spark, sf001))
+
+
+def test_compacted_log_equals_current_state(spark, sf001, tmp_dir):
+    from lexisense.streaming.io import compact_log
+    source = os.path.join(tmp_dir, "source")
+    out = os.path.join(tmp_dir, "out")
+    split_table(spark, sf001, "training_texts", source)
+    current = sj.stream_train_lexicon(spark, sf001, source_dir=source, out_dir=out,
+                                      max_files_per_trigger=1)
+    schema = current.schema
+    compacted = compact_log(spark, f"{out}/result", schema, ["word"], os.path.join(tmp_dir, "compact"))
+    assert rows_of(compacted.select(*current.columns)) == rows_of(current)
