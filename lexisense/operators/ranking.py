@@ -4,10 +4,10 @@ A plain ``row_number().over(Window.partitionBy(g))`` sends each group to one
 task, so a group holding a third of the rows becomes a third of the work in a
 single task. The helpers here split such groups:
 
-- ``top_k_per_group`` first keeps the best ``k`` rows per (group, salt),
-  spreading a hot group over many tasks, then ranks the at most
-  ``salts * k`` survivors per group. It is exact: a row in a group's top k is
-  in the top k of its own salt.
+- ``top_k_per_group`` keeps only the best ``k`` rows per group in every map
+  task before the shuffle (Spark's partial window group limit), or, for
+  large ``k``, first per (group, salt) and then per group; either way a hot
+  group sends a bounded number of rows to its final task.
 - ``rank_within_groups`` numbers every row (no limit). It range-partitions on
   (group, order), so a hot group spans several contiguous partitions, numbers
   rows inside each (partition, group) piece, and adds the number of rows the
@@ -29,8 +29,27 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k
     """The first ``k`` rows of each group by ``order``, numbered 1..k in ``rank_col``.
 
     ``order`` must be a total order within a group (add a unique tie-breaker).
-    ``split_col`` spreads a group over ``salts`` sub-groups; use a column with
-    many distinct values per group.
+    For k up to Spark's window group-limit threshold the optimizer already
+    keeps only the best k rows per group in every map task before the
+    shuffle, so a plain ranking is used; beyond it the salted two-level form
+    (``salted_top_k_per_group``) bounds what a hot group sends.
+    """
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if 0 < k <= threshold:
+        ranking = Window.partitionBy(*group_cols).orderBy(*order)
+        return (df.withColumn(rank_col, F.row_number().over(ranking))
+                .where(F.col(rank_col) <= k)
+                .withColumn(rank_col, F.col(rank_col).cast("int")))
+    return salted_top_k_per_group(df, group_cols, order, k, split_col, salts, rank_col)
+
+
+def salted_top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
+                           split_col: str, salts: int = 32, rank_col: str = "rank") -> DataFrame:
+    """Top k per group in two levels: first per (group, salt), then per group.
+
+    ``split_col`` spreads a group over ``salts`` sub-groups (use a column with
+    many distinct values per group); exact, since a row in a group's top k is
+    in the top k of its own salt.
     """
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(split_col)), F.lit(salts)))
     local = Window.partitionBy(*group_cols, "_salt").orderBy(*order)

@@ -9,7 +9,7 @@ from conftest import assert_matches_sql, rows_of
 from lexisense.operators import comment_graph as graph
 from lexisense.operators import comments as ops
 from lexisense.operators import threads as th
-from lexisense.operators.ranking import rank_within_groups, top_k_per_group
+from lexisense.operators.ranking import rank_within_groups, salted_top_k_per_group, top_k_per_group
 from lexisense.plans import comments as pc
 
 PLANS = [
@@ -59,6 +59,7 @@ def test_top_k_per_group_is_exact(spark):
     expected = (df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
                 .where("rank <= 5").withColumn("rank", F.col("rank").cast("int")))
     assert rows_of(top_k_per_group(df, ["g"], order, 5, "w", salts=7)) == rows_of(expected)
+    assert rows_of(salted_top_k_per_group(df, ["g"], order, 5, "w", salts=7)) == rows_of(expected)
 
 
 def test_quota_example(spark):

@@ -56,3 +56,8 @@ def test_no_python_in_batch_job_plans(spark, tmp_path):
         if found:
             offenders[name] = found
     assert offenders == {}
+
+
+def test_top_k_limits_each_group_before_the_shuffle(spark, sf001):
+    plan = plan_of(ps.top_words_per_job(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
