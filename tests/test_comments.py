@@ -137,3 +137,16 @@ def test_rounds_per_pass_do_not_change_the_outcome(spark):
     one = {tuple(r) for r in th.collect_in_rounds(jobs, pages, rounds_per_pass=1).collect()}
     for per_pass in (2, 5, 16, 64):
         assert {tuple(r) for r in th.collect_in_rounds(jobs, pages, rounds_per_pass=per_pass).collect()} == one
+
+
+def test_chains_into_a_cycle_have_no_subtree_figures(spark):
+    # Reply links made up for the test: x <-> y form a cycle, z replies to x,
+    # and a separate tree r <- s <- t is well formed.
+    rows = [("x", "t1_y"), ("y", "t1_x"), ("z", "t1_x"), ("r", "t3_T"), ("s", "t1_r"), ("t", "t1_s")]
+    comments = spark.createDataFrame(rows, "comment_id string, parent_id string")
+    sizes = {r.comment_id: (r.direct_replies, r.descendants, r.subtree_depth)
+             for r in graph.reply_subtree_sizes(comments).collect()}
+    assert sizes["x"] == (2, None, None) and sizes["z"] == (0, None, None)
+    assert sizes["r"] == (1, 2, 2) and sizes["t"] == (0, 0, 0)
+    roots = {r.comment_id: (r.root_comment, r.orphan) for r in graph.comment_tree_roots(comments).collect()}
+    assert roots["z"] == (None, True) and roots["t"] == ("r", False)
