@@ -67,3 +67,43 @@ def test_tokenizer_matches_its_rules_on_random_texts(spark):
     got = {r.i: r.w for r in df.select("i", standard_tokens(F.col("t")).alias("w")).collect()}
     for i, text in enumerate(texts):
         assert got[i] == java_split_tokens(text), repr(text)
+
+
+def test_scoring_matches_a_brute_force_count(spark):
+    from collections import Counter
+
+    from lexisense.operators import lexicon as lex
+    from lexisense.operators import scoring
+
+    rng = random.Random(11)
+    vocab = ["good", "bad", "fine", "the", "is", "ok.", "", "Great!", "awful,", "I"]
+
+    def text():
+        if rng.random() < 0.1:
+            return None
+        return " ".join(rng.choice(vocab) for _ in range(rng.randint(0, 6)))
+
+    # Labelled texts and messages made up for the test, with null, empty and stop-word-only rows.
+    training = [(text(), rng.choice([0, 1, 1, 2, None])) for _ in range(60)]
+    messages = [(rng.choice(["J1", "j1", "J2", "J3"]), text()) for _ in range(80)]
+    pos, neg = Counter(), Counter()
+    for t, label in training:
+        if label in (0, 1) and t is not None:
+            (pos if label == 1 else neg).update(java_split_tokens(t))
+    known = set(pos) | set(neg)
+    job_score: dict[str, int] = {}
+    row_scores = []
+    for guid, body in messages:
+        words = [w for w in (java_split_tokens(body) or []) if w in known]
+        score = sum(pos[w] - neg[w] for w in words) if words else None
+        row_scores.append((guid.upper(), score))
+        if words:
+            job_score[guid.upper()] = job_score.get(guid.upper(), 0) + score
+
+    lexicon = lex.train_lexicon(spark.createDataFrame(training, "text string, score int"))
+    msgs = spark.createDataFrame(messages, "job_guid string, body string") \
+        .withColumn("permalink", F.lit("p")).withColumn("created", F.current_timestamp())
+    got = {r.jobid: (r.score, r.results) for r in scoring.predict_sentiment(msgs, lexicon).collect()}
+    assert got == {j: (s, int(s >= 0)) for j, s in job_score.items()}
+    per_row = Counter((r.jobid, r.score) for r in scoring.score_each_message(msgs, lexicon).collect())
+    assert per_row == Counter(row_scores)
