@@ -21,13 +21,14 @@ from lexisense.llm.tables import DOCUMENT_COLUMNS, read_corpus_table, read_docum
 from lexisense.llm.words import groups_by_size, hash_words, mix
 
 # About so many labelled documents are sampled to learn from.
-TRAINING_DOCUMENTS = 10_000
+TRAINING_DOCUMENTS = 8_000
 TOXIC_FROM = 0.3
 # Voters besides whole words: the first so many bytes of a word.
 STEM_BYTES = (6, 7)
 # A voter's association with the toxic label must be this unlikely to be chance
 # (log-likelihood ratio).
-LEAST_ASSOCIATION = 12.0
+LEAST_ASSOCIATION = 16.0
+_ROWS = 1 << 10  # rows of the training matrix worked on at a time
 
 
 @dataclass
@@ -64,43 +65,57 @@ def association(in_toxic, in_clean, toxic: int, clean: int):
 def posterior_labels(votes: np.ndarray, annotated: np.ndarray, rounds: int = 20) -> np.ndarray:
     """The probability that each document is toxic, from the label model.
 
-    ``votes`` (documents x voters) says where a voter occurs; ``annotated`` holds
-    the annotators' labels, one more voter. Expectation-maximisation alternates
-    between the labels and the voters' accuracies. Voters that still correlate
-    within a class share their weight.
+    ``votes`` (documents x voters) says where a voter occurs; elsewhere it
+    abstains. That no voter occurs at all is a vote too, and so is the
+    annotators' label (``annotated``), for either side. Expectation-maximisation
+    alternates between the labels and the voters' accuracies. Voters that still
+    correlate within a class share their weight.
     """
-    votes = np.column_stack([annotated, votes]).astype(float)
+    votes = np.column_stack([votes, votes.sum(axis=1) == 0, annotated > 0, annotated <= 0]).astype(np.float32)
     truth = np.where(annotated > 0, 0.95, 0.05)
     share = np.ones(votes.shape[1])
     for step in range(rounds):
         hit = (truth @ votes + 0.1) / (truth.sum() + 1)
         false = ((1 - truth) @ votes + 0.1) / ((1 - truth).sum() + 1)
         if step == 1:
-            expected = np.outer(truth, hit) + np.outer(1 - truth, false)
-            rest = votes - expected
-            spread = np.sqrt((rest * rest).sum(axis=0)) + 1e-9
-            correlation = (rest.T @ rest) / np.outer(spread, spread)
-            share = 1 / np.maximum(1.0, np.where(correlation > 0.1, correlation, 0).sum(axis=0))
+            share[:-3] = 1 / _repetition(votes[:, :-3], truth, hit[:-3], false[:-3])
         prior = np.clip(truth.mean(), 1e-4, 1 - 1e-4)
-        present, absent = np.log(hit / false) * share, np.log((1 - hit) / (1 - false)) * share
-        logit = np.log(prior / (1 - prior)) + votes @ (present - absent) + absent.sum()
+        logit = np.log(prior / (1 - prior)) + votes @ (np.log(hit / false) * share)
         truth = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return truth
 
 
+def _repetition(votes: np.ndarray, truth: np.ndarray, hit: np.ndarray, false: np.ndarray) -> np.ndarray:
+    """How many voters' worth of votes each voter shares: the sum of its correlations
+    within the classes, its own included."""
+    together = np.zeros((votes.shape[1],) * 2, dtype=np.float32)
+    for start in range(0, len(votes), _ROWS):
+        is_toxic = truth[start:start + _ROWS, None]
+        rest = (votes[start:start + _ROWS] - (is_toxic * hit + (1 - is_toxic) * false)).astype(np.float32)
+        together += rest.T @ rest
+    spread = np.sqrt(np.diag(together)) + 1e-9
+    together /= spread
+    together /= spread[:, None]
+    together[together < 0.1] = 0
+    return np.maximum(1.0, together.sum(axis=0))
+
+
 def fit_linear(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0,
                rounds: int = 25) -> np.ndarray:
     """Weights of a ridge logistic regression on soft ``labels``; the last one is the bias."""
-    x = np.column_stack([features, np.ones(len(features))])
-    weights, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
+    weights, penalty = np.zeros(features.shape[1] + 1), np.full(features.shape[1] + 1, ridge)
     penalty[-1] = 1e-3
     for _ in range(rounds):
-        guess = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (guess - labels) + penalty * weights
-        curve = (x * (guess * (1 - guess))[:, None]).T @ x + np.diag(penalty)
+        slope, curve = penalty * weights, np.diag(penalty)
+        for start in range(0, len(features), _ROWS):
+            part = features[start:start + _ROWS]
+            x = np.column_stack([part, np.ones(len(part))])
+            guess = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope += x.T @ (guess - labels[start:start + _ROWS])
+            curve += (x * (guess * (1 - guess))[:, None]).T @ x
         step = np.linalg.solve(curve, slope)
         weights -= step
-        if np.abs(step).max() < 1e-4:
+        if np.abs(step).max() < 1e-2:
             break
     return weights
 
@@ -153,7 +168,7 @@ def learn_toxicity(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, see
 
     voters = (sample.mapInPandas(count, "term bigint, toxic bigint, clean bigint")
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-              .where("toxic >= 3").where(strength("toxic", "clean") >= LEAST_ASSOCIATION).select("term").toPandas())
+              .where("toxic >= 3 and 3 * toxic > clean").where(strength("toxic", "clean") >= LEAST_ASSOCIATION).select("term").toPandas())
     terms = np.sort(voters["term"].to_numpy(dtype="int64").view(np.uint64))
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,11 +184,12 @@ def learn_toxicity(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, see
                                 "voters": [r[0] for r in rows], "counts": [r[1] for r in rows]})
 
     seen = sample.mapInPandas(vote, "toxic int, words bigint, voters array<int>, counts array<int>").toPandas()
-    counts = np.zeros((len(seen), len(terms)), dtype=np.float32)
+    counts = np.zeros((len(seen), len(terms) + 1), dtype=np.float32)  # the last column: words
+    counts[:, -1] = seen["words"]
     for i, (voter, n) in enumerate(zip(seen["voters"], seen["counts"], strict=True)):
         counts[i, np.asarray(voter, dtype=int)] = n
-    labels = posterior_labels(counts > 0, (seen["toxic"] > 0).to_numpy(dtype=float))
-    weights = fit_linear(np.column_stack([np.log1p(counts), np.log1p(seen["words"])]), labels)
+    labels = posterior_labels(counts[:, :-1] > 0, (seen["toxic"] > 0).to_numpy(dtype=float))
+    weights = fit_linear(np.log1p(counts, out=counts), labels)
     return ToxicityModel(terms, weights[:-2], float(weights[-2]), float(weights[-1]))
 
 
