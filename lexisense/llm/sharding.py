@@ -37,7 +37,9 @@ def interleave_into_shards(df: DataFrame, shards: int = SHARDS, seed: int = 11,
     ranked = number_rows(rows, starts, "_shard_source", "_shard_cell",
                          [F.col("_shard_draw"), F.col(id_col)], "_shard_rank")
 
-    fraction = (F.col("_shard_rank") + 0.5) / F.col("_shard_size")
+    # A phase of its own for each source keeps sources of equal size from moving in step.
+    phase = F.pmod(F.xxhash64(F.lit(seed), F.col("_shard_source")), F.lit(1 << 20)) / float(1 << 20)
+    fraction = (F.col("_shard_rank") + phase) / F.col("_shard_size")
     placed = (ranked.withColumn("_shard_fraction", fraction).withColumn("_shard_all", F.lit(0))
               .withColumn("_shard_cell", F.floor(F.col("_shard_fraction") * (1 << CELL_BITS))))
     # Without a group there are at most 2^CELL_BITS cells: a bounded table.

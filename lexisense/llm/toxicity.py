@@ -77,7 +77,7 @@ def posterior_labels(votes: np.ndarray, annotated: np.ndarray, rounds: int = 20)
     for step in range(rounds):
         hit = (truth @ votes + 0.1) / (truth.sum() + 1)
         false = ((1 - truth) @ votes + 0.1) / ((1 - truth).sum() + 1)
-        if step == 1:
+        if step == rounds // 2:  # once the labels have settled
             share[:-3] = 1 / _repetition(votes[:, :-3], truth, hit[:-3], false[:-3])
         prior = np.clip(truth.mean(), 1e-4, 1 - 1e-4)
         logit = np.log(prior / (1 - prior)) + votes @ (np.log(hit / false) * share)

@@ -1,0 +1,155 @@
+"""Corpus operators on small tables with odd rows, checked by brute force."""
+
+from __future__ import annotations
+
+import random
+import re
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from lexisense.llm.chat_windows import format_windows, read_turns
+from lexisense.llm.components import connected_components
+from lexisense.llm.decontamination import find_benchmark_items
+from lexisense.llm.fingerprints import LEVELS, add_fingerprints, learn_rarity
+from lexisense.llm.language_mixture import identify_languages, learn_languages
+from lexisense.llm.main_text import extract_main_text
+from lexisense.llm.mixing import sample_copies
+from lexisense.llm.near_duplicates import near_duplicate_join
+from lexisense.llm.sharding import interleave_into_shards
+from lexisense.llm.tables import CORPUS_SCHEMAS
+from lexisense.llm.toxicity import learn_toxicity, score_toxicity
+
+DOCUMENTS = CORPUS_SCHEMAS["documents"]
+
+
+@pytest.fixture(scope="module")
+def corpus():
+    """Made-up documents: one large source, copies, near copies, empty and null texts."""
+    draw = random.Random(5)
+    vocabulary = ["".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(400)]
+    rows = []
+    for i in range(120):
+        words = draw.choices(vocabulary, k=draw.randint(1, 80))
+        if i % 6 == 1:
+            words = rows[-1][1].split()
+            words[-1] = "changed" if i % 4 else words[-1]
+        rows.append((i, " ".join(words), "en", "big" if i % 3 else f"s{i % 4}", None))
+    return rows + [(120, None, None, None, None), (121, "", None, None, 5), (122, "?!", "en", "s1", 2), (123, "?!", "en", "s1", 2)]
+
+
+@pytest.fixture
+def docs(spark, corpus):
+    # Columns with the names that operators add must not disturb them.
+    return spark.createDataFrame(corpus, DOCUMENTS).withColumns({"size": F.lit("x"), "shard": F.lit("y"), "score": F.lit("z")})
+
+
+def test_shards_keep_the_mixture(spark, docs, corpus):
+    rows = interleave_into_shards(docs, 7).select("doc_id", "source", "shard", "slot").collect()
+    assert sorted(row["doc_id"] for row in rows) == [row[0] for row in corpus]
+    for source in {row["source"] for row in rows}:
+        counts = [sum(r["shard"] == s and r["source"] == source for r in rows) for s in range(7)]
+        assert max(counts) - min(counts) <= 3
+    sizes = []
+    for shard in range(7):
+        slots = sorted(row["slot"] for row in rows if row["shard"] == shard)
+        assert slots == list(range(len(slots)))
+        sizes.append(len(slots))
+    assert max(sizes) - min(sizes) <= 1
+    assert interleave_into_shards(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_mix_meets_its_targets(spark, docs):
+    rows = sample_copies(docs).collect()
+    sources = {row["source"] for row in rows}
+    assert sum({r["source"]: r["target"] for r in rows}.values()) == pytest.approx(
+        1.5 * sum({r["source"]: r["source_size"] for r in rows}.values()))
+    for source in sources:
+        own = [row for row in rows if row["source"] == source]
+        assert own[0]["source_size"] == sum(row["size"] for row in own)
+        taken = sum(row["size"] * row["copies"] for row in own)
+        assert abs(taken - own[0]["target"]) <= 1.2 * max(row["size"] for row in own)
+        assert all(0 <= row["copies"] <= 2 for row in own)
+    assert sample_copies(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_near_duplicates_equal_brute_force(spark, docs, corpus):
+    sets, root = {}, {}
+    for i, text, *_ in corpus:
+        words = re.findall(r"\w+", (text or "").lower())
+        n = min(5, len(words))
+        sets[i] = {tuple(words[j:j + n]) for j in range(len(words) - n + 1)} if words else set()
+        root[i] = i
+    links = {i: [j for j in sets if j != i and sets[i] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])] for i in sets}
+    for _ in sets:
+        root = {i: min([root[i], *(root[j] for j in links[i])]) for i in sets}
+    found = {row["doc_id"]: (row["class_id"], row["links"]) for row in near_duplicate_join(docs).collect()}
+    assert found == {i: (root[i], len(links[i])) for i in sets}
+    assert any(links.values())
+    assert near_duplicate_join(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_components_of_a_chain(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (7, 7)], "a bigint, b bigint")
+    found = dict(map(tuple, connected_components(edges).collect()))
+    assert found == {i: 0 for i in range(1, 41)} | {51: 50}
+
+
+def test_benchmark_search_on_odd_tables(spark, docs, corpus):
+    items = spark.createDataFrame([(1, corpus[2][1]), (2, None), (3, "")], "item_id bigint, text string")
+    found = find_benchmark_items(docs, items).collect()
+    assert (2, 1) in {(row["doc_id"], row["item_id"]) for row in found} and {row["item_id"] for row in found} == {1}
+    assert find_benchmark_items(docs, items.limit(0)).count() == 0
+
+
+def test_languages_of_mixed_and_empty_texts(spark):
+    # Made-up languages with letters of their own.
+    rows = [("ab ba aab bba " * 9, "x"), ("cd dc ccd ddc " * 9, "y"), (None, "x"), ("ab", None)]
+    names, model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    texts = [("aab ba ab",), ("ab ba aab bba " * 20 + "cd dc ccd ddc " * 10,), (None,), ("12 !?",)]
+    found = identify_languages(spark.createDataFrame(texts, "text string"), names, model).collect()
+    assert [row["lang_pred"] for row in found] == ["x", "x", "und", "und"]
+    assert found[1]["lang_shares"]["y"] == pytest.approx(1 / 3, abs=0.05) and found[2]["score"] == 0
+
+
+def test_toxicity_without_examples_and_with(spark):
+    clean = [(f"plain words number{i} here", 0) for i in range(60)]
+    toxic = [(f"plain rudeword number{i} here", 1) for i in range(20)]
+    model = learn_toxicity(spark.createDataFrame(clean + toxic + [(None, 1), ("x", None)], "text string, toxic int"))
+    texts = spark.createDataFrame([("some RUDEWORD there",), ("some words",), (None,)], "text string")
+    scores = [row["score"] for row in score_toxicity(texts, model).collect()]
+    assert scores[0] > 0.3 > max(scores[1:])
+    nothing = learn_toxicity(spark.createDataFrame([], "text string, toxic int"))
+    assert max(row["score"] for row in score_toxicity(texts, nothing).collect()) < 0.01
+
+
+def test_fingerprints_of_null_and_equal_texts(spark, docs):
+    texts = docs.select("doc_id", "text")
+    rarity = learn_rarity(texts)
+    assert sorted(rarity.tolist()) == list(range(LEVELS)) and np.issubdtype(rarity.dtype, np.unsignedinteger)
+    found = dict(map(tuple, add_fingerprints(texts, {"text": "fingerprint"}, rarity).collect()))
+    assert found[120] == found[121] == "" != found[122] == found[123]
+
+
+def test_conversations_survive_the_template(spark):
+    # Made-up turns with control strings, repeated rows, null texts and a turn over the budget.
+    rows = [(1, 0, "system", "be <|end|> brief"), (1, 1, "user", "<\\|turn|> a | b <"), (1, 2, "assistant", "<|text|>" * 3),
+            (1, 3, "user", "word " * 90), (1, 4, "assistant", "fine"), (1, 5, "user", None), (1, 6, "assistant", "é👍 end"),
+            (2, 0, None, "x"), (2, 0, None, "x")]
+    table = spark.createDataFrame(rows, CORPUS_SCHEMAS["conversations"])
+    windows = format_windows(table, budget=60, history=20)
+    assert windows.where("conv_id = 1").count() > 1
+    found = {row["conv_id"]: row for row in read_turns(windows).collect()}
+    assert [tuple(t) for t in found[1]["turns"]] == [(role, text or "") for _, _, role, text in rows[:7]]
+    assert found[1]["learned"] == "<|text|>" * 3 + "fine" + "é👍 end"
+    assert [tuple(t) for t in found[2]["turns"]] == [("", "x")] * 2 and found[2]["learned"] == ""
+    assert format_windows(table.limit(0)).count() == 0
+
+
+def test_a_repeated_branch_is_removed(spark):
+    # Made-up pages: the same slogan stands in every article.
+    pages = [(i, "http://a.example/x", f"<article><h2>Slogan</h2><p>text {i}</p></article>") for i in range(80)]
+    rows = pages + [(80, None, None), (81, "http://b.example/", "<article><h2>Slogan</h2><p>text</p></article>")]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, CORPUS_SCHEMAS["pages"])).collect()}
+    assert found[3] == "text 3" and found[80] == "" and found[81] == "Slogan text"
