@@ -37,7 +37,7 @@ def comment_nodes(comments: DataFrame) -> DataFrame:
             .withColumn("parent_present", F.coalesce("parent_present", F.lit(False))))
 
 
-def comment_tree_roots(comments: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def comment_tree_roots(comments: DataFrame) -> DataFrame:
     """Per comment: its top-level ancestor, that thread, hops to it, and orphan flag.
 
     A chain that reaches a missing comment ends at the last present one
@@ -54,7 +54,7 @@ def comment_tree_roots(comments: DataFrame, max_rounds: int | None = None) -> Da
     state = cut_lineage(state)
 
     rounds = 0
-    limit = max_rounds
+    limit = None
     while True:
         open_rows = state.where(~F.col("fin"))
         if open_rows.isEmpty():
@@ -83,7 +83,7 @@ def comment_tree_roots(comments: DataFrame, max_rounds: int | None = None) -> Da
         F.when(resolved, F.col("orphan_end")).otherwise(F.lit(True)).alias("orphan"))
 
 
-def reply_subtree_sizes(comments: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def reply_subtree_sizes(comments: DataFrame) -> DataFrame:
     """Per comment: direct replies, all descendants and the longest reply chain below.
 
     Doubling instead of level-by-level folding. Round k keeps, per comment c,
@@ -111,7 +111,7 @@ def reply_subtree_sizes(comments: DataFrame, max_rounds: int | None = None) -> D
         "id", "anc", direct.alias("direct"), direct.alias("d"),
         F.when(direct > 0, F.lit(1)).otherwise(F.lit(0)).alias("h")))
 
-    step, rounds, limit = 1, 0, max_rounds
+    step, rounds, limit = 1, 0, None
     while not state.where(F.col("anc").isNotNull()).isEmpty():
         if limit is None:
             limit = 2 + math.ceil(math.log2(max(2, state.count())))

@@ -86,8 +86,8 @@ def apply_status_updates(spark: SparkSession, data_dir: str, registry_path: str)
     else:
         registry = read_table(spark, data_dir, "jobs")
     latest = job_ops.latest_status(read_table(spark, data_dir, "job_status_log"))
-    updated = (registry.join(latest, F.upper(registry["guid"]) == latest["key"], "inner")
-               .withColumn("job_status", F.col("latest_status"))
+    updated = (registry.join(latest, F.upper(registry["guid"]) == latest["key"], "left")
+               .withColumn("job_status", F.coalesce("latest_status", "job_status"))
                .select(*registry.columns))
     return sinks.replace_rows_by_key(cut_lineage(updated), registry_path, F.upper(F.col("guid")))
 

@@ -7,6 +7,7 @@ dict holding user, password and driver); nothing is hard-coded.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Rows per JDBC batch insert.
 DEFAULT_BATCH_SIZE = 10_000
@@ -52,13 +53,16 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
 
 def publish_lexicon(lexicon: DataFrame, url: str, table: str, properties: dict[str, str],
                     replace: bool = False, num_partitions: int | None = None,
-                    word_type: str = "VARCHAR(4000)") -> DataFrame:
+                    word_type: str | None = None) -> DataFrame:
     """Copy a lexicon to a database table and return the table as read back.
 
-    Fails if the table exists unless ``replace`` is set. Words are stored in
-    a character column wide enough for any token, so the empty word and
-    non-ASCII words round-trip exactly.
+    Fails if the table exists unless ``replace`` is set. Words are stored in a
+    character column as wide as the longest word (in UTF-8 bytes) unless
+    ``word_type`` names another type, so every word round-trips exactly.
     """
+    if word_type is None:
+        longest = lexicon.agg(F.max(F.octet_length("word"))).first()[0] or 1
+        word_type = f"VARCHAR({max(longest, 1)})"
     write_jdbc(lexicon.select("word", "posCount", "negCount"), url, table, properties,
                mode="overwrite" if replace else "errorifexists",
                num_partitions=num_partitions, column_types=f"word {word_type}")

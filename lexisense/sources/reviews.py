@@ -34,18 +34,27 @@ def _as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
+def _only_value(line: Column) -> Column:
+    """The JSON value that makes up the whole line, else null.
+
+    The parser stops after the first complete value. Within an object and within
+    a list anything after the value is an error, or a second element of the list.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"k":'), line, F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    alone = listed.isNotNull() & F.variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.variant_get(inside, "$.k", "variant"))
+
+
 def _parse(lines: DataFrame, review_source: str | None, extra_keys: tuple[str, ...]) -> DataFrame:
     # Each line is parsed once. The parsed value and then the derived fields
     # come out of one-element generators: filters on them cannot be pushed
     # below a generator, so the optimizer never re-inlines the JSON parse into
     # a filter (where it would run again for every reference).
     staged = lines.select("line_no", "line",
-                          F.explode(F.array(F.try_parse_json(F.col("line")))).alias("_v"))
+                          F.explode(F.array(_only_value(F.col("line")))).alias("_v"))
     v = F.col("_v")
-    # The parser stops after the first complete value, so text after the
-    # closing brace is rejected by the pattern.
-    obj = (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-           & F.col("line").rlike(r"\}[ \t\r\n]*$"))
+    obj = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
     overall = _field(v, "overall")
     text = _field(v, "reviewText")
     fields = [

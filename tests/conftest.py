@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test tables and a comparison helper.
+"""Shared fixtures: one local Spark session and the test tables.
 
 The folder holding the ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` table
 sets comes from the ``TEST_DATA_DIR`` environment variable.
@@ -6,20 +6,12 @@ sets comes from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 
 from lexisense.session import build_session
-from lexisense.sources.tables import SCHEMAS, table_path
-
-PROJECT_TABLES = sorted(SCHEMAS)
 
 
 def data_root() -> str:
@@ -56,51 +48,3 @@ def odd() -> str:
 @pytest.fixture
 def tmp_dir(tmp_path) -> str:
     return str(tmp_path)
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per project table of ``data_dir``."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in PROJECT_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
-    return con
-
-
-def _norm(value):
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return round(value, 9)
-    if isinstance(value, decimal.Decimal):
-        return round(float(value), 9)
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value.isoformat()
-    if isinstance(value, dt.date):
-        return value.isoformat()
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    return value
-
-
-def rows_of(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in df.collect())
-
-
-def assert_matches_sql(df, data_dir: str, sql: str) -> None:
-    """Assert that a Spark result equals a DuckDB result as a multiset of rows."""
-    con = duck(data_dir)
-    cur = con.execute(sql)
-    names = [d[0] for d in cur.description]
-    expected = Counter(tuple(_norm(v) for v in row) for row in cur.fetchall())
-    assert df.columns == names, (df.columns, names)
-    actual = rows_of(df)
-    missing = expected - actual
-    extra = actual - expected
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")

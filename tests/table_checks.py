@@ -1,4 +1,4 @@
-"""Row-multiset comparison of a Spark result with DuckDB SQL over the same tables."""
+"""Compare Spark results with DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -11,12 +11,25 @@ import duckdb
 
 from lexisense.sources.tables import SCHEMAS, table_path
 
+PROJECT_TABLES = sorted(SCHEMAS)
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one view per project table of ``data_dir``."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in PROJECT_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
+    return con
+
 
 def _norm(value):
     if value is None:
         return None
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
+        if math.isnan(value):
+            return None
+        return round(value, 9)
     if isinstance(value, decimal.Decimal):
         return round(float(value), 9)
     if isinstance(value, dt.datetime):
@@ -30,14 +43,20 @@ def _norm(value):
     return value
 
 
+def rows_of(df) -> Counter:
+    return Counter(tuple(_norm(v) for v in row) for row in df.collect())
+
+
 def assert_matches_sql(df, data_dir: str, sql: str) -> None:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
+    """Assert that a Spark result equals a DuckDB result as a multiset of rows."""
+    con = duck(data_dir)
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     expected = Counter(tuple(_norm(v) for v in row) for row in cur.fetchall())
     assert df.columns == names, (df.columns, names)
-    actual = Counter(tuple(_norm(v) for v in row) for row in df.collect())
-    assert actual == expected, (list(expected - actual)[:3], list(actual - expected)[:3])
+    actual = rows_of(df)
+    missing = expected - actual
+    extra = actual - expected
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
+        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, rows_of
+from table_checks import assert_matches_sql, rows_of
 from lexisense.operators import comment_graph as graph
 from lexisense.operators import comments as ops
 from lexisense.operators import threads as th

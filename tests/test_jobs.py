@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 from lexisense.operators import jobs as ops
 from lexisense.plans import jobs as pj
 

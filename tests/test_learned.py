@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_checks import rows_of
 from lexisense.operators import classifier as clf
 from lexisense.operators import scoring
 from lexisense.plans import learned

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, rows_of
+from table_checks import assert_matches_sql, rows_of
 from lexisense.operators import lexicon as lex
 from lexisense.operators import scoring
 from lexisense.plans import lexicon as pl

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import assert_matches_sql, duck
+from table_checks import assert_matches_sql, duck
 from lexisense.functions.text import tokens_sql
 from lexisense.plans import approx as pa
 from lexisense.plans import exports as pe

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import rows_of
+from table_checks import rows_of
 from lexisense.plans import comments as pc
 from lexisense.plans import jobs as pj
 from lexisense.plans import reviews as pr

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, rows_of
+from table_checks import assert_matches_sql, rows_of
 from lexisense.plans import reviews as pr
 from lexisense.sources import reviews as src
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, rows_of
+from table_checks import assert_matches_sql, rows_of
 from lexisense.plans import service
 from lexisense.sources import sinks
 from lexisense.sources.tables import SCHEMAS

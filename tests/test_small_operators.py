@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_checks import rows_of
 from lexisense.functions.scalars import epoch_to_timestamp
 from lexisense.operators import scoring
 from lexisense.operators import tables as ops

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_checks import rows_of
 from lexisense.functions.sql import register_sql_functions, register_tables
 from lexisense.functions.text import standard_tokens
 from lexisense.plans import scoring as ps

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_checks import rows_of
 from lexisense.operators import lexicon as lex
 from lexisense.plans import lexicon as pl
 from lexisense.plans import storage

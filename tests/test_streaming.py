@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from table_checks import rows_of
 from lexisense.plans import jobs as pj
 from lexisense.plans import lexicon as pl
 from lexisense.plans import reviews as pr
@@ -89,7 +89,7 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("stream_job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 def test_stream_over_the_table_matches_sql(spark, sf001, stream_job, sql):
-    from conftest import assert_matches_sql
+    from table_checks import assert_matches_sql
     assert_matches_sql(stream_job(spark, sf001), sf001, sql)
 
 
