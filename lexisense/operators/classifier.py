@@ -1,32 +1,26 @@
 """A learned alternative to the lexicon: logistic regression on TF-IDF words.
 
-Texts become the standard tokens, counted over a vocabulary of the most
-frequent words (``CountVectorizer``, at most ``VOCAB_SIZE`` words), weighted
-by inverse document frequency (``IDF``) and fed to MLlib's
-``LogisticRegression``, whose L-BFGS steps are distributed aggregations.
-Unlike the raw-count lexicon it learns a weight per word and an intercept,
-so the class with more text does not decide every verdict.
-
-To judge a whole job, its word counts are joined to the model's weight
-table (one row per vocabulary word: coefficient times IDF; its size is
-bounded by the vocabulary, so it is broadcast safely): the job is treated as
-one body of text, as the lexicon treats it, without building a vector per job.
+Texts become the standard tokens, hashed into ``FEATURES`` columns
+(``HashingTF``), weighted by inverse document frequency (``IDF``) and fed to
+MLlib's ``LogisticRegression``, whose L-BFGS steps are distributed aggregations.
+Every word counts; the model has the same size whatever the vocabulary. Unlike
+the raw-count lexicon it learns a weight per column and an intercept, so the
+class with more text does not decide every verdict.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexisense.functions.text import standard_tokens
 
-# Largest vocabulary the model keeps (the most frequent words).
-VOCAB_SIZE = 1 << 18
+# Columns that words are hashed into.
+FEATURES = 1 << 18
 REG_PARAM = 0.01
 MAX_ITER = 100
 
@@ -38,9 +32,9 @@ def with_tokens(df: DataFrame, text_col: str) -> DataFrame:
     return df.withColumn("tokens", tokens)
 
 
-def build_pipeline(vocab_size: int = VOCAB_SIZE, reg_param: float = REG_PARAM) -> Pipeline:
+def build_pipeline(features: int = FEATURES, reg_param: float = REG_PARAM) -> Pipeline:
     return Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=vocab_size),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                            maxIter=MAX_ITER),
@@ -48,11 +42,11 @@ def build_pipeline(vocab_size: int = VOCAB_SIZE, reg_param: float = REG_PARAM) -
 
 
 def train_classifier(texts: DataFrame, text_col: str = "text", label_col: str = "score",
-                     vocab_size: int = VOCAB_SIZE) -> PipelineModel:
+                     features: int = FEATURES) -> PipelineModel:
     """Fit the classifier on rows labelled 0 or 1 with a non-null text."""
     rows = texts.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
     rows = with_tokens(rows, text_col).withColumn("label", F.col(label_col).cast("double"))
-    return build_pipeline(vocab_size).fit(rows.select("tokens", "label"))
+    return build_pipeline(features).fit(rows.select("tokens", "label"))
 
 
 def predict(model: PipelineModel, df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -71,30 +65,19 @@ def load_classifier(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def feature_weights(model: PipelineModel, spark) -> DataFrame:
-    """The model as a table: each vocabulary word and its weight per occurrence
-    (coefficient times IDF). Its size is bounded by the vocabulary, whatever
-    the data size.
-    """
-    coef = model.stages[-1].coefficients.toArray()
-    idf = model.stages[1].idf.toArray()
-    table = pd.DataFrame({"word": pd.Series(model.stages[0].vocabulary, dtype=object),
-                          "w": coef * idf})
-    return spark.createDataFrame(table, "word string, w double")
-
-
-def job_verdicts(model: PipelineModel, word_counts: DataFrame, key: str = "jobid") -> DataFrame:
-    """Score each group's word counts ``(key, word, n)`` as one text.
+def job_verdicts(model: PipelineModel, messages: DataFrame, key: str = "jobid",
+                 text_col: str = "body") -> DataFrame:
+    """Judge all messages of each job as one text.
 
-    Returns key, tokens, probability (of class 1) and learned_verdict.
+    The model is linear: a job's margin is the sum of its messages' margins
+    without the intercept, plus the intercept once. Returns key, tokens,
+    probability (of class 1) and learned_verdict; jobs without a word are left out.
     """
     intercept = float(model.stages[-1].intercept)
-    weights = feature_weights(model, word_counts.sparkSession)
-    known = word_counts.join(F.broadcast(weights), "word", "left")
-    summed = known.groupBy(key).agg(
-        F.sum("n").alias("tokens"),
-        F.coalesce(F.sum(F.col("n") * F.col("w")), F.lit(0.0)).alias("_dot"))
-    margin = F.col("_dot") + F.lit(intercept)
-    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-    return summed.select(key, "tokens", probability.alias("probability"),
+    scored = model.transform(with_tokens(messages.where(F.col(text_col).isNotNull()), text_col))
+    margin = vector_to_array(F.col("rawPrediction"))[1] - F.lit(intercept)
+    summed = scored.select(key, F.size("tokens").alias("n"), margin.alias("margin")).groupBy(key).agg(
+        F.sum("n").alias("tokens"), F.sum("margin").alias("margin")).where("tokens > 0")
+    margin = F.col("margin") + F.lit(intercept)
+    return summed.select(key, "tokens", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("probability"),
                          (margin > 0).cast("int").alias("learned_verdict"))

@@ -35,7 +35,7 @@ def csv_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "comment_export_lines")
     schema = ", ".join(f"{c} string" for c in EXPORT_COLUMNS)
     record = F.from_csv(F.col("line"), schema, {
-        # Only a field without quotes is null when empty: no value reads \\u0001.
+        # No field holds this character, so a quoted empty field stays an empty text.
         "escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0001"})
     parsed = lines.where(F.col("line") != EXPORT_HEADER).select("line_no", record.alias("r"))
     return parsed.select("line_no", *[F.col(f"r.{c}").alias(c) for c in EXPORT_COLUMNS])

@@ -1,4 +1,4 @@
-"""Learned sentiment: a naive Bayes classifier next to the lexicon."""
+"""Learned sentiment: a logistic regression next to the lexicon."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ def learned_job_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = clf.train_classifier(_labelled(spark, data_dir))
     messages = read_table(spark, data_dir, "messages")
     counts = scoring.job_word_counts(messages)
-    learned = clf.job_verdicts(model, counts)
+    learned = clf.job_verdicts(model, messages.select(scoring.job_key(F.col("job_guid")).alias("jobid"), "body"))
     lexicon = scoring.score_groups(counts, training_lexicon(spark, data_dir), ["jobid"])
     both = learned.join(lexicon, "jobid", "left")
     lexicon_verdict = scoring.verdict(F.col("score"))

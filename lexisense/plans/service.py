@@ -98,18 +98,30 @@ def run_jobs_to_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Data
                                          read_table(spark, data_dir, "comments"))
     per_job = cut_lineage(per_job)
     stored = cut_lineage(messages)
-    sinks.replace_partitions(stored, f"{out}/messages", "job_guid")
+    sinks.replace_partitions(stored, f"{out}/messages", "job_guid",
+                             replaced=jobs.select(F.col("guid").alias("job_guid")))
 
     verdicts = scoring.predict_sentiment(stored, lexicon)
     results = verdicts.select("jobid", "results", F.current_timestamp().alias("scored_at"))
-    sinks.replace_rows_by_key(results, f"{out}/job_results", F.upper(F.col("jobid")))
+    sinks.replace_rows_by_key(results, f"{out}/job_results", F.upper(F.col("jobid")),
+                              replaced=jobs.select(F.upper("guid")))
 
-    # Status updates: FETCHING MESSAGES (seq 1), then CALLED SPARK or FAILED (seq 2).
-    final = F.when(F.col("quota_met"), F.lit(CALLED)).otherwise(F.lit(FAILED))
-    keyed = jobs.select("id", "guid").join(per_job.withColumnRenamed("job_id", "id"), "id")
-    updates = keyed.select("guid", F.lit(1).cast("bigint").alias("seq"), F.lit(FETCHING).alias("job_status"),
-                           F.current_timestamp().alias("logged_at")).unionByName(
-        keyed.select("guid", F.lit(2).cast("bigint").alias("seq"), final.alias("job_status"),
-                     F.current_timestamp().alias("logged_at")))
-    sinks.append_new_keys(updates, f"{out}/job_status_log", ["guid", "seq"])
+    _log_statuses(jobs, per_job, f"{out}/job_status_log")
     return job_list(jobs, per_job, verdicts)
+
+
+def _log_statuses(jobs: DataFrame, per_job: DataFrame, path: str) -> None:
+    """Log each job's outcome: FETCHING MESSAGES and the final status at first, later
+    only a final status that differs from the last one logged."""
+    final = F.when(F.col("quota_met"), F.lit(CALLED)).otherwise(F.lit(FAILED))
+    keyed = jobs.select("id", "guid").join(per_job.withColumnRenamed("job_id", "id"), "id").select(
+        "guid", final.alias("final"))
+    schema = "guid string, seq bigint, job_status string, logged_at timestamp"
+    logged = sinks.read_if_exists(jobs.sparkSession, path, jobs.sparkSession.createDataFrame([], schema))
+    last = logged.groupBy("guid").agg(F.max("seq").alias("last"), F.max_by("job_status", "seq").alias("status"))
+    due = keyed.join(last, "guid", "left").where(~F.col("final").eqNullSafe(F.col("status")))
+    statuses = F.when(F.col("last").isNull(), F.array(F.lit(FETCHING), F.col("final"))).otherwise(F.array("final"))
+    updates = due.select("guid", "last", F.posexplode(statuses).alias("nth", "job_status")).select(
+        "guid", (F.coalesce("last", F.lit(0)) + F.col("nth") + 1).cast("bigint").alias("seq"), "job_status",
+        F.current_timestamp().alias("logged_at"))
+    sinks.append_new_keys(cut_lineage(updates), path, ["guid", "seq"])

@@ -125,23 +125,31 @@ def batch_fingerprint(texts: DataFrame) -> DataFrame:
                      F.sum(h.cast("decimal(38,0)")).cast("string").alias("digest"))
 
 
-def apply_lexicon_increment(texts: DataFrame, lexicon_path: str, ledger_path: str) -> bool:
+def stored_lexicon(spark: SparkSession, lexicon_path: str) -> DataFrame:
+    """The lexicon at ``lexicon_path`` with all batches added to it."""
+    rows = spark.read.schema(_INCREMENTS).parquet(lexicon_path)
+    return rows.groupBy("word").agg(F.sum("posCount").alias("posCount"), F.sum("negCount").alias("negCount"))
+
+
+_INCREMENTS = "word string, posCount bigint, negCount bigint, batch string"
+
+
+def apply_lexicon_increment(texts: DataFrame, lexicon_path: str) -> bool:
     """Add a batch of labelled texts to the stored lexicon, once.
 
-    The batch's fingerprint is looked up in the ledger of applied batches; a
-    batch seen before changes nothing. Returns whether it was applied.
+    The batch's counts are appended under its fingerprint, so the one write that
+    adds them also records that it was applied. A batch seen before changes
+    nothing. Returns whether it was applied. Read the table with
+    :func:`stored_lexicon`.
     """
     spark = texts.sparkSession
-    fingerprint = cut_lineage(batch_fingerprint(texts))
-    if sinks.table_exists(spark, ledger_path):
-        seen = spark.read.parquet(ledger_path).join(fingerprint, ["rows", "digest"])
-        if not seen.isEmpty():
+    row = batch_fingerprint(texts).first()
+    batch = f"{row['rows']}:{row['digest']}"
+    if sinks.table_exists(spark, lexicon_path):
+        stored = spark.read.schema(_INCREMENTS).parquet(lexicon_path)
+        if not stored.where(F.col("batch") == batch).isEmpty():
             return False
-    increment = lex.train_lexicon(texts)
-    sinks.merge_by_key(increment, lexicon_path, ["word"],
-                       [F.sum("posCount").cast("bigint").alias("posCount"),
-                        F.sum("negCount").cast("bigint").alias("negCount")])
-    sinks.write_table(fingerprint, ledger_path, mode="append")
+    sinks.write_table(lex.train_lexicon(texts).withColumn("batch", F.lit(batch)), lexicon_path, mode="append")
     return True
 
 

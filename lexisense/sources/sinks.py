@@ -57,28 +57,43 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_col: str,
+                       replaced: DataFrame | None = None) -> None:
     """Overwrite only the partitions present in ``df`` (e.g. the jobs just collected).
 
     Other partitions stay as they are, so rerunning a job replaces its own
-    rows instead of adding to them.
+    rows instead of adding to them. ``replaced`` has the keys of all partitions
+    to replace, in ``partition_col``: one that has rows stored but none in ``df``
+    is emptied, for which the table is written anew.
     """
+    spark = df.sparkSession
+    if replaced is not None and table_exists(spark, path):
+        stored = spark.read.schema(df.schema).parquet(path)
+        gone = replaced.select(partition_col).join(df.select(partition_col), partition_col, "left_anti")
+        if not stored.join(gone, partition_col, "left_semi").isEmpty():
+            kept = stored.join(replaced.select(partition_col), partition_col, "left_anti")
+            merged = cut_lineage(kept.select(*df.columns).unionByName(df))
+            merged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+            return
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
 def replace_rows_by_key(updates: DataFrame, path: str, key: Column | str,
-                        key_name: str = "_merge_key") -> DataFrame:
+                        key_name: str = "_merge_key", replaced: DataFrame | None = None) -> DataFrame:
     """Replace every stored row whose key occurs in ``updates`` by the new rows.
 
     ``key`` is an expression evaluated on both sides (for example an
-    upper-cased job id). Returns the new table contents.
+    upper-cased job id). ``replaced`` has one column of further keys whose stored
+    rows go. Returns the new table contents.
     """
     spark = updates.sparkSession
     key_expr = F.col(key) if isinstance(key, str) else key
     current = read_if_exists(spark, path, updates)
-    new_keys = updates.select(key_expr.alias(key_name)).distinct()
-    kept = current.join(new_keys, key_expr == F.col(key_name), "left_anti")
+    new_keys = updates.select(key_expr.alias(key_name))
+    if replaced is not None:
+        new_keys = new_keys.union(replaced)
+    kept = current.join(new_keys.distinct(), key_expr == F.col(key_name), "left_anti")
     merged = _with_a_partition(cut_lineage(kept.unionByName(updates)))
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -36,7 +36,7 @@ def test_job_scoring_equals_text_prediction(spark, sf001):
     one = texts.where("text IS NOT NULL").limit(20).select(
         F.col("text_id").cast("string").alias("job_guid"), F.col("text").alias("body"))
     by_job = {r.jobid: r.probability
-              for r in clf.job_verdicts(model, scoring.job_word_counts(one)).collect()}
+              for r in clf.job_verdicts(model, one.select(F.upper("job_guid").alias("jobid"), "body")).collect()}
     direct = {r.job_guid: r.probability
               for r in clf.predict(model, one.withColumnRenamed("body", "text")).collect()}
     assert by_job.keys() <= direct.keys()

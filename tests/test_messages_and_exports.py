@@ -111,3 +111,12 @@ def test_approx_quantiles_and_authors_within_bounds(spark, request, tables):
     for sub, names in authors.items():
         n = len(names)
         assert got[sub] == n if n < 100 else abs(got[sub] - n) <= 0.05 * n
+
+
+def test_quoted_empty_field_is_no_null(spark, tmp_dir):
+    # Made up: one record with an unquoted and a quoted empty field.
+    line = 'c1,t1,,1,2,3,,0,1.5,""'
+    table = spark.createDataFrame([(1, line)], "line_no bigint, line string")
+    table.write.parquet(f"{tmp_dir}/comment_export_lines.parquet")
+    row = pe.csv_to_table(spark, tmp_dir).first()
+    assert row["author"] is None and row["gilded"] is None and row["body"] == ""

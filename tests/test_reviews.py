@@ -94,3 +94,12 @@ def test_sample_is_stratified_and_repeatable(spark, sf001):
     assert rows_of(sample) <= rows_of(loaded.select("line_no", "overall", "review_text"))
     other = pr.sample_reviews_by_rating(spark, sf001, fractions=fractions, seed=8)
     assert rows_of(other) != rows_of(sample)
+
+
+def test_text_after_the_object_is_malformed(spark):
+    # Made-up damage: each line but the first two holds more than one JSON object.
+    good = '{"overall": 5.0, "reviewText": "fine"}'
+    lines = [good, good + "  ", good + " {}", good + "}", good + " x }", good + ", {}", good + "] [1", "[" + good + "]", ""]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")
+    reasons = {r.line_no: r.reason for r in src.parse_review_lines(table).collect()}
+    assert reasons == {i: None if i < 2 else "malformed" for i in range(len(lines))}

@@ -101,3 +101,18 @@ def test_catalog_tables(spark):
     sinks.insert_into_table(verdicts, "results_table_test")
     sinks.insert_into_table(verdicts.limit(1), "results_table_test", overwrite=True)
     assert [tuple(r) for r in spark.table("results_table_test").collect()] == [("J1", 1)]
+
+
+def test_stored_rows_follow_a_job_that_misses_its_quota_later(spark, tmp_dir):
+    jobs = spark.createDataFrame([(1, "A"), (2, "B")], "id bigint, guid string")
+    messages, log = os.path.join(tmp_dir, "messages"), os.path.join(tmp_dir, "log")
+    keys = jobs.select(F.col("guid").alias("job_guid"))
+    both = spark.createDataFrame([("x", "A"), ("y", "B"), ("z", "C")], "body string, job_guid string")
+    sinks.replace_partitions(both, messages, "job_guid", replaced=keys)
+    sinks.replace_partitions(both.where("job_guid = 'B'"), messages, "job_guid", replaced=keys)
+    assert {tuple(r) for r in spark.read.parquet(messages).collect()} == {("y", "B"), ("z", "C")}
+    for met in (True, False, False, True):
+        per_job = spark.createDataFrame([(1, met), (2, True)], "job_id bigint, quota_met boolean")
+        service._log_statuses(jobs, per_job, log)
+    logged = [r.job_status for r in spark.read.parquet(log).where("guid = 'A'").orderBy("seq").collect()]
+    assert logged == [service.FETCHING, service.CALLED, service.FAILED, service.CALLED]

@@ -40,7 +40,7 @@ def test_reviews_jobs_and_statuses(spark, sf001, tmp_dir):
     assert len({r[0] for r in jobs}) == sum(jobs.values())
     status_registry = os.path.join(tmp_dir, "status_registry")
     updated = _twice(lambda: storage.apply_status_updates(spark, sf001, status_registry))
-    assert updated
+    assert sum(updated.values()) == read_table(spark, sf001, "jobs").count()  # also jobs without an update
 
 
 def test_keyed_merges_and_exports(spark, sf001, tmp_dir):
@@ -60,10 +60,9 @@ def test_keyed_merges_and_exports(spark, sf001, tmp_dir):
 def test_lexicon_increment_applied_once(spark, sf001, tmp_dir):
     texts = read_table(spark, sf001, "training_texts")
     lexicon_path = os.path.join(tmp_dir, "lexicon")
-    ledger = os.path.join(tmp_dir, "ledger")
     even = texts.where(F.col("text_id") % 2 == 0)
     odd = texts.where(F.col("text_id") % 2 != 0)
-    assert storage.apply_lexicon_increment(even, lexicon_path, ledger)
-    assert storage.apply_lexicon_increment(odd, lexicon_path, ledger)
-    assert not storage.apply_lexicon_increment(odd.repartition(3), lexicon_path, ledger)
-    assert rows_of(spark.read.parquet(lexicon_path)) == rows_of(lex.train_lexicon(texts))
+    assert storage.apply_lexicon_increment(even, lexicon_path)
+    assert storage.apply_lexicon_increment(odd, lexicon_path)
+    assert not storage.apply_lexicon_increment(odd.repartition(3), lexicon_path)
+    assert rows_of(storage.stored_lexicon(spark, lexicon_path)) == rows_of(lex.train_lexicon(texts))
