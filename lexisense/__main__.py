@@ -15,13 +15,14 @@ import argparse
 import sys
 
 from lexisense.plans import (approx, comments, exports, jobs, learned, lexicon, messages,
-                             reviews, scoring, service)
+                             reviews, scoring, service, upkeep)
 from lexisense.session import build_session
 from lexisense.streaming import jobs as streaming
 
 # Every job that takes (spark, data_dir) and returns a DataFrame, by name.
 JOBS = {
     fn.__name__: fn for fn in (
+        upkeep.delete_jobs, upkeep.refresh_verdicts,
         lexicon.train_lexicon, lexicon.tokenize_texts, lexicon.word_document_frequency,
         lexicon.top_polar_words, lexicon.stringify_scores,
         lexicon.lexicon_holdout_accuracy,
