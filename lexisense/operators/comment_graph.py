@@ -31,10 +31,14 @@ def comment_nodes(comments: DataFrame) -> DataFrame:
         F.col("comment_id").alias("id"),
         F.when(p.startswith(COMMENT_PREFIX), F.substring(p, 4, 1 << 30)).alias("parent_comment"),
         F.when(p.startswith(THREAD_PREFIX), F.substring(p, 4, 1 << 30)).alias("parent_thread"))
-    present = parents.select(F.col("comment_id").alias("parent_comment"),
-                             F.lit(True).alias("parent_present"))
-    return (typed.join(present, "parent_comment", "left")
-            .withColumn("parent_present", F.coalesce("parent_present", F.lit(False))))
+    # Top-level comments have no parent comment to look up. Their own parent ids
+    # stand in as join keys, which spreads them instead of meeting in one null key.
+    looked_up = typed.withColumn("_key", F.coalesce("parent_comment",
+                                                    F.concat(F.lit(THREAD_PREFIX), F.col("id"))))
+    present = parents.select(F.col("comment_id").alias("_key"), F.lit(True).alias("_present"))
+    return looked_up.join(present, "_key", "left").select(
+        "id", "parent_comment", "parent_thread",
+        (F.col("parent_comment").isNotNull() & F.col("_present").isNotNull()).alias("parent_present"))
 
 
 def comment_tree_roots(comments: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexisense.functions.text import explode_words
+from lexisense.functions.text import explode_words, standard_tokens
 
 LEXICON_COLUMNS = ("word", "posCount", "negCount")
 
@@ -48,24 +48,24 @@ def merge_lexicons(base: DataFrame, increment: DataFrame) -> DataFrame:
 
 
 def word_document_frequency(texts: DataFrame, text_col: str = "text",
-                            label_col: str = "score", id_col: str | None = None) -> DataFrame:
+                            label_col: str = "score") -> DataFrame:
     """Per word: texts of each class containing it, and its occurrences.
 
-    Rows are numbered at the scan so that repeated rows count as separate
-    texts. Words are first reduced to one row per (text, word), then counted
-    per word, so a text with many copies of a word costs one row.
+    Each text's words are sorted, so a word that differs from the one before it
+    is the text's first of its kind. One aggregation by word then counts both
+    texts and occurrences; repeated rows count as separate texts.
     """
-    labelled = labelled_only(texts, label_col).withColumn("_row", F.monotonically_increasing_id())
-    words = explode_words(labelled, text_col, keep=["_row", label_col])
-    per_text = (words.groupBy("_row", "word")
-                .agg(F.first(label_col).alias("label"), F.count(F.lit(1)).alias("occ")))
-    pos = F.col("label") == 1
-    neg = F.col("label") == 0
-    return (per_text.groupBy("word")
-            .agg(F.count_if(pos).alias("pos_docs"),
-                 F.count_if(neg).alias("neg_docs"),
-                 F.coalesce(F.sum(F.when(pos, F.col("occ"))), F.lit(0)).cast("bigint").alias("pos_occ"),
-                 F.coalesce(F.sum(F.when(neg, F.col("occ"))), F.lit(0)).cast("bigint").alias("neg_occ")))
+    ordered = labelled_only(texts, label_col).select(
+        F.col(label_col).alias("label"), F.array_sort(standard_tokens(F.col(text_col))).alias("word"))
+    before = F.concat(F.array(F.lit(None).cast("string")), F.col("word")).alias("before")
+    words = (ordered.select("label", "word", before)
+             .select("label", F.inline(F.arrays_zip("word", "before")))
+             .where(F.col("word").isNotNull()))
+    first = F.col("before").isNull() | (F.col("before") != F.col("word"))
+    pos, neg = F.col("label") == 1, F.col("label") == 0
+    return words.groupBy("word").agg(
+        F.count_if(pos & first).alias("pos_docs"), F.count_if(neg & first).alias("neg_docs"),
+        F.count_if(pos).alias("pos_occ"), F.count_if(neg).alias("neg_occ"))
 
 
 def top_polar_words(lexicon: DataFrame, k: int = 50) -> DataFrame:

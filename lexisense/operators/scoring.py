@@ -73,29 +73,42 @@ def predict_sentiment(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
     return scores.select("jobid", "score", verdict(F.col("score")).alias("results"))
 
 
+def attach_group_scores(groups: DataFrame, texts: DataFrame, lexicon: DataFrame, text_col: str,
+                        key_cols: list[str]) -> DataFrame:
+    """Add ``score``, the summed score of each group's ``texts``, to one row per group.
+
+    Words are counted per group before they meet the lexicon, so the join sees a
+    word once per group. Groups without a known word get a null score; null keys
+    form a group like any other.
+    """
+    scores = score_groups(word_counts(texts, key_cols, text_col), lexicon, key_cols)
+    renamed = scores.select(*[F.col(k).alias(f"_{k}") for k in key_cols], "score")
+    same_group = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key_cols]
+    return groups.join(renamed, same_group, "left").select(*groups.columns, "score")
+
+
 def score_rows(df: DataFrame, lexicon: DataFrame, text_col: str, carry: list[str]) -> DataFrame:
     """Score every row of ``df`` alone; repeated rows stay separate.
 
-    One pass: each row gets an id at the scan, its tokens are exploded with
-    ``explode_outer`` (stop words become null rather than being filtered, so a
-    row never disappears), left-joined to the lexicon, and summed back per
-    row id. All tokens of a row sit in one partition, so when the lexicon is
-    broadcast the partial aggregate already yields one row per input row and
-    only that is shuffled. Rows without a known word, and null texts, get a
-    null score. Returns ``carry`` columns plus ``score``.
+    One pass: a row becomes one entry per word, without stop words, plus one
+    entry of its own that alone holds the ``carry`` columns. So only the row's id
+    travels with each word to the lexicon. The own entry's join key is made from
+    the row id, which spreads these entries evenly. Rows without a known word,
+    and null texts, get a null score. Returns ``carry`` columns plus ``score``.
     """
     rows = fold_text(df.withColumn("_row", F.monotonically_increasing_id()), text_col,
                      [*carry, "_row"])
-    tokens = rows.select(*carry, "_row", F.explode_outer(split_words(F.col("_folded"))).alias("_t"))
-    tokens = tokens.select(*carry, "_row",
-                           F.when(~is_stop_word(F.col("_t")), F.col("_t")).alias("word"))
-    known = tokens.join(lexicon.select("word", "posCount", "negCount"), "word", "left")
-    # The carried columns depend on the row id alone, so grouping by them too
-    # changes nothing but keeps a hash aggregate (string buffers for first()
-    # would force a sort-based aggregate over every token).
-    per_row = known.groupBy("_row", *carry).agg(
-        F.sum(F.col("posCount") - F.col("negCount")).alias("score"))
-    return per_row.select(*carry, "score")
+    words = F.coalesce(split_words(F.col("_folded")), F.array().cast("array<string>"))
+    entries = rows.select(*carry, "_row",
+                          F.posexplode(F.concat(F.array(F.lit("")), words)).alias("_pos", "_word"))
+    own = F.col("_pos") == 0
+    slim = entries.where(own | ~is_stop_word(F.col("_word"))).select(
+        "_row", F.when(own, F.struct(*carry)).alias("_carried"),
+        F.when(own, F.concat(F.lit("row "), F.col("_row"))).otherwise(F.col("_word")).alias("word"))
+    net = F.when(F.col("_carried").isNull(), F.col("posCount") - F.col("negCount"))
+    per_row = (slim.join(lexicon.select("word", "posCount", "negCount"), "word", "left")
+               .groupBy("_row").agg(F.max("_carried").alias("_carried"), F.sum(net).alias("score")))
+    return per_row.select(*[F.col("_carried")[c].alias(c) for c in carry], "score")
 
 
 def score_each_message(messages: DataFrame, lexicon: DataFrame) -> DataFrame:

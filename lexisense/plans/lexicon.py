@@ -7,7 +7,7 @@ views named like the tables; the test suite compares the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexisense.functions.text import explode_words, standard_tokens, tokens_sql
@@ -109,18 +109,19 @@ def lexicon_holdout_accuracy(spark: SparkSession, data_dir: str, folds: int = 5)
     texts = lex.labelled_only(read_table(spark, data_dir, "training_texts"))
     rows = texts.select("text_id", "text", "score",
                         F.pmod(F.col("text_id"), F.lit(folds)).cast("int").alias("fold"))
-    words = explode_words(rows, "text", keep=["text_id", "fold", "score"])
-    per_fold = words.groupBy("fold", "word").agg(
-        F.count_if(F.col("score") == 1).alias("fold_pos"),
-        F.count_if(F.col("score") == 0).alias("fold_neg"))
-    totals = per_fold.groupBy("word").agg(F.sum("fold_pos").alias("all_pos"),
-                                          F.sum("fold_neg").alias("all_neg"))
-    held_out_lexicon = (per_fold.join(totals, "word")
-                        .select("fold", "word",
-                                (F.col("all_pos") - F.col("fold_pos")).alias("pos"),
-                                (F.col("all_neg") - F.col("fold_neg")).alias("neg"))
-                        .where((F.col("pos") + F.col("neg")) > 0))
-    counts = words.groupBy("text_id", "fold", "word").agg(F.count(F.lit(1)).alias("n"))
+    # Counted once per text and word; the folds' lexicons are sums of these counts.
+    counts = (explode_words(rows, "text", keep=["text_id", "fold", "score"])
+              .groupBy("text_id", "fold", "score", "word").agg(F.count(F.lit(1)).alias("n")))
+    n = F.col("n")
+    per_fold = counts.groupBy("fold", "word").agg(
+        F.sum(F.when(F.col("score") == 1, n).otherwise(0)).alias("fold_pos"),
+        F.sum(F.when(F.col("score") == 0, n).otherwise(0)).alias("fold_neg"))
+    all_folds = Window.partitionBy("word")
+    held_out_lexicon = per_fold.select(
+        "fold", "word",
+        (F.sum("fold_pos").over(all_folds) - F.col("fold_pos")).alias("pos"),
+        (F.sum("fold_neg").over(all_folds) - F.col("fold_neg")).alias("neg"),
+    ).where((F.col("pos") + F.col("neg")) > 0)
     scores = (counts.join(held_out_lexicon, ["fold", "word"])
               .groupBy("text_id").agg(F.sum(F.col("n") * (F.col("pos") - F.col("neg"))).alias("s")))
     judged = rows.join(scores, "text_id", "left").withColumn(

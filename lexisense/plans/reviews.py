@@ -146,15 +146,10 @@ def sample_reviews_by_rating(spark: SparkSession, data_dir: str,
     return reviews.where(draw < fraction)
 
 
-def _scored_reviews(spark: SparkSession, data_dir: str, carry: list[str],
-                    extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    reviews = loaded_reviews(spark, data_dir, extra_keys=extra_keys)
-    return scoring.score_rows(reviews, training_lexicon(spark, data_dir), "review_text", carry)
-
-
 def review_rating_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per star rating: reviews, scored reviews, positive verdicts and their share."""
-    scored = _scored_reviews(spark, data_dir, ["overall"])
+    scored = scoring.score_rows(loaded_reviews(spark, data_dir), training_lexicon(spark, data_dir),
+                                "review_text", ["overall"])
     agg = scored.groupBy("overall").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("score").alias("scored"),
@@ -182,12 +177,12 @@ FROM ({_REVIEW_SCORES_SQL}) GROUP BY overall"""
 
 def review_product_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: review count, mean rating, summed lexicon score and verdict."""
-    scored = _scored_reviews(spark, data_dir, ["asin", "overall"], extra_keys=("asin",))
-    agg = (scored.where(F.col("asin").isNotNull()).groupBy("asin")
-           .agg(F.count(F.lit(1)).alias("reviews"),
-                F.avg("overall").alias("avg_overall"),
-                F.sum("score").alias("score")))
-    return agg.withColumn("verdict", scoring.verdict(F.col("score")))
+    reviews = loaded_reviews(spark, data_dir, extra_keys=("asin",)).where(F.col("asin").isNotNull())
+    products = reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("reviews"),
+                                           F.avg("overall").alias("avg_overall"))
+    scored = scoring.attach_group_scores(products, reviews, training_lexicon(spark, data_dir),
+                                         "review_text", ["asin"])
+    return scored.withColumn("verdict", scoring.verdict(F.col("score")))
 
 
 REVIEW_PRODUCT_SENTIMENT_SQL = f"""

@@ -116,21 +116,15 @@ SELECT jobid, CAST(rank AS INTEGER) AS rank, word, n FROM (
   FROM ({JOB_WORD_COUNTS_SQL})) WHERE rank <= 10"""
 
 
-def scored_messages(spark: SparkSession, data_dir: str, carry: list[str]) -> DataFrame:
-    """Every stored message scored alone, with the ``carry`` columns (``jobid`` is
-    the upper-cased job id) and ``score`` (null without a lexicon word)."""
-    messages = _messages(spark, data_dir).withColumn("jobid", scoring.job_key(F.col("job_guid")))
-    return scoring.score_rows(messages, training_lexicon(spark, data_dir), "body", carry)
-
-
 def subreddit_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's stored messages scored as one body of text."""
-    scored = scored_messages(spark, data_dir, ["subreddit_name_prefixed", "jobid"])
-    agg = scored.groupBy("subreddit_name_prefixed").agg(
+    messages = _messages(spark, data_dir)
+    communities = messages.groupBy("subreddit_name_prefixed").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.countDistinct("jobid").alias("jobs"),
-        F.sum("score").alias("score"))
-    return agg.withColumn("verdict", scoring.verdict(F.col("score")))
+        F.countDistinct(scoring.job_key(F.col("job_guid"))).alias("jobs"))
+    scored = scoring.attach_group_scores(communities, messages, training_lexicon(spark, data_dir),
+                                         "body", ["subreddit_name_prefixed"])
+    return scored.withColumn("verdict", scoring.verdict(F.col("score")))
 
 
 SUBREDDIT_SENTIMENT_SQL = f"""
@@ -142,11 +136,11 @@ FROM ({MESSAGE_SCORES_SQL}) GROUP BY subreddit_name_prefixed"""
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's lexicon score per UTC day of message creation."""
-    scored = scored_messages(spark, data_dir, ["subreddit_name_prefixed", "created"])
-    agg = (scored.withColumn("day", utc_day(F.col("created")))
-           .groupBy("subreddit_name_prefixed", "day")
-           .agg(F.count(F.lit(1)).alias("messages"), F.sum("score").alias("score")))
-    return agg.withColumn("verdict", scoring.verdict(F.col("score")))
+    keys = ["subreddit_name_prefixed", "day"]
+    messages = _messages(spark, data_dir).withColumn("day", utc_day(F.col("created")))
+    days = messages.groupBy(*keys).agg(F.count(F.lit(1)).alias("messages"))
+    scored = scoring.attach_group_scores(days, messages, training_lexicon(spark, data_dir), "body", keys)
+    return scored.withColumn("verdict", scoring.verdict(F.col("score")))
 
 
 DAILY_SENTIMENT_SQL = f"""

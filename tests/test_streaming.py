@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import rows_of
+from lexisense.operators import scoring
 from lexisense.plans import jobs as pj
 from lexisense.plans import lexicon as pl
 from lexisense.plans import reviews as pr
@@ -26,7 +27,8 @@ def split_table(spark, data_dir, name, folder, parts=4, where=None):
 
 
 def hourly_expected(spark, data_dir):
-    scored = ps.scored_messages(spark, data_dir, ["subreddit_name_prefixed", "created"])
+    scored = scoring.score_rows(read_table(spark, data_dir, "messages"), pl.train_lexicon(spark, data_dir),
+                                "body", ["subreddit_name_prefixed", "created"])
     window_start = F.timestamp_micros(
         F.floor(F.unix_micros("created") / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
     agg = scored.groupBy("subreddit_name_prefixed", window_start.alias("window_start")).agg(
