@@ -31,6 +31,17 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
+def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers N of the folders ``name=N`` in ``path``; none if there is no such path."""
+    if not table_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+    return [int(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}=")]
+
+
 def _with_a_partition(df: DataFrame) -> DataFrame:
     """A frame with at least one partition, so even an empty write leaves a
     file that carries the schema."""

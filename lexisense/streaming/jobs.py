@@ -1,13 +1,10 @@
 """Incremental versions of the service's jobs on Structured Streaming.
 
-Each ``*_updates`` function turns a streaming DataFrame into the streaming
-result (stateful aggregations run in update mode, their state kept in the
-checkpoint). Each ``stream_*`` job runs one of them over the Parquet files of
-a folder until it has caught up, logs every micro-batch with ``BatchLog`` and
-returns the current result table.
-
-No watermark drops data: the results must count every row however late it
-arrives, so state is kept per key (job, word, comment, hour window).
+Each ``stream_*`` job reads the Parquet files of a folder until it has caught up
+and returns the current result table. Keyed results are stored as one partial
+aggregate per micro-batch (``PartialResults``) and merged by key on reading, so a
+row counts however late it arrives and no watermark drops data. Each ``*_results``
+function describes such a stored result; its ``compact`` keeps reading cheap.
 """
 
 from __future__ import annotations
@@ -16,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lexisense.functions.text import explode_words, fold_text, is_stop_word, split_words
 from lexisense.operators import jobs as job_ops
 from lexisense.operators import lexicon as lex
+from lexisense.operators import scoring
 from lexisense.operators.comments import is_scoreable
-from lexisense.operators.scoring import job_key, verdict
+from lexisense.operators.scoring import verdict
 from lexisense.plans import jobs as _job_plans
 from lexisense.plans import lexicon as _lexicon_plans
 from lexisense.plans import reviews as _review_plans
@@ -30,7 +27,7 @@ from lexisense.session import cut_lineage, scratch_path
 from lexisense.sources import reviews as review_src
 from lexisense.sources.sinks import is_directory
 from lexisense.sources.tables import read_table, table_path
-from lexisense.streaming.io import (BatchLog, all_batches, latest_by_key, run_until_caught_up,
+from lexisense.streaming.io import (BatchLog, PartialResults, all_batches, run_until_caught_up,
                                     table_stream)
 
 
@@ -58,32 +55,32 @@ def _fixed_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Messages: per-job scores -------------------------------------------------------
 
-def score_updates(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Running per-job score: sum over known tokens of posCount - negCount."""
-    words = explode_words(messages.select(job_key(F.col("job_guid")).alias("jobid"), "body"),
-                          "body", keep=["jobid"])
-    known = words.join(lexicon, "word")
-    return known.groupBy("jobid").agg(
-        F.sum(F.col("posCount") - F.col("negCount")).alias("score"))
+def score_results(path: str, lexicon: DataFrame) -> PartialResults:
+    """Per job, the lexicon score of its messages."""
+    return PartialResults(
+        path, "jobid string, score bigint", ["jobid"], [F.sum("score").alias("score")],
+        lambda batch: scoring.score_groups(scoring.job_word_counts(batch), lexicon, ["jobid"]))
 
 
 def stream_score_messages(spark: SparkSession, data_dir: str, source_dir: str | None = None,
                           out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep every job's lexicon score current while messages stream in."""
-    result, checkpoint = _paths(spark, "stream_score_messages", out_dir)
-    updates = score_updates(_source(spark, data_dir, "messages", source_dir, max_files_per_trigger),
-                            _fixed_lexicon(spark, data_dir))
-    run_until_caught_up(updates, BatchLog(result), checkpoint)
-    current = latest_by_key(spark, result, updates.schema, ["jobid"])
-    return current.select("jobid", "score", verdict(F.col("score")).alias("results"))
+    path, checkpoint = _paths(spark, "stream_score_messages", out_dir)
+    results = score_results(path, _fixed_lexicon(spark, data_dir))
+    run_until_caught_up(_source(spark, data_dir, "messages", source_dir, max_files_per_trigger),
+                        results, checkpoint)
+    return results.current(spark).select("jobid", "score", verdict(F.col("score")).alias("results"))
 
 
 # Status updates: current status per job ------------------------------------------
 
-def status_updates(status_log: DataFrame) -> DataFrame:
-    """Running latest (largest seq) status per upper-cased guid."""
-    return job_ops.latest_status(status_log)
+def status_results(path: str) -> PartialResults:
+    """Per upper-cased guid, the status with the largest seq."""
+    return PartialResults(
+        path, "key string, latest_status string, last_seq bigint", ["key"],
+        [F.max_by("latest_status", "last_seq").alias("latest_status"), F.max("last_seq").alias("last_seq")],
+        job_ops.latest_status)
 
 
 def stream_job_status(spark: SparkSession, data_dir: str, source_dir: str | None = None,
@@ -91,14 +88,13 @@ def stream_job_status(spark: SparkSession, data_dir: str, source_dir: str | None
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain each job's current status from a stream of status updates.
 
-    A late update with a smaller seq never wins: the state keeps the update
-    with the largest seq per job, whatever the arrival order.
+    A late update with a smaller seq never wins, whatever the arrival order.
     """
-    result, checkpoint = _paths(spark, "stream_job_status", out_dir)
-    updates = status_updates(_source(spark, data_dir, "job_status_log", source_dir,
-                                     max_files_per_trigger))
-    run_until_caught_up(updates, BatchLog(result), checkpoint)
-    latest = latest_by_key(spark, result, updates.schema, ["key"])
+    path, checkpoint = _paths(spark, "stream_job_status", out_dir)
+    results = status_results(path)
+    run_until_caught_up(_source(spark, data_dir, "job_status_log", source_dir, max_files_per_trigger),
+                        results, checkpoint)
+    latest = results.current(spark)
     jobs = read_table(spark, data_dir, "jobs")
     joined = jobs.join(latest, F.upper(jobs["guid"]) == latest["key"], "left")
     return joined.select("id", "guid",
@@ -107,8 +103,7 @@ def stream_job_status(spark: SparkSession, data_dir: str, source_dir: str | None
 
 # Comments: clean, de-duplicated scoreable comments ----------------------------------
 
-def comment_updates(comments: DataFrame) -> DataFrame:
-    """Running per-comment summary of its copies that are worth scoring."""
+def _summarise_comments(comments: DataFrame) -> DataFrame:
     kept = comments.where(is_scoreable(F.col("score"), F.col("author"), F.col("body")))
     return kept.groupBy("comment_id").agg(
         F.min("thread_id").alias("thread_id"),
@@ -117,56 +112,55 @@ def comment_updates(comments: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"))
 
 
+def comment_results(path: str) -> PartialResults:
+    """Per comment id, a summary of its copies that are worth scoring."""
+    return PartialResults(
+        path, "comment_id string, thread_id string, created_utc double, score int, copies bigint",
+        ["comment_id"],
+        [F.min("thread_id").alias("thread_id"), F.min("created_utc").alias("created_utc"),
+         F.max("score").alias("score"), F.sum("copies").alias("copies")],
+        _summarise_comments)
+
+
 def stream_ingest_comments(spark: SparkSession, data_dir: str, source_dir: str | None = None,
                            out_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest a comment stream into one row per scoreable comment id."""
-    result, checkpoint = _paths(spark, "stream_ingest_comments", out_dir)
-    updates = comment_updates(_source(spark, data_dir, "comments", source_dir, max_files_per_trigger))
-    run_until_caught_up(updates, BatchLog(result), checkpoint)
-    return latest_by_key(spark, result, updates.schema, ["comment_id"]).select(
-        "comment_id", "thread_id", "created_utc", "score", "copies")
+    path, checkpoint = _paths(spark, "stream_ingest_comments", out_dir)
+    results = comment_results(path)
+    run_until_caught_up(_source(spark, data_dir, "comments", source_dir, max_files_per_trigger),
+                        results, checkpoint)
+    return results.current(spark)
 
 
 # Messages: hourly community sentiment ------------------------------------------------
 
-def hourly_updates(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Running per-(community, UTC hour) message count and score.
+_HOUR_KEYS = ["subreddit_name_prefixed", "window_start"]
 
-    The score of a window is the sum of its messages' non-null scores, which
-    is the sum over all their known tokens, so no per-message grouping is
-    needed: tokens are exploded with their position, and position 0 (or no
-    token at all) counts the message once.
-    """
-    folded = fold_text(messages, "body", ["subreddit_name_prefixed", "created"])
-    tokens = folded.select(
-        "subreddit_name_prefixed", "created",
-        F.posexplode_outer(split_words(F.col("_folded"))).alias("pos", "_t"))
-    tokens = tokens.withColumn("word", F.when(~is_stop_word(F.col("_t")), F.col("_t")))
-    known = tokens.join(lexicon, "word", "left")
-    first = F.col("pos").isNull() | (F.col("pos") == 0)
-    return known.groupBy("subreddit_name_prefixed", F.window("created", "1 hour")).agg(
-        F.count_if(first).alias("messages"),
-        F.sum(F.col("posCount") - F.col("negCount")).alias("score"))
 
+def hourly_results(path: str, lexicon: DataFrame) -> PartialResults:
+    """Per community and UTC hour, its messages and their summed score."""
 
-def _flatten_window(batch: DataFrame) -> DataFrame:
-    return batch.select("subreddit_name_prefixed", F.col("window.start").alias("window_start"),
-                        "messages", "score")
+    def summarise(batch: DataFrame) -> DataFrame:
+        messages = batch.where(F.col("created").isNotNull()).select(
+            "subreddit_name_prefixed", F.window("created", "1 hour")["start"].alias("window_start"), "body")
+        hours = messages.groupBy(*_HOUR_KEYS).agg(F.count(F.lit(1)).alias("messages"))
+        return scoring.attach_group_scores(hours, messages, lexicon, "body", _HOUR_KEYS)
+
+    return PartialResults(
+        path, "subreddit_name_prefixed string, window_start timestamp, messages bigint, score bigint",
+        _HOUR_KEYS, [F.sum("messages").alias("messages"), F.sum("score").alias("score")], summarise)
 
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str, source_dir: str | None = None,
                             out_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Score each community's messages in hourly event-time windows as they stream in."""
-    result, checkpoint = _paths(spark, "stream_hourly_sentiment", out_dir)
-    updates = hourly_updates(_source(spark, data_dir, "messages", source_dir, max_files_per_trigger),
-                             _fixed_lexicon(spark, data_dir))
-    run_until_caught_up(updates, BatchLog(result, _flatten_window), checkpoint)
-    schema = StructType().add("subreddit_name_prefixed", "string").add("window_start", "timestamp") \
-        .add("messages", "long").add("score", "long")
-    current = latest_by_key(spark, result, schema, ["subreddit_name_prefixed", "window_start"])
-    return current.withColumn("verdict", verdict(F.col("score")))
+    path, checkpoint = _paths(spark, "stream_hourly_sentiment", out_dir)
+    results = hourly_results(path, _fixed_lexicon(spark, data_dir))
+    run_until_caught_up(_source(spark, data_dir, "messages", source_dir, max_files_per_trigger),
+                        results, checkpoint)
+    return results.current(spark).withColumn("verdict", verdict(F.col("score")))
 
 
 # Review lines: exactly-once load with quarantine -------------------------------------
@@ -234,21 +228,22 @@ def stream_register_jobs(spark: SparkSession, data_dir: str, source_dir: str | N
 
 # Labelled texts: a growing lexicon ---------------------------------------------------
 
-def lexicon_updates(texts: DataFrame) -> DataFrame:
-    """Running per-word occurrence counts in positive and negative texts."""
-    return lex.train_lexicon(texts)
+def lexicon_results(path: str) -> PartialResults:
+    """Per word, its occurrences in positive and in negative texts."""
+    return PartialResults(
+        path, "word string, posCount bigint, negCount bigint", ["word"],
+        [F.sum("posCount").alias("posCount"), F.sum("negCount").alias("negCount")], lex.train_lexicon)
 
 
 def stream_train_lexicon(spark: SparkSession, data_dir: str, source_dir: str | None = None,
                          out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Grow the lexicon continuously as labelled texts arrive."""
-    result, checkpoint = _paths(spark, "stream_train_lexicon", out_dir)
-    updates = lexicon_updates(_source(spark, data_dir, "training_texts", source_dir,
-                                      max_files_per_trigger))
-    run_until_caught_up(updates, BatchLog(result), checkpoint)
-    return latest_by_key(spark, result, updates.schema, ["word"]).select(
-        "word", "posCount", "negCount")
+    path, checkpoint = _paths(spark, "stream_train_lexicon", out_dir)
+    results = lexicon_results(path)
+    run_until_caught_up(_source(spark, data_dir, "training_texts", source_dir, max_files_per_trigger),
+                        results, checkpoint)
+    return results.current(spark)
 
 
 # Reference SQL of the final tables: once the whole input has arrived, each

@@ -103,13 +103,17 @@ def test_stream_reads_a_table_written_as_a_folder(spark, sf001, tmp_dir):
     assert rows_of(got) == rows_of(pl.train_lexicon(spark, sf001))
 
 
-def test_compacted_log_equals_current_state(spark, sf001, tmp_dir):
-    from lexisense.streaming.io import compact_log
-    source = os.path.join(tmp_dir, "source")
-    out = os.path.join(tmp_dir, "out")
-    split_table(spark, sf001, "training_texts", source)
-    current = sj.stream_train_lexicon(spark, sf001, source_dir=source, out_dir=out,
-                                      max_files_per_trigger=1)
-    schema = current.schema
-    compacted = compact_log(spark, f"{out}/result", schema, ["word"], os.path.join(tmp_dir, "compact"))
-    assert rows_of(compacted.select(*current.columns)) == rows_of(current)
+def test_compaction_and_replay_leave_the_result_unchanged(spark, sf001, tmp_dir):
+    texts = read_table(spark, sf001, "training_texts")
+    batches = [texts.where(F.pmod("text_id", F.lit(4)) == i) for i in range(4)]
+    results = sj.lexicon_results(os.path.join(tmp_dir, "result"))
+    for i in (0, 1, 2):
+        results(batches[i], i)
+    results.compact(spark)
+    results(batches[2], 2)  # the newest batch, written again after a stop
+    results(batches[1], 1)  # a batch that is compacted already
+    results(batches[3], 3)
+    expected = rows_of(pl.train_lexicon(spark, sf001))
+    assert rows_of(results.current(spark)) == expected
+    results.compact(spark)
+    assert rows_of(results.current(spark)) == expected
