@@ -107,6 +107,11 @@ _REVIEW_LEXICON_SQL = lexicon_sql(
 TRAIN_LEXICON_FROM_REVIEWS_SQL = _REVIEW_LEXICON_SQL
 
 
+def load_review_files(spark: SparkSession, folder: str, review_source: str | None = None) -> DataFrame:
+    """The clean review rows of a folder of JSON-lines files, numbered by their place."""
+    return src.loaded_rows(src.tag_loadable(src.read_review_files(spark, folder), review_source))
+
+
 def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (rating, text) pairs of the loaded reviews, with copies and first line."""
     return (loaded_reviews(spark, data_dir)

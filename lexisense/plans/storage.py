@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from lexisense.operators import comments as comment_ops
 from lexisense.operators import jobs as job_ops
 from lexisense.operators import lexicon as lex
-from lexisense.operators import scoring
-from lexisense.plans import exports, lexicon, messages
+from lexisense.plans import exports, lexicon, messages, scoring
 from lexisense.session import cut_lineage
 from lexisense.sources import jdbc, sinks
 from lexisense.sources import reviews as review_src
@@ -38,14 +37,13 @@ def store_lexicon(spark: SparkSession, data_dir: str, lexicon_path: str,
 
 
 def store_verdicts(spark: SparkSession, data_dir: str, results_path: str,
-                   database: dict | None = None) -> DataFrame:
-    """Score every job and replace each scored job's earlier result rows.
+                   database: dict | None = None, job_ids: list[str] | None = None) -> DataFrame:
+    """Score every job, or those in ``job_ids``, and replace each scored job's earlier result rows.
 
     Rows of jobs not scored in this run stay. Optionally appends the new
     verdicts to the caller's database table.
     """
-    verdicts = cut_lineage(scoring.predict_sentiment(read_table(spark, data_dir, "messages"),
-                                                    lexicon.training_lexicon(spark, data_dir)))
+    verdicts = cut_lineage(scoring.predict_sentiment(spark, data_dir, job_ids))
     rows = verdicts.select("jobid", "results", F.current_timestamp().alias("scored_at"))
     table = sinks.replace_rows_by_key(rows, results_path, F.upper(F.col("jobid")))
     if database:
@@ -62,12 +60,24 @@ def store_reviews(spark: SparkSession, data_dir: str, reviews_path: str, rejects
     stop) writes each line_no once. The clean table is written in files of
     at most ``rows_per_file`` rows.
     """
-    tagged = cut_lineage(review_src.tag_loadable(read_table(spark, data_dir, "review_lines"),
-                                                 review_source))
+    return _store_review_lines(read_table(spark, data_dir, "review_lines"), reviews_path, rejects_path,
+                               review_source, rows_per_file)
+
+
+def store_review_files(spark: SparkSession, folder: str, reviews_path: str, rejects_path: str,
+                       review_source: str | None = None, rows_per_file: int = 100_000) -> DataFrame:
+    """Like :func:`store_reviews`, for a folder of JSON-lines files."""
+    return _store_review_lines(review_src.read_review_files(spark, folder), reviews_path, rejects_path,
+                               review_source, rows_per_file)
+
+
+def _store_review_lines(lines: DataFrame, reviews_path: str, rejects_path: str,
+                        review_source: str | None, rows_per_file: int) -> DataFrame:
+    tagged = cut_lineage(review_src.tag_loadable(lines, review_source))
     sinks.write_table(review_src.loaded_rows(tagged), reviews_path, mode="overwrite",
                       max_records_per_file=rows_per_file)
     sinks.write_table(review_src.rejected_rows(tagged), rejects_path, mode="overwrite")
-    return spark.read.parquet(reviews_path)
+    return lines.sparkSession.read.parquet(reviews_path)
 
 
 def store_registered_jobs(spark: SparkSession, data_dir: str, registry_path: str,

@@ -8,7 +8,7 @@ of failing the load. Everything is JVM-side and per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Longest review text (in characters) the clean table keeps.
@@ -101,14 +101,25 @@ def tag_loadable(lines: DataFrame, review_source: str | None = None,
     return parsed.withColumn("status", status).drop("_text_null")
 
 
-def read_review_files(spark, path: str) -> DataFrame:
-    """Read raw JSON-lines export files as ``(line_no, line)`` rows.
+def read_review_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON-lines export files as ``(line_no, line)`` rows.
 
-    ``line_no`` is unique and increases with the position in the files
-    (file splits are numbered in order), so the parsers above apply unchanged.
+    Lines are numbered 0, 1, 2 and so on through all files in name order, empty
+    lines included, however the files are split for reading. A first pass counts
+    the lines of every split; its result, a row of some 100 bytes per scan split,
+    is broadcast to the second pass, so the lines themselves are never shuffled.
     """
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_no"),
-                                        F.col("value").alias("line"))
+    split = ["_file", "_start"]
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (lines.groupBy(*split).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .select(*split, (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first"))
+                      .alias("_shift")))
+    return lines.join(F.broadcast(shifts), split).select(
+        (F.col("_id") + F.col("_shift")).alias("line_no"), "line")
 
 
 def cap_lines(lines: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:

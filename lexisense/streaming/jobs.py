@@ -79,7 +79,8 @@ def status_results(path: str) -> PartialResults:
     """Per upper-cased guid, the status with the largest seq."""
     return PartialResults(
         path, "key string, latest_status string, last_seq bigint", ["key"],
-        [F.max_by("latest_status", "last_seq").alias("latest_status"), F.max("last_seq").alias("last_seq")],
+        [F.max(F.struct("last_seq", "latest_status"))["latest_status"].alias("latest_status"),
+         F.max("last_seq").alias("last_seq")],
         job_ops.latest_status)
 
 

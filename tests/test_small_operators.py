@@ -34,6 +34,23 @@ def test_review_files_and_caps(spark, tmp_dir):
     assert src.cap_lines(lines, None, ids[0]).count() == 1
 
 
+def test_lines_are_numbered_by_place_however_files_are_split(spark, tmp_dir):
+    # Lines made up for the test; the later file is the larger one.
+    texts = [f"line {i} " + "x" * (i % 50) for i in range(900)]
+    texts[5] = ""
+    for name, part in (("a.jsonl", texts[:100]), ("b.jsonl", texts[100:])):
+        with open(os.path.join(tmp_dir, name), "w", encoding="utf-8") as out:
+            out.write("".join(t + "\n" for t in part))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("2000", "9999", before):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = src.read_review_files(spark, tmp_dir).orderBy("line_no").collect()
+            assert [(r.line_no, r.line) for r in rows] == list(enumerate(texts))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_lookup_distinct_union_truncate(spark, tmp_dir):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "k string, v int")
     assert rows_of(ops.lookup_by_value(df, "k", "a' OR '1'='1")) == rows_of(df.limit(0))
