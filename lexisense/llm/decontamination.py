@@ -1,18 +1,17 @@
 """Benchmark decontamination: documents that contain a benchmark item, nearly word for word.
 
-Every run of words as long as an item gets a SimHash of 64 bits. An index over
-four 16-bit blocks of the items' fingerprints finds all runs within the search
-radius: of up to seven differing bits at most one can fall into some block, so
-each block is also entered under its one-bit neighbours. What is found is
-verified: the weighted five-word shingles of the item and of the run in the
-document must agree to the similarity threshold, a shingle weighing as much as
-it occurs.
+An item is compared with every run of words of its length by their five-word
+shingles, a shingle weighing as much as it occurs. A run that reaches the
+similarity threshold lacks only so many of the item's shingles; of one shingle
+more than that, it must hold at least one. So each item is looked up by that many
+of its shingles, those that the fewest items share, and no run is missed however
+its edits are spread. Around every shingle found, the similarity of all runs is
+counted in one pass.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,129 +20,112 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexisense.llm.tables import DOCUMENT_COLUMNS, read_corpus_table, read_documents
-from lexisense.llm.words import groups_by_size, hash_words, ngrams
+from lexisense.llm.words import NGRAM_WORDS, groups_by_size, hash_words, ngrams
 
 SIMILARITY = 0.8
-BLOCKS = 4
-BLOCK_BITS = 16
-# Up to this many of the 64 bits may differ. Each block may then differ in one.
-RADIUS = 2 * BLOCKS - 1
 # Items are searched for in slices of about this many characters of benchmark text.
 SLICE_CHARS = 4_000_000
-LONGEST_WINDOW = 255
-_EACH_BYTE = np.uint64(0x0101010101010101)
-_WORDS_AT_ONCE = 1 << 14
-
-
-def window_size(words: int) -> int:
-    """The window that stands for an item of so many words: the item itself if
-    short, else the largest of a few sizes that fits it, so that items share windows."""
-    if words <= 5:
-        return words
-    return min(LONGEST_WINDOW, math.floor(5 * 1.5 ** math.floor(math.log(words / 5 + 1e-9, 1.5))))
-
-
-def fingerprints(words: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each window size: the SimHash of every window of ``words``.
-
-    A bit of the SimHash says whether most words of the window have that bit.
-    The 64 counts of a running sum are kept as the bytes of eight integers. Sums
-    may overflow from byte to byte, but the difference of two of them is the
-    count within the window, which fits a byte.
-    """
-    sums = []
-    for bit in range(8):
-        lane = np.zeros(len(words) + 1, dtype=np.uint64)
-        np.cumsum((words >> np.uint64(bit)) & _EACH_BYTE, out=lane[1:])
-        sums.append(lane)
-    for size in sizes:
-        if size <= len(words):
-            # Lifts every count above half the window to 128 or more.
-            lift = np.uint64(127 - size // 2) * _EACH_BYTE
-            prints = np.zeros(len(words) - size + 1, dtype=np.uint64)
-            for bit, lane in enumerate(sums):
-                most = ((lane[size:] - lane[:-size] + lift) >> np.uint64(7)) & _EACH_BYTE
-                prints |= most << np.uint64(bit)
-            yield size, prints
+_WORDS_AT_ONCE = 1 << 16
+_FILTER_MASK = np.uint64((1 << 20) - 1)
 
 
 class ItemIndex:
-    """Benchmark items, findable by the fingerprint of their first and last window."""
+    """Benchmark items, findable wherever a text is like them to ``least`` or more."""
 
-    def __init__(self, item_ids: list[int], texts: list[str]) -> None:
+    def __init__(self, item_ids: list[int], texts: list[str], least: float = SIMILARITY) -> None:
         words, offsets = hash_words(texts)
-        self.items = [(i, words[a:b]) for i, a, b in zip(item_ids, offsets[:-1], offsets[1:], strict=True) if b > a]
-        self.shingles = [Counter(ngrams(own).tolist()) for _, own in self.items]
-        entries: dict[int, dict[tuple[int, int, int], None]] = {}
-        for number, (_, own) in enumerate(self.items):
-            size = window_size(len(own))
-            [(_, prints)] = fingerprints(own, [size])
-            for shift in {0, len(own) - size}:
-                entries.setdefault(size, {})[int(prints[shift]), number, shift] = None
-        self.sizes = sorted(entries)
-        self.tables = {size: self._table(list(found)) for size, found in entries.items()}
+        self.least = least
+        self.items = [(i, int(b - a)) for i, a, b in zip(item_ids, offsets[:-1], offsets[1:], strict=True) if b > a]
+        shingles = [ngrams(words[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True) if b > a]
+        self.shingles = [np.unique(own, return_counts=True) for own in shingles]
+        self.totals = np.array([len(own) for own in shingles], dtype=np.int64)
+        known, uses = np.unique(np.concatenate([words[:0], *(own for own, _ in self.shingles)]), return_counts=True)
+        keys: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
+        for number, own in enumerate(shingles):
+            most_lacking = math.floor((1 - least) * len(own) + 1e-9)
+            rarest = np.argsort(uses[np.searchsorted(known, own)], kind="stable")[:most_lacking + 1]
+            keys.setdefault(min(self.items[number][1], NGRAM_WORDS), []).append(
+                (own[rarest], np.full(len(rarest), number), rarest))
+        self.tables = {size: self._table(*map(np.concatenate, zip(*found, strict=True))) for size, found in keys.items()}
 
     @staticmethod
-    def _table(entries: list[tuple[int, int, int]]):
-        """The entries with, for each block, the entries near every block value."""
-        prints = np.array([e[0] for e in entries], dtype=np.uint64)
-        flips = np.array([0, *(1 << bit for bit in range(BLOCK_BITS))], dtype=np.uint16)
-        blocks = []
-        for block in range(BLOCKS):
-            near = (_block(prints, block)[:, None] ^ flips[None, :]).ravel()
-            order = np.argsort(near, kind="stable")
-            starts = np.searchsorted(near[order], np.arange((1 << BLOCK_BITS) + 1))
-            blocks.append((np.diff(starts) > 0, starts, order // len(flips)))
-        return prints, np.array([e[1] for e in entries]), np.array([e[2] for e in entries]), blocks
-
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(start of the run, item) for all windows within the radius of an item's."""
-        if not self.sizes:
-            return
-        overlap = self.sizes[-1] - 1
-        for first in range(0, max(1, len(words) - overlap), _WORDS_AT_ONCE):
-            part = words[first:first + _WORDS_AT_ONCE + overlap]
-            for size, prints in fingerprints(part, self.sizes):
-                known, items, shifts, blocks = self.tables[size]
-                for block, (used, starts, entries) in enumerate(blocks):
-                    value = _block(prints, block)
-                    hit = np.flatnonzero(used[value])
-                    low = starts[value[hit]]
-                    count = starts[value[hit].astype(np.int64) + 1] - low
-                    window = np.repeat(hit, count)
-                    # Every entry of the block value, one after the other.
-                    entry = entries[np.arange(len(window)) + np.repeat(low - np.cumsum(count) + count, count)]
-                    close = np.bitwise_count(prints[window] ^ known[entry]) <= RADIUS
-                    yield first + window[close] - shifts[entry[close]], items[entry[close]]
+    def _table(grams: np.ndarray, items: np.ndarray, places: np.ndarray):
+        """The shingles in order with their item and place in it, and a filter for them."""
+        order = np.argsort(grams, kind="stable")
+        used = np.zeros(int(_FILTER_MASK) + 1, dtype=bool)
+        used[grams & _FILTER_MASK] = True
+        return used, grams[order], items[order], places[order]
 
     def matches(self, texts: list[str], similarity: float) -> Iterator[tuple[int, int, float, int, int]]:
         """(text, item id, similarity, first word, words) of each item found in each text,
         at its best place."""
+        if similarity < self.least:
+            raise ValueError(f"the index finds items from a similarity of {self.least} on")
         words, offsets = hash_words(texts)
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        seen: set[tuple[int, int]] = set()
-        for starts, items in self.candidates(words):
-            seen.update(zip(starts.tolist(), items.tolist(), strict=True))
-        for start, item in sorted(seen):
-            size = len(self.items[item][1])
-            text = int(np.searchsorted(offsets, max(start, 0) + size // 2, side="right")) - 1
-            if not 0 <= text < len(texts):
-                continue
-            low, high = max(start, offsets[text]), min(start + size, offsets[text + 1])
-            if high <= low:
-                continue
-            run, own = Counter(ngrams(words[low:high]).tolist()), self.shingles[item]
-            shared = sum((run & own).values())
-            likeness = shared / (run.total() + own.total() - shared)
-            if likeness >= similarity and likeness > best.get((text, item), (0.0, 0))[0]:
-                best[text, item] = likeness, int(low - offsets[text])
+        for size, (used, known, items, places) in self.tables.items():
+            places_found, grams_found = [np.zeros(0, dtype=np.int64)], [words[:0]]
+            for begin in range(0, len(words) - size + 1, _WORDS_AT_ONCE):
+                grams = ngrams(words[begin:begin + _WORDS_AT_ONCE + size - 1], size)
+                hit = np.flatnonzero(used[grams & _FILTER_MASK])
+                places_found.append(begin + hit)
+                grams_found.append(grams[hit])
+            at, grams = np.concatenate(places_found), np.concatenate(grams_found)
+            text = np.searchsorted(offsets, at, side="right") - 1
+            inside = at + size <= offsets[text + 1]
+            at, text, grams = at[inside], text[inside], grams[inside]
+            low = np.searchsorted(known, grams)
+            count = np.searchsorted(known, grams, side="right") - low
+            # Every entry of the shingle, one after the other.
+            entry = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+            at, text, item = np.repeat(at, count), np.repeat(text, count), items[entry]
+            order = np.lexsort((at, item, text))
+            at, text, item, start = at[order], text[order], item[order], (at - places[entry])[order]
+            apart = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(at) > 2 * self.totals[item[1:]])
+            edges = [0, *(np.flatnonzero(apart) + 1), len(at)] if len(at) else [0]
+            for i, j in zip(edges[:-1], edges[1:], strict=True):
+                key = int(text[i]), int(item[i])
+                begin, end = int(offsets[key[0]]), int(offsets[key[0] + 1]) - size + 1
+                likeness, first = self._best_run(
+                    words, size, begin, end, key[1], int(at[i]), int(at[j - 1]), start[i:j], similarity)
+                if likeness >= similarity and likeness > best.get(key, (0.0, 0))[0]:
+                    best[key] = likeness, first
         for (text, item), (likeness, first) in best.items():
-            yield text, self.items[item][0], likeness, first, len(self.items[item][1])
-
-
-def _block(prints: np.ndarray, block: int) -> np.ndarray:
-    """The 16 bits of one block of every fingerprint."""
-    return prints.view(np.uint16)[block::BLOCKS]
+            yield text, self.items[item][0], likeness, first, self.items[item][1]
+
+    def _best_run(self, words: np.ndarray, size: int, begin: int, end: int, item: int, first: int, last: int,
+                  aligned: np.ndarray, similarity: float) -> tuple[float, int]:
+        """The likeness and first word of the run most like the item, among those that
+        hold a shingle between ``first`` and ``last``.
+
+        The text has the shingles, of ``size`` words, from ``begin`` to ``end``. Runs are as long as the
+        item, or the whole of a shorter text. A text may also begin or end within the
+        item: then the run that starts where the item would (``aligned``) is cut there.
+        """
+        (own, times), total = self.shingles[item], int(self.totals[item])
+        low = max(begin, first - total + 1)
+        part = ngrams(words[low:min(end, last + total) + size - 1], size)
+        kind = np.minimum(np.searchsorted(own, part), len(own) - 1)
+        match = np.flatnonzero(own[kind] == part)
+        if len(match) < similarity * total - 1e-9:
+            return 0.0, 0
+        # A shingle that the item has k times counts in a run unless k equal ones precede it there.
+        kind = kind[match]
+        order = np.argsort(kind, kind="stable")
+        earlier = np.arange(len(order)) - times[kind[order]]
+        full = (earlier >= 0) & (kind[order[earlier]] == kind[order])
+        since = match - total + 1
+        since[order[full]] = np.maximum(since[order[full]], match[order[earlier[full]]] + 1)
+        # It counts for the runs that start from ``since`` up to itself.
+        runs = len(part) + total
+        shared = np.cumsum(np.bincount(since + total - 1, minlength=runs) - np.bincount(match + total, minlength=runs))[:-1]
+        starts = np.arange(low - total + 1, low + len(part))
+        length = np.minimum(starts + total, end) - np.maximum(starts, begin)
+        allowed = (starts >= min(begin, end - total)) & (starts <= max(begin, end - total))
+        allowed[aligned - starts[0]] = True
+        likeness = np.where(allowed, shared / (length + total - shared), 0)
+        top = int(likeness.argmax())
+        return float(likeness[top]), max(int(starts[top]), begin) - begin
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
@@ -165,7 +147,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     result = None
     for part in range(slices):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == part).collect()
-        index = ItemIndex([row["item_id"] for row in rows], [row["text"] for row in rows])
+        index = ItemIndex([row["item_id"] for row in rows], [row["text"] for row in rows], similarity)
 
         def search(batches: Iterator[pd.DataFrame], index: ItemIndex = index) -> Iterator[pd.DataFrame]:
             for batch in batches:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -71,6 +72,36 @@ def test_benchmark_items_are_found_inside_texts():
     assert not list(ItemIndex([], []).matches(texts, 0.8))
 
 
+@pytest.mark.parametrize("vocabulary", [3, 4000])
+def test_edited_benchmark_items_are_found_like_by_brute_force(vocabulary):
+    # Made-up items of random words; with three words, shingles repeat within an item.
+    draw = random.Random(2)
+    words = [f"w{i}" for i in range(vocabulary)]
+    items, texts, expected = [], [], {}
+    for number in range(60):
+        item = draw.choices(words, k=draw.choice([30, 100, 180]))
+        run, edited = list(item), (len(item) - 4) // 9 - 4 if number % 2 else len(item) // 50
+        for place in range(at := draw.randrange(len(item) - 20), at + edited) if number % 2 else draw.sample(range(len(item)), edited):
+            run[place] = "edited"
+        text = draw.choices(words, k=20) + run + draw.choices(words, k=20)
+        own = Counter(tuple(item[i:i + 5]) for i in range(len(item) - 4))
+        for start in range(len(text) - len(item) + 1):
+            held = Counter(tuple(text[i:i + 5]) for i in range(start, start + len(item) - 4))
+            score = (held & own).total() / (held | own).total()
+            if score >= 0.8:
+                expected[number] = max(score, expected.get(number, 0))
+        items.append(" ".join(item))
+        texts.append(" ".join(text))
+    found = {text: score for text, item, score, _, _ in ItemIndex(list(range(60)), items).matches(texts, 0.8) if text == item}
+    assert len(expected) > 40 and found == pytest.approx(expected)
+
+
+def test_benchmark_items_cut_by_the_end_of_a_text_are_found():
+    item = [f"w{i}" for i in range(44)]
+    found = ItemIndex([1], [" ".join(item)]).matches([" ".join(item[7:] + ["x"] * 50), " ".join(["x"] * 50 + item[:-7])], 0.8)
+    assert [(text, round(score, 3), first) for text, _, score, first, _ in found] == [(0, 0.825, 0), (1, 0.825, 50)]
+
+
 def test_page_blocks():
     # A made-up page with unclosed elements, markup in attributes and site elements.
     html = ("<html><head><title>T</title><script>a='</p>'</script></head><body><nav><p>menu</nav>"
