@@ -94,13 +94,13 @@ def _signatures(docs: DataFrame, bands: int, rows: int, n: int) -> DataFrame:
     return docs.mapInPandas(sign, "id bigint, words binary, size int, bands array<bigint>")
 
 
-def compare_block(texts: list[np.ndarray], ids: np.ndarray, copies: np.ndarray, half: np.ndarray,
+def compare_block(texts: list[np.ndarray], ids: np.ndarray, copies: np.ndarray, half: np.ndarray, across: bool,
                   shared: np.ndarray, band: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Links among the texts of a block pair: for each text the documents it is linked
     to and the smallest id in its group.
 
-    ``texts`` are sets of n-gram hashes. With two blocks (``half`` 0 and 1) only
-    pairs across them count. ``shared`` has each text's candidate bands: a pair
+    ``texts`` are sets of n-gram hashes. With two blocks (``across``; ``half`` is 0 or 1,
+    and either may have no texts) only pairs across them count. ``shared`` has each text's candidate bands: a pair
     that an earlier band also brings together is counted there.
     """
     size = np.array([len(t) for t in texts])
@@ -120,7 +120,7 @@ def compare_block(texts: list[np.ndarray], ids: np.ndarray, copies: np.ndarray,
         both += held @ held.T
     linked = both >= similarity * (size[:, None] + size[None, :] - both) - 1e-6
     linked &= ids[:, None] != ids[None, :]
-    if half.any():
+    if across:
         linked &= half[:, None] != half[None, :]
     label, last = ids.copy(), None
     while last is None or (label != last).any():
@@ -166,6 +166,7 @@ def _verified_links(candidates: DataFrame, n: int, similarity: float) -> DataFra
                 ids = group["id"].to_numpy()
                 links, label = compare_block(
                     texts, ids, group["copies"].to_numpy(), group["half"].to_numpy(),
+                    bool(group["block"].iloc[0] != group["other"].iloc[0]),
                     np.stack(group["shared"].to_list()), int(group["band"].iloc[0]), similarity)
                 some = (links > 0) | (label != ids)
                 yield pd.DataFrame({"id": ids[some], "links": links[some], "label": label[some]})

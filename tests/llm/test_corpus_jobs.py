@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lexisense.llm import near_duplicates
 from lexisense.llm.chat_windows import format_windows, read_turns
 from lexisense.llm.components import connected_components
 from lexisense.llm.decontamination import find_benchmark_items
@@ -74,7 +75,10 @@ def test_mix_meets_its_targets(spark, docs):
     assert sample_copies(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(spark, docs, corpus):
+@pytest.mark.parametrize("block_ngrams", [near_duplicates.BLOCK_NGRAMS, 20])
+def test_near_duplicates_equal_brute_force(spark, docs, corpus, monkeypatch, block_ngrams):
+    # With small blocks, near copies are dealt into more blocks than there are texts.
+    monkeypatch.setattr(near_duplicates, "BLOCK_NGRAMS", block_ngrams)
     sets, root = {}, {}
     for i, text, *_ in corpus:
         words = re.findall(r"\w+", (text or "").lower())
