@@ -128,6 +128,16 @@ class ItemIndex:
         return float(likeness[top]), max(int(starts[top]), begin) - begin
 
 
+def _item_indexes(benchmark: DataFrame, similarity: float) -> Iterator[ItemIndex]:
+    """Indexes of bounded size that together hold all items of ``benchmark``; one, if it is empty."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text is not null")
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    slices = max(1, math.ceil(chars / SLICE_CHARS))
+    for part in range(slices):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == part).collect()
+        yield ItemIndex([row["item_id"] for row in rows], [row["text"] for row in rows], similarity)
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find the items of ``benchmark`` (item_id, text) in the texts of ``docs``.
@@ -139,15 +149,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     sent to the tasks in slices of bounded size, with one pass over the documents
     for each slice.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text is not null")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    slices = max(1, math.ceil(chars / SLICE_CHARS))
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("text is not null")
     schema = f"`{id_col}` bigint, item_id bigint, similarity double, first_word bigint, n_words bigint"
     result = None
-    for part in range(slices):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == part).collect()
-        index = ItemIndex([row["item_id"] for row in rows], [row["text"] for row in rows], similarity)
+    for index in _item_indexes(benchmark, similarity):
 
         def search(batches: Iterator[pd.DataFrame], index: ItemIndex = index) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -167,7 +172,24 @@ def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_benchmark_items(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
 
 
+def _holds_item(index: ItemIndex, similarity: float):
+    """A column function: whether an item of ``index`` is found in a text."""
+
+    @F.pandas_udf("boolean")
+    def holds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            texts = batch.fillna("").tolist()
+            held = np.zeros(len(texts), dtype=bool)
+            for start, end in groups_by_size(texts):
+                for text, *_ in index.matches(texts[start:end], similarity):
+                    held[start + text] = True
+            yield pd.Series(held)
+
+    return holds
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents in which no benchmark item is found."""
-    leaks = find_benchmark_items(docs, read_corpus_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    for index in _item_indexes(read_corpus_table(spark, data_dir, "benchmark"), SIMILARITY):
+        docs = docs.where(~_holds_item(index, SIMILARITY)("text"))
+    return docs.select(*DOCUMENT_COLUMNS)

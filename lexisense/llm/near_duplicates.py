@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lexisense.llm.components import connected_components
 from lexisense.llm.tables import DOCUMENT_COLUMNS, read_documents
-from lexisense.llm.words import groups_by_size, hash_words, mix, ngrams, powers
+from lexisense.llm.words import NGRAM_WORDS, groups_by_size, hash_words, mix, ngrams, powers
 from lexisense.session import cut_lineage
 
 SIMILARITY = 0.8
@@ -175,20 +175,11 @@ def _verified_links(candidates: DataFrame, n: int, similarity: float) -> DataFra
     return dealt.mapInPandas(verify, "id bigint, links bigint, label bigint")
 
 
-def near_duplicate_join(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        similarity: float = SIMILARITY, recall: float = RECALL, n: int = 5) -> DataFrame:
-    """Find every document's near duplicates.
-
-    Returns one row for each document with an id: ``id_col``, ``class_id`` (the
-    smallest id among the documents linked to it directly or through others) and
-    ``links`` (the documents whose n-gram sets have a Jaccard similarity of
-    ``similarity`` or more with its own, exact copies included). Words are
-    compared without case and punctuation; a text of fewer than ``n`` words is
-    one n-gram. A null text, or one without words, is linked to nothing. Rows
-    that repeat an id count as copies of it.
-    """
+def _link_rows(docs: DataFrame, similarity: float, recall: float, n: int) -> DataFrame:
+    """The near duplicates of every row of ``docs`` (row, text), each with a ``row`` of its own:
+    row, group (the smallest row linked to it directly or through others) and links."""
     bands, rows = choose_bands(similarity, recall)
-    docs = df.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    docs = docs.select(F.col("row").alias("id"), "text")
     signed = cut_lineage(_signatures(docs, bands, rows, n))
     classes = cut_lineage(signed.where("words is not null").groupBy("words").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("size").alias("size"),
@@ -221,13 +212,49 @@ def near_duplicate_join(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     resolved = (classes.select("words", "id", "copies").join(links, "id", "left")
                 .join(groups.withColumnRenamed("node", "id"), "id", "left")
-                .select("words", F.coalesce("component", "id").alias("class_id"),
+                .select("words", F.coalesce("component", "id").alias("group"),
                         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links")))
     return signed.select("id", "words").join(resolved, "words", "left").select(
-        F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
+        F.col("id").alias("row"), F.coalesce("group", "id").alias("group"),
         F.coalesce("links", F.lit(0)).alias("links"))
 
 
+def _ids_differ(df: DataFrame, id_col: str) -> bool:
+    """Whether every row has an id, and one of its own."""
+    return df.groupBy(id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull()).isEmpty()
+
+
+def _number_rows(df: DataFrame, id_col: str) -> DataFrame:
+    """Number the rows in the order of their ids, those without one last, as ``row``.
+
+    The rows are stored with their numbers, which another run over ``df`` might deal differently.
+    """
+    place = F.monotonically_increasing_id()
+    ordered = df.withColumn("row", place).orderBy(F.col(id_col).asc_nulls_last(), "row")
+    return cut_lineage(ordered.withColumn("row", place))
+
+
+def near_duplicate_join(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        similarity: float = SIMILARITY, recall: float = RECALL, n: int = 5) -> DataFrame:
+    """Find every document's near duplicates.
+
+    Returns one row for each document: ``id_col``, ``class_id`` (the smallest id
+    among the documents linked to it directly or through others) and ``links`` (the
+    documents whose n-gram sets have a Jaccard similarity of ``similarity`` or more
+    with its own, exact copies included). Words are compared without case and
+    punctuation; a text of fewer than ``n`` words is one n-gram. A null text, or one
+    without words, is linked to nothing. Rows that repeat an id, or have none, are
+    documents of their own.
+    """
+    docs = df.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    if _ids_differ(docs, "id"):
+        return _link_rows(docs.withColumnRenamed("id", "row"), similarity, recall, n).toDF(id_col, "class_id", "links")
+    docs = _number_rows(docs, "id")
+    return (_link_rows(docs, similarity, recall, n).join(docs.select("row", "id"), "row")
+            .join(docs.select(F.col("row").alias("group"), F.col("id").alias("class_id")), "group")
+            .select(F.col("id").alias(id_col), "class_id", "links"))
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near duplicates of every document: doc_id, class_id, links."""
     return near_duplicate_join(read_documents(spark, data_dir))
@@ -235,5 +262,6 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near duplicates."""
-    extra = near_duplicate_join(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    docs = docs.withColumn("row", F.col("doc_id")) if _ids_differ(docs, "doc_id") else _number_rows(docs, "doc_id")
+    extra = _link_rows(docs, SIMILARITY, RECALL, NGRAM_WORDS).where(F.col("row") != F.col("group")).select("row")
+    return docs.join(extra, "row", "left_anti").select(*DOCUMENT_COLUMNS)

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from lexisense.llm import near_duplicates
 from lexisense.llm.chat_windows import format_windows, read_turns
 from lexisense.llm.components import connected_components
-from lexisense.llm.decontamination import find_benchmark_items
+from lexisense.llm.decontamination import drop_benchmark_leaks, find_benchmark_items
 from lexisense.llm.fingerprints import LEVELS, add_fingerprints, learn_rarity
 from lexisense.llm.language_mixture import identify_languages, learn_languages
 from lexisense.llm.main_text import extract_main_text
 from lexisense.llm.mixing import sample_copies
-from lexisense.llm.near_duplicates import near_duplicate_join
+from lexisense.llm.near_duplicates import drop_near_duplicates, near_duplicate_join
 from lexisense.llm.sharding import interleave_into_shards
 from lexisense.llm.tables import CORPUS_SCHEMAS
 from lexisense.llm.toxicity import learn_toxicity, score_toxicity
@@ -94,6 +94,22 @@ def test_near_duplicates_equal_brute_force(spark, docs, corpus, monkeypatch, blo
     assert near_duplicate_join(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_documents_with_repeated_and_missing_ids(spark, tmp_dir):
+    # Made-up texts: copies and a near copy under one id and without an id, and another text under that id.
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(7, text), (7, text), (None, text), (None, text + " end"), (9, text + " more"), (7, "something else"), (None, "alone")]
+    table = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], DOCUMENTS)
+    found = near_duplicate_join(table).collect()
+    expected = [(7, 7, 4), (7, 7, 4), (None, 7, 4), (None, 7, 4), (9, 7, 4), (7, 7, 0), (None, None, 0)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+    kept = drop_near_duplicates(spark, table, tmp_dir).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, text), (7, "something else"), (None, "alone")], key=str)
+
+    spark.createDataFrame([(1, text)], CORPUS_SCHEMAS["benchmark"]).write.parquet(f"{tmp_dir}/benchmark.parquet")
+    clean = drop_benchmark_leaks(spark, table, tmp_dir).select("doc_id", "text").collect()
+    assert sorted(map(tuple, clean), key=str) == sorted(rows[5:], key=str)
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (7, 7)], "a bigint, b bigint")
     found = dict(map(tuple, connected_components(edges).collect()))
