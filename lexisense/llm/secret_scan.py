@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from lexisense.llm.tables import read_documents
 
-# Known forms: the pattern, which group must have at least how many characters.
+# Known forms: the pattern, and which group must have at least how many characters.
+# A run that is too short holds no longer one, so its least length stands in the pattern.
 FORMS = {
     "assign": (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                           re.ASCII | re.IGNORECASE), 2, 6),
-    "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
-    "hex": (re.compile(r"[0-9a-f]+"), 0, 24),
+    "access": (re.compile(r"AKIA[A-Z0-9]{16,}"), 0, 20),
+    "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
 RANDOM = "random"
 KINDS = (*FORMS, RANDOM)
