@@ -20,7 +20,7 @@ from lexisense.plans.jobs import REGISTER_JOBS_SQL
 from lexisense.plans.lexicon import training_lexicon
 from lexisense.plans.scoring import PREDICT_SENTIMENT_SQL
 from lexisense.session import cut_lineage
-from lexisense.sources import sinks
+from lexisense.sources.stored import StoredTable, append_new_keys, replace_rows_by_key
 from lexisense.sources.tables import read_table
 
 FAILED = "FAILED"
@@ -79,7 +79,7 @@ def run_jobs_to_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     """Run the service and store its tables under ``out_dir``; returns the job list.
 
     Tables: ``jobs`` (registry, appended once per id), ``rejected_requests``,
-    ``messages`` (partitioned by job_guid, replaced per job), ``job_results``
+    ``messages`` (replaced per job), ``job_results``
     (replaced per job), ``job_status_log`` (one row per guid and seq) and
     ``lexicon`` (replaced as a whole). Every step is idempotent, so a rerun
     after a stop resumes without duplicating anything.
@@ -87,24 +87,21 @@ def run_jobs_to_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     out = out_dir.rstrip("/")
     requests = read_table(spark, data_dir, "job_requests")
     jobs = cut_lineage(job_ops.register_jobs(requests))
-    sinks.append_new_keys(jobs, f"{out}/jobs", ["id"])
+    append_new_keys(jobs, f"{out}/jobs", ["id"])
     rejected = job_ops.rejected_requests(requests)
-    sinks.append_new_keys(rejected, f"{out}/rejected_requests", ["request_id"])
+    append_new_keys(rejected, f"{out}/rejected_requests", ["request_id"])
 
-    lexicon = cut_lineage(training_lexicon(spark, data_dir))
-    sinks.write_table(lexicon, f"{out}/lexicon", mode="overwrite")
+    lexicon = StoredTable(spark, f"{out}/lexicon").replace(training_lexicon(spark, data_dir))
 
     per_job, messages = collect_for_jobs(jobs, read_table(spark, data_dir, "threads"),
                                          read_table(spark, data_dir, "comments"))
     per_job = cut_lineage(per_job)
     stored = cut_lineage(messages)
-    sinks.replace_partitions(stored, f"{out}/messages", "job_guid",
-                             replaced=jobs.select(F.col("guid").alias("job_guid")))
+    StoredTable(spark, f"{out}/messages").add(stored, replaced=jobs.select(F.col("guid").alias("job_guid")))
 
     verdicts = scoring.predict_sentiment(stored, lexicon)
     results = verdicts.select("jobid", "results", F.current_timestamp().alias("scored_at"))
-    sinks.replace_rows_by_key(results, f"{out}/job_results", F.upper(F.col("jobid")),
-                              replaced=jobs.select(F.upper("guid")))
+    replace_rows_by_key(results, f"{out}/job_results", F.upper(F.col("jobid")), replaced=jobs.select(F.upper("guid")))
 
     _log_statuses(jobs, per_job, f"{out}/job_status_log")
     return job_list(jobs, per_job, verdicts)
@@ -116,12 +113,13 @@ def _log_statuses(jobs: DataFrame, per_job: DataFrame, path: str) -> None:
     final = F.when(F.col("quota_met"), F.lit(CALLED)).otherwise(F.lit(FAILED))
     keyed = jobs.select("id", "guid").join(per_job.withColumnRenamed("job_id", "id"), "id").select(
         "guid", final.alias("final"))
+    table = StoredTable(jobs.sparkSession, path)
     schema = "guid string, seq bigint, job_status string, logged_at timestamp"
-    logged = sinks.read_if_exists(jobs.sparkSession, path, jobs.sparkSession.createDataFrame([], schema))
+    logged = table.read() if table.exists() else jobs.sparkSession.createDataFrame([], schema)
     last = logged.groupBy("guid").agg(F.max("seq").alias("last"), F.max_by("job_status", "seq").alias("status"))
     due = keyed.join(last, "guid", "left").where(~F.col("final").eqNullSafe(F.col("status")))
     statuses = F.when(F.col("last").isNull(), F.array(F.lit(FETCHING), F.col("final"))).otherwise(F.array("final"))
     updates = due.select("guid", "last", F.posexplode(statuses).alias("nth", "job_status")).select(
         "guid", (F.coalesce("last", F.lit(0)) + F.col("nth") + 1).cast("bigint").alias("seq"), "job_status",
         F.current_timestamp().alias("logged_at"))
-    sinks.append_new_keys(cut_lineage(updates), path, ["guid", "seq"])
+    table.add(updates)

@@ -1,9 +1,10 @@
 """Persisting job results: each function runs a job and stores its output.
 
-Every writer is safe to rerun: whole tables are replaced, keyed tables are
-merged by key, per-job data replaces the job's partition, and appends skip
-keys already present. Output locations and database connections always come
-from the caller.
+Every writer can be stopped at any point and run again: tables that change are
+stored tables (``sources/stored.py``), of which readers see the old or the new state.
+Whole tables are replaced, keyed tables are merged by key, per-job data replaces the
+job's rows, and appends skip keys already present. Output locations and database
+connections always come from the caller.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from lexisense.plans import exports, lexicon, messages, scoring
 from lexisense.session import cut_lineage
 from lexisense.sources import jdbc, sinks
 from lexisense.sources import reviews as review_src
+from lexisense.sources.stored import StoredTable, append_new_keys, read_stored, replace_rows_by_key
 from lexisense.sources.tables import read_table
 
 
@@ -28,12 +30,11 @@ def store_lexicon(spark: SparkSession, data_dir: str, lexicon_path: str,
     ``database`` holds ``url``, ``table`` and ``properties`` of the caller's
     database (plus optional ``replace``).
     """
-    trained = cut_lineage(lexicon.training_lexicon(spark, data_dir))
-    sinks.write_table(trained, lexicon_path, mode="overwrite")
+    trained = StoredTable(spark, lexicon_path).replace(lexicon.training_lexicon(spark, data_dir))
     if database:
         jdbc.publish_lexicon(trained, database["url"], database["table"], database["properties"],
                              replace=database.get("replace", False))
-    return spark.read.parquet(lexicon_path)
+    return trained
 
 
 def store_verdicts(spark: SparkSession, data_dir: str, results_path: str,
@@ -45,7 +46,7 @@ def store_verdicts(spark: SparkSession, data_dir: str, results_path: str,
     """
     verdicts = cut_lineage(scoring.predict_sentiment(spark, data_dir, job_ids))
     rows = verdicts.select("jobid", "results", F.current_timestamp().alias("scored_at"))
-    table = sinks.replace_rows_by_key(rows, results_path, F.upper(F.col("jobid")))
+    table = replace_rows_by_key(rows, results_path, F.upper(F.col("jobid")))
     if database:
         jdbc.write_jdbc(verdicts.select("jobid", "results"), database["url"], database["table"],
                         database["properties"], mode="append")
@@ -74,56 +75,49 @@ def store_review_files(spark: SparkSession, folder: str, reviews_path: str, reje
 def _store_review_lines(lines: DataFrame, reviews_path: str, rejects_path: str,
                         review_source: str | None, rows_per_file: int) -> DataFrame:
     tagged = cut_lineage(review_src.tag_loadable(lines, review_source))
-    sinks.write_table(review_src.loaded_rows(tagged), reviews_path, mode="overwrite",
-                      max_records_per_file=rows_per_file)
-    sinks.write_table(review_src.rejected_rows(tagged), rejects_path, mode="overwrite")
-    return lines.sparkSession.read.parquet(reviews_path)
+    StoredTable(lines.sparkSession, rejects_path).replace(review_src.rejected_rows(tagged))
+    return StoredTable(lines.sparkSession, reviews_path).replace(
+        review_src.loaded_rows(tagged), rows_per_file=rows_per_file)
 
 
 def store_registered_jobs(spark: SparkSession, data_dir: str, registry_path: str,
                           rejects_path: str) -> DataFrame:
     """Append new jobs to the registry once per id and quarantine rejected requests."""
     requests = read_table(spark, data_dir, "job_requests")
-    sinks.append_new_keys(job_ops.register_jobs(requests), registry_path, ["id"])
-    sinks.append_new_keys(job_ops.rejected_requests(requests), rejects_path, ["request_id"])
-    return spark.read.parquet(registry_path)
+    append_new_keys(job_ops.rejected_requests(requests), rejects_path, ["request_id"])
+    return append_new_keys(job_ops.register_jobs(requests), registry_path, ["id"])
 
 
 def apply_status_updates(spark: SparkSession, data_dir: str, registry_path: str) -> DataFrame:
     """Merge the latest status of every job into the registry table, by guid."""
-    if sinks.table_exists(spark, registry_path):
-        registry = spark.read.parquet(registry_path)
-    else:
-        registry = read_table(spark, data_dir, "jobs")
+    table = StoredTable(spark, registry_path)
+    registry = table.read() if table.exists() else read_table(spark, data_dir, "jobs")
     latest = job_ops.latest_status(read_table(spark, data_dir, "job_status_log"))
     updated = (registry.join(latest, F.upper(registry["guid"]) == latest["key"], "left")
                .withColumn("job_status", F.coalesce("latest_status", "job_status"))
                .select(*registry.columns))
-    return sinks.replace_rows_by_key(cut_lineage(updated), registry_path, F.upper(F.col("guid")))
+    return table.replace(updated)
 
 
-def store_clean_comments(spark: SparkSession, data_dir: str, comments_path: str,
-                         buckets: int = 256) -> DataFrame:
+def store_clean_comments(spark: SparkSession, data_dir: str, comments_path: str) -> DataFrame:
     """Merge de-duplicated comments into the clean comment table by comment_id.
 
-    The table is kept in hash buckets of comment_id, so a merge rewrites only
-    the buckets its comments fall in.
+    A merge writes only the comments of this run and their ids.
     """
-    deduped = comment_ops.dedupe_comments(read_table(spark, data_dir, "comments"))
-    return sinks.replace_rows_in_buckets(deduped, comments_path, "comment_id", buckets)
+    deduped = cut_lineage(comment_ops.dedupe_comments(read_table(spark, data_dir, "comments")))
+    return StoredTable(spark, comments_path).add(deduped, replaced=deduped.select("comment_id"))
 
 
 def store_current_results(spark: SparkSession, data_dir: str, results_path: str) -> DataFrame:
     """Merge the current verdict of every job into the results table, by jobid."""
     current = job_ops.upsert_job_results(read_table(spark, data_dir, "job_results"))
-    return sinks.replace_rows_by_key(current, results_path, F.upper(F.col("jobid")))
+    return replace_rows_by_key(current, results_path, F.upper(F.col("jobid")))
 
 
 def store_deduped_messages(spark: SparkSession, data_dir: str, messages_path: str) -> DataFrame:
-    """Overwrite the message table job by job with one row per (job, permalink)."""
-    deduped = messages.dedupe_messages(spark, data_dir)
-    sinks.replace_partitions(deduped, messages_path, "jobid")
-    return spark.read.parquet(messages_path)
+    """Replace the stored messages of every job in this run by one row per (job, permalink)."""
+    deduped = cut_lineage(messages.dedupe_messages(spark, data_dir))
+    return StoredTable(spark, messages_path).add(deduped, replaced=deduped.select("jobid"))
 
 
 def batch_fingerprint(texts: DataFrame) -> DataFrame:
@@ -137,13 +131,10 @@ def batch_fingerprint(texts: DataFrame) -> DataFrame:
 
 def stored_lexicon(spark: SparkSession, lexicon_path: str) -> DataFrame:
     """The lexicon at ``lexicon_path`` with all batches added to it."""
-    rows = spark.read.schema(_INCREMENTS).parquet(lexicon_path)
+    rows = read_stored(spark, lexicon_path)
     return rows.groupBy("word").agg(F.sum("posCount").alias("posCount"), F.sum("negCount").alias("negCount"))
 
 
-_INCREMENTS = "word string, posCount bigint, negCount bigint, batch string"
-
-
 def apply_lexicon_increment(texts: DataFrame, lexicon_path: str) -> bool:
     """Add a batch of labelled texts to the stored lexicon, once.
 
@@ -155,17 +146,16 @@ def apply_lexicon_increment(texts: DataFrame, lexicon_path: str) -> bool:
     spark = texts.sparkSession
     row = batch_fingerprint(texts).first()
     batch = f"{row['rows']}:{row['digest']}"
-    if sinks.table_exists(spark, lexicon_path):
-        stored = spark.read.schema(_INCREMENTS).parquet(lexicon_path)
-        if not stored.where(F.col("batch") == batch).isEmpty():
-            return False
-    sinks.write_table(lex.train_lexicon(texts).withColumn("batch", F.lit(batch)), lexicon_path, mode="append")
+    table = StoredTable(spark, lexicon_path)
+    if table.exists() and not table.read().where(F.col("batch") == batch).isEmpty():
+        return False
+    table.add(lex.train_lexicon(texts).withColumn("batch", F.lit(batch)))
     return True
 
 
 def export_scores(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
     """Write the bracketed training labels as a new table; fails if it exists."""
-    sinks.write_table(lexicon.stringify_scores(spark, data_dir), table_path, mode="errorifexists")
+    sinks.write_table(lexicon.stringify_scores(spark, data_dir), table_path)
     return spark.read.parquet(table_path)
 
 
@@ -176,6 +166,6 @@ def export_field_filtered_lines(spark: SparkSession, data_dir: str, text_path: s
 
 def export_csv_table(spark: SparkSession, data_dir: str, table_path: str) -> DataFrame:
     """Write the parsed CSV export records as a new table; fails if it exists."""
-    sinks.write_table(exports.csv_to_table(spark, data_dir), table_path, mode="errorifexists")
+    sinks.write_table(exports.csv_to_table(spark, data_dir), table_path)
     return spark.read.parquet(table_path)
 

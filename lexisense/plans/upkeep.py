@@ -9,7 +9,7 @@ from lexisense.operators import jobs as job_ops
 from lexisense.plans.jobs import UPSERT_JOB_RESULTS_SQL
 from lexisense.plans.scoring import PREDICT_SENTIMENT_SQL, predict_sentiment
 from lexisense.session import cut_lineage
-from lexisense.sources import sinks
+from lexisense.sources.stored import StoredTable
 from lexisense.sources.tables import read_table
 
 # The tables that hold rows of a job, with the column of its id.
@@ -57,8 +57,7 @@ def store_without_jobs(spark: SparkSession, data_dir: str, out_dir: str,
     report = cut_lineage(delete_jobs(spark, data_dir, listed))
     for name, column in JOB_TABLES.items():
         gone = F.coalesce(F.upper(column).isin(listed), F.lit(False))
-        kept = cut_lineage(read_table(spark, data_dir, name).where(~gone))
-        sinks.write_table(kept, f"{out_dir.rstrip('/')}/{name}.parquet", mode="overwrite")
+        StoredTable(spark, f"{out_dir.rstrip('/')}/{name}.parquet").replace(read_table(spark, data_dir, name).where(~gone))
     return report
 
 
@@ -88,6 +87,6 @@ def store_refreshed_verdicts(spark: SparkSession, data_dir: str, results_path: s
     """Store one current verdict for each job: the new one, or the old one where the
     lexicon no longer supports any. Returns the report of :func:`refresh_verdicts`."""
     report = cut_lineage(refresh_verdicts(spark, data_dir))
-    sinks.write_table(report.select("jobid", F.coalesce("new_result", "old_result").alias("results"),
-                                    F.current_timestamp().alias("scored_at")), results_path, mode="overwrite")
+    StoredTable(spark, results_path).replace(report.select(
+        "jobid", F.coalesce("new_result", "old_result").alias("results"), F.current_timestamp().alias("scored_at")))
     return report

@@ -1,19 +1,14 @@
-"""Writing results: whole-table replacement, per-key merges and per-job partitions.
+"""Writing results: whole tables, merges by key and appends.
 
-Tables are Parquet folders. Merges read the current table, combine it with
-the new rows, materialise the result as a checkpoint in the shared folder and
-only then overwrite the table, so a table is never read and overwritten by
-the same job. Spark's commit protocol keeps a failed write from leaving
-partial files behind, which makes every writer here safe to rerun.
+Tables that change are stored tables (``stored.py``): every write adds a folder and counts
+as a whole or not at all, so each function here can be stopped at any point and run again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexisense.session import cut_lineage
-
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists (through the cluster's file system API)."""
@@ -42,135 +37,16 @@ def numbered_folders(spark: SparkSession, path: str, name: str) -> list[int]:
     return [int(n.removeprefix(f"{name}=")) for n in names if n.startswith(f"{name}=")]
 
 
-def _with_a_partition(df: DataFrame) -> DataFrame:
-    """A frame with at least one partition, so even an empty write leaves a
-    file that carries the schema."""
-    return df.repartition(1) if df.rdd.getNumPartitions() == 0 else df
-
-
-def read_if_exists(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The table at ``path``, or an empty frame with ``like``'s schema."""
-    if table_exists(spark, path):
-        return spark.read.schema(like.schema).parquet(path)
-    return spark.createDataFrame([], like.schema)
-
-
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
-                partition_by: list[str] | None = None,
-                max_records_per_file: int | None = None) -> None:
-    """Write a Parquet table. ``mode`` 'errorifexists' fails on an existing table,
-    'overwrite' replaces it as a whole, 'append' adds files."""
-    writer = _with_a_partition(df).write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.parquet(path)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_col: str,
-                       replaced: DataFrame | None = None) -> None:
-    """Overwrite only the partitions present in ``df`` (e.g. the jobs just collected).
-
-    Other partitions stay as they are, so rerunning a job replaces its own
-    rows instead of adding to them. ``replaced`` has the keys of all partitions
-    to replace, in ``partition_col``: one that has rows stored but none in ``df``
-    is emptied, for which the table is written anew.
-    """
-    spark = df.sparkSession
-    if replaced is not None and table_exists(spark, path):
-        stored = spark.read.schema(df.schema).parquet(path)
-        gone = replaced.select(partition_col).join(df.select(partition_col), partition_col, "left_anti")
-        if not stored.join(gone, partition_col, "left_semi").isEmpty():
-            kept = stored.join(replaced.select(partition_col), partition_col, "left_anti")
-            merged = cut_lineage(kept.select(*df.columns).unionByName(df))
-            merged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
-            return
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-
-
-def replace_rows_by_key(updates: DataFrame, path: str, key: Column | str,
-                        key_name: str = "_merge_key", replaced: DataFrame | None = None) -> DataFrame:
-    """Replace every stored row whose key occurs in ``updates`` by the new rows.
-
-    ``key`` is an expression evaluated on both sides (for example an
-    upper-cased job id). ``replaced`` has one column of further keys whose stored
-    rows go. Returns the new table contents.
-    """
-    spark = updates.sparkSession
-    key_expr = F.col(key) if isinstance(key, str) else key
-    current = read_if_exists(spark, path, updates)
-    new_keys = updates.select(key_expr.alias(key_name))
-    if replaced is not None:
-        new_keys = new_keys.union(replaced)
-    kept = current.join(new_keys.distinct(), key_expr == F.col(key_name), "left_anti")
-    merged = _with_a_partition(cut_lineage(kept.unionByName(updates)))
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-BUCKET_COLUMN = "key_bucket"
-
-
-def key_bucket(key: Column, buckets: int) -> Column:
-    """The hash bucket of a key: the partition a keyed table keeps it in."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
-def replace_rows_in_buckets(updates: DataFrame, path: str, key: Column | str,
-                            buckets: int = 256) -> DataFrame:
-    """Replace stored rows by key in a table partitioned by ``key_bucket``.
-
-    Only the buckets that hold an updated key are read, merged and
-    rewritten (dynamic partition overwrite), so a merge into a large table
-    costs in proportion to the buckets it touches, not to the whole table.
-    The merged buckets are checkpointed before they are overwritten. Returns
-    the whole table (without the bucket column).
-    """
-    spark = updates.sparkSession
-    key_expr = F.col(key) if isinstance(key, str) else key
-    incoming = updates.withColumn(BUCKET_COLUMN, key_bucket(key_expr, buckets))
-    if table_exists(spark, path):
-        current = spark.read.schema(incoming.schema).parquet(path)
-        touched = incoming.select(BUCKET_COLUMN).distinct()
-        in_touched = current.join(F.broadcast(touched), BUCKET_COLUMN, "left_semi")
-        new_keys = incoming.select(key_expr.alias("_merge_key")).distinct()
-        kept = in_touched.join(new_keys, key_expr == F.col("_merge_key"), "left_anti")
-        merged = kept.unionByName(incoming)
-    else:
-        merged = incoming
-    merged = cut_lineage(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COLUMN).parquet(path))
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
-
-
-def merge_by_key(updates: DataFrame, path: str, keys: list[str],
-                 combine: list[Column]) -> DataFrame:
-    """Merge ``updates`` into the table by ``keys`` with the aggregates ``combine``.
-
-    For counts, ``combine`` sums; for "latest wins", it takes a max over a
-    struct. Rows of both sides are aggregated together, so the merge is one
-    shuffle by key whatever the table size.
-    """
-    spark = updates.sparkSession
-    current = read_if_exists(spark, path, updates)
-    merged = _with_a_partition(cut_lineage(current.unionByName(updates).groupBy(*keys).agg(*combine)))
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def append_new_keys(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
-    """Append only rows whose key is not yet in the table; returns the appended rows.
-
-    Rerunning with the same input appends nothing.
-    """
-    spark = rows.sparkSession
-    current = read_if_exists(spark, path, rows).select(*keys)
-    fresh = _with_a_partition(cut_lineage(rows.join(current, keys, "left_anti")))
-    fresh.write.mode("append").parquet(path)
-    return fresh
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a new Parquet table; fails if there is one."""
+    df.write.mode("errorifexists").parquet(path)
 
 
 def replace_catalog_table(df: DataFrame, name: str) -> DataFrame:
@@ -188,11 +64,6 @@ def insert_into_table(df: DataFrame, name: str, overwrite: bool = False) -> None
     typed.write.insertInto(name, overwrite=overwrite)
 
 
-def truncate_table(spark: SparkSession, path: str, like: DataFrame) -> None:
-    """Delete every row of a table but keep the table (and its schema)."""
-    spark.createDataFrame([], like.schema).repartition(1).write.mode("overwrite").parquet(path)
-
-
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
     """Write one column as plain text files, one value per line."""
     df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)

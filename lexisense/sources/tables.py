@@ -7,6 +7,9 @@ without a zone are read as UTC instants.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from lexisense.sources.stored import is_stored, read_stored
 
 _COMMENT_FIELDS = (
     "comment_id string, author string, body string, score int, ups int, downs int, "
@@ -55,5 +58,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of a folder of Parquet tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read table ``name`` of a folder of Parquet tables with its declared schema.
+
+    A stored table is read as its last complete write left it.
+    """
+    path = table_path(data_dir, name)
+    if is_stored(spark, path):
+        rows = read_stored(spark, path)
+        return rows.to(StructType.fromDDL(SCHEMAS[name]))
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

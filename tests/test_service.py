@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from table_checks import assert_matches_sql, rows_of
 from lexisense.plans import service
 from lexisense.sources import sinks
-from lexisense.sources.tables import SCHEMAS
+from lexisense.sources.stored import StoredTable, append_new_keys, merge_by_key, read_stored, replace_rows_by_key
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
@@ -22,20 +22,17 @@ def test_run_jobs_matches_sql(spark, request, tables):
 def test_run_jobs_to_tables_is_idempotent(spark, sf001, tmp_dir):
     out = os.path.join(tmp_dir, "service")
     first = rows_of(service.run_jobs_to_tables(spark, sf001, out))
-    tables = ["jobs", "rejected_requests", "job_results", "job_status_log", "lexicon"]
+    tables = ["jobs", "rejected_requests", "job_results", "job_status_log", "lexicon", "messages"]
 
     def sizes():
-        found = {t: spark.read.parquet(f"{out}/{t}").count() for t in tables}
-        # Partitioned by job, and empty when no job met its quota: read with its schema.
-        found["messages"] = spark.read.schema(SCHEMAS["messages"]).parquet(f"{out}/messages").count()
-        return found
+        return {t: read_stored(spark, f"{out}/{t}").count() for t in tables}
 
     counts = sizes()
     second = rows_of(service.run_jobs_to_tables(spark, sf001, out))
     assert first == second
     assert sizes() == counts
     assert first == rows_of(service.run_jobs(spark, sf001))
-    stored = spark.read.schema(SCHEMAS["messages"]).parquet(f"{out}/messages").groupBy("job_guid").count()
+    stored = read_stored(spark, f"{out}/messages").groupBy("job_guid").count()
     listed = {r.id: r.message_count for r in service.run_jobs(spark, sf001).collect()}
     assert sum(r["count"] for r in stored.collect()) == sum(listed.values())
 
@@ -43,37 +40,17 @@ def test_run_jobs_to_tables_is_idempotent(spark, sf001, tmp_dir):
 def test_merge_and_replace(spark, tmp_dir):
     path = os.path.join(tmp_dir, "counts")
     batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
-    merged = sinks.merge_by_key(batch, path, ["k"], [F.sum("n").alias("n")])
-    merged = sinks.merge_by_key(batch, path, ["k"], [F.sum("n").alias("n")])
+    merged = merge_by_key(batch, path, ["k"], [F.sum("n").alias("n")])
+    merged = merge_by_key(batch, path, ["k"], [F.sum("n").alias("n")])
     assert {r.k: r.n for r in merged.collect()} == {"a": 2, "b": 4}
     path2 = os.path.join(tmp_dir, "results")
-    sinks.replace_rows_by_key(spark.createDataFrame([("J", 1), ("K", 0)], "jobid string, r int"),
-                              path2, F.upper(F.col("jobid")))
-    table = sinks.replace_rows_by_key(spark.createDataFrame([("j", 0)], "jobid string, r int"),
-                                      path2, F.upper(F.col("jobid")))
+    replace_rows_by_key(spark.createDataFrame([("J", 1), ("K", 0)], "jobid string, r int"),
+                        path2, F.upper(F.col("jobid")))
+    table = replace_rows_by_key(spark.createDataFrame([("j", 0)], "jobid string, r int"),
+                                path2, F.upper(F.col("jobid")))
     assert sorted(tuple(r) for r in table.collect()) == [("K", 0), ("j", 0)]
     with pytest.raises(Exception):
-        sinks.write_table(batch, path, mode="errorifexists")
-
-
-def test_bucketed_merge_rewrites_only_touched_buckets(spark, tmp_dir):
-    path = os.path.join(tmp_dir, "bucketed")
-    first = spark.createDataFrame([(f"k{i}", i) for i in range(200)], "k string, v int")
-    sinks.replace_rows_in_buckets(first, path, "k", buckets=16)
-    before = {os.path.join(d, f): os.path.getmtime(os.path.join(d, f))
-              for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
-    update = spark.createDataFrame([("k7", 700), ("new", 1)], "k string, v int")
-    table = sinks.replace_rows_in_buckets(update, path, "k", buckets=16)
-    table_rows = rows_of(table)
-    got = {r.k: r.v for r in table.collect()}
-    assert len(got) == 201 and got["k7"] == 700 and got["new"] == 1 and got["k8"] == 8
-    after = {os.path.join(d, f): os.path.getmtime(os.path.join(d, f))
-             for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet")}
-    changed_buckets = {os.path.basename(os.path.dirname(p)) for p in set(before) | set(after)
-                       if before.get(p) != after.get(p)}
-    assert 1 <= len(changed_buckets) <= 2
-    again = sinks.replace_rows_in_buckets(update, path, "k", buckets=16)
-    assert rows_of(again) == table_rows
+        sinks.write_table(batch, path)
 
 
 def test_restart_after_a_partial_run_adds_nothing_twice(spark, sf001, tmp_dir):
@@ -82,11 +59,11 @@ def test_restart_after_a_partial_run_adds_nothing_twice(spark, sf001, tmp_dir):
     out = os.path.join(tmp_dir, "service")
     # A run that stopped after registering only some of the jobs.
     jobs = job_ops.register_jobs(read_table(spark, sf001, "job_requests"))
-    sinks.append_new_keys(jobs.where(F.col("id") % 2 == 0), f"{out}/jobs", ["id"])
+    append_new_keys(jobs.where(F.col("id") % 2 == 0), f"{out}/jobs", ["id"])
     listed = rows_of(service.run_jobs_to_tables(spark, sf001, out))
-    registry = spark.read.parquet(f"{out}/jobs")
+    registry = read_stored(spark, f"{out}/jobs")
     assert registry.count() == registry.select("id").distinct().count() == jobs.count()
-    log = spark.read.parquet(f"{out}/job_status_log")
+    log = read_stored(spark, f"{out}/job_status_log")
     assert log.count() == log.select("guid", "seq").distinct().count() == 2 * jobs.count()
     assert listed == rows_of(service.run_jobs(spark, sf001))
 
@@ -108,11 +85,11 @@ def test_stored_rows_follow_a_job_that_misses_its_quota_later(spark, tmp_dir):
     messages, log = os.path.join(tmp_dir, "messages"), os.path.join(tmp_dir, "log")
     keys = jobs.select(F.col("guid").alias("job_guid"))
     both = spark.createDataFrame([("x", "A"), ("y", "B"), ("z", "C")], "body string, job_guid string")
-    sinks.replace_partitions(both, messages, "job_guid", replaced=keys)
-    sinks.replace_partitions(both.where("job_guid = 'B'"), messages, "job_guid", replaced=keys)
-    assert {tuple(r) for r in spark.read.parquet(messages).collect()} == {("y", "B"), ("z", "C")}
+    StoredTable(spark, messages).add(both, replaced=keys)
+    StoredTable(spark, messages).add(both.where("job_guid = 'B'"), replaced=keys)
+    assert {tuple(r) for r in read_stored(spark, messages).collect()} == {("y", "B"), ("z", "C")}
     for met in (True, False, False, True):
         per_job = spark.createDataFrame([(1, met), (2, True)], "job_id bigint, quota_met boolean")
         service._log_statuses(jobs, per_job, log)
-    logged = [r.job_status for r in spark.read.parquet(log).where("guid = 'A'").orderBy("seq").collect()]
+    logged = [r.job_status for r in read_stored(spark, log).where("guid = 'A'").orderBy("seq").collect()]
     assert logged == [service.FETCHING, service.CALLED, service.FAILED, service.CALLED]

@@ -13,7 +13,7 @@ from lexisense.operators import scoring
 from lexisense.operators import tables as ops
 from lexisense.plans import scoring as ps
 from lexisense.sources import reviews as src
-from lexisense.sources import sinks
+from lexisense.sources.stored import StoredTable, truncate_table
 
 
 def test_review_files_and_caps(spark, tmp_dir):
@@ -58,10 +58,9 @@ def test_lookup_distinct_union_truncate(spark, tmp_dir):
     assert ops.distinct_rows(df).count() == 2
     assert ops.union_batches(df, df, df.limit(1)).count() == 7
     path = os.path.join(tmp_dir, "t")
-    sinks.write_table(df, path)
-    sinks.truncate_table(spark, path, df)
-    assert spark.read.parquet(path).count() == 0
-    assert spark.read.parquet(path).schema == df.schema
+    StoredTable(spark, path).replace(df)
+    empty = truncate_table(spark, path)
+    assert empty.count() == 0 and empty.schema == df.schema
 
 
 def test_epoch_to_timestamp_truncates_to_millis(spark):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexisense.plans import upkeep
+from lexisense.sources.stored import read_stored
 from table_checks import assert_matches_sql, rows_of
 
 
@@ -26,5 +27,5 @@ def test_a_second_deletion_finds_nothing(spark, sf001, tmp_dir):
 
 def test_stored_verdicts_hold_one_row_for_each_job(spark, sf001, tmp_dir):
     report = upkeep.store_refreshed_verdicts(spark, sf001, f"{tmp_dir}/results")
-    stored = spark.read.parquet(f"{tmp_dir}/results")
+    stored = read_stored(spark, f"{tmp_dir}/results")
     assert stored.count() == stored.select("jobid").distinct().count() == report.count()
