@@ -26,6 +26,7 @@ from lexisense.plans.lexicon import training_lexicon
 from lexisense.session import cut_lineage, scratch_path
 from lexisense.sources import reviews as review_src
 from lexisense.sources.sinks import is_directory
+from lexisense.sources.stored import StoredTable
 from lexisense.sources.tables import read_table, table_path
 from lexisense.streaming.io import (BatchLog, PartialResults, all_batches, run_until_caught_up,
                                     table_stream)
@@ -247,6 +248,74 @@ def stream_train_lexicon(spark: SparkSession, data_dir: str, source_dir: str | N
     return results.current(spark)
 
 
+# Job list: status updates and messages in one stored table ----------------------------
+
+class JobList:
+    """The stored job list, merged with one micro-batch of status updates and messages at a time.
+
+    Each batch makes a new version of the list under its own number from the last one with a
+    lower number, so a batch delivered again has the same outcome, and readers find a
+    complete list at any time.
+    """
+
+    def __init__(self, path: str, jobs: DataFrame, lexicon: DataFrame) -> None:
+        self.table = StoredTable(jobs.sparkSession, path)
+        self.lexicon = lexicon
+        self.empty = jobs.select(
+            "id", "guid", "subreddit", "topic", "job_status", F.lit(0).cast("bigint").alias("messages"),
+            F.lit(None).cast("bigint").alias("score"), F.lit(None).cast("bigint").alias("last_seq"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        news = batch.groupBy("key").agg(
+            F.max(F.struct("seq", "job_status")).alias("update"), F.count_if("is_message").alias("new_messages"))
+        words = scoring.word_counts(batch.where("is_message"), ["key"], "body")
+        scores = scoring.score_groups(words, self.lexicon, ["key"]).withColumnsRenamed({"key": "scored", "score": "new_score"})
+        known = self.table.read(before=batch_id) if self.table.exists(before=batch_id) else self.empty
+        later = F.col("update.seq") > F.coalesce("last_seq", F.lit(-1 << 63))
+        both = F.coalesce(F.col("score") + F.col("new_score"), "score", "new_score")
+        merged = known.join(news, F.upper("guid") == F.col("key"), "left").join(
+            scores, F.upper("guid") == F.col("scored"), "left")
+        self.table.replace(merged.select(
+            "id", "guid", "subreddit", "topic", F.when(later, F.col("update.job_status")).otherwise(F.col("job_status")).alias("job_status"),
+            (F.col("messages") + F.coalesce("new_messages", F.lit(0))).alias("messages"), both.alias("score"),
+            F.greatest("last_seq", "update.seq").alias("last_seq")), number=batch_id)
+        batch.unpersist()
+
+    def current(self) -> DataFrame:
+        """Every job's status, message count and verdict over all that has arrived."""
+        known = self.table.read() if self.table.exists() else self.empty
+        return known.select("id", "guid", "subreddit", "topic", "job_status", "messages", "score",
+                            verdict(F.col("score")).alias("result"))
+
+
+def job_news(updates: DataFrame, messages: DataFrame) -> DataFrame:
+    """Status updates and messages as one stream of rows: the job's key, and either a
+    status with its seq or a text."""
+    changes = updates.select(F.upper("guid").alias("key"), "seq", "job_status",
+                             F.lit(None).cast("string").alias("body"), F.lit(False).alias("is_message"))
+    texts = messages.select(scoring.job_key(F.col("job_guid")).alias("key"),
+                            F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("job_status"),
+                            "body", F.lit(True).alias("is_message"))
+    return changes.unionByName(texts)
+
+
+def stream_job_list(spark: SparkSession, data_dir: str, source_dir: str | None = None,
+                    out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep one stored job list current while status updates and messages stream in.
+
+    Both are read from ``source_dir`` if given: from its folders job_status_log.parquet and
+    messages.parquet. Updates and messages of unknown jobs change nothing.
+    """
+    path, checkpoint = _paths(spark, "stream_job_list", out_dir)
+    jobs = read_table(spark, data_dir, "jobs")
+    news = job_news(*[_source(spark, source_dir or data_dir, name, None, max_files_per_trigger)
+                      for name in ("job_status_log", "messages")])
+    results = JobList(path, jobs, _fixed_lexicon(spark, data_dir))
+    run_until_caught_up(news, results, checkpoint)
+    return results.current()
+
+
 # Reference SQL of the final tables: once the whole input has arrived, each
 # stream's result equals its batch counterpart.
 STREAM_SCORE_MESSAGES_SQL = _scoring_plans.PREDICT_SENTIMENT_SQL
@@ -268,3 +337,12 @@ SELECT subreddit_name_prefixed, date_trunc('hour', created) AS window_start, cou
        CAST(CASE WHEN sum(msg_score) >= 0 THEN 1 WHEN sum(msg_score) < 0 THEN 0 END AS INTEGER) AS verdict
 FROM ({_scoring_plans.MESSAGE_SCORES_SQL})
 GROUP BY subreddit_name_prefixed, date_trunc('hour', created)"""
+
+
+STREAM_JOB_LIST_SQL = f"""
+WITH status AS ({_job_plans.CURRENT_JOB_STATUS_SQL}), verdicts AS ({_scoring_plans.PREDICT_SENTIMENT_SQL}),
+m AS (SELECT upper(job_guid) AS jobid, count(*) AS messages FROM messages GROUP BY upper(job_guid))
+SELECT j.id, j.guid, j.subreddit, j.topic, status.job_status, coalesce(m.messages, 0) AS messages,
+       verdicts.score, verdicts.results AS result
+FROM jobs j JOIN status ON status.id = j.id LEFT JOIN m ON m.jobid = upper(j.guid)
+LEFT JOIN verdicts ON verdicts.jobid = upper(j.guid)"""

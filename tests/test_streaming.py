@@ -117,3 +117,32 @@ def test_compaction_and_replay_leave_the_result_unchanged(spark, sf001, tmp_dir)
     assert rows_of(results.current(spark)) == expected
     results.compact(spark)
     assert rows_of(results.current(spark)) == expected
+
+
+def test_job_list_does_not_depend_on_arrival(spark, odd, tmp_dir):
+    from table_checks import assert_matches_sql
+    source, out = os.path.join(tmp_dir, "source"), os.path.join(tmp_dir, "out")
+    # Messages are ahead at first; the rest of both tables arrives before a restart.
+    for name, parts in (("messages", 3), ("job_status_log", 1)):
+        split_table(spark, odd, name, f"{source}/{name}.parquet", parts, where=F.xxhash64("*") % 2 == 0)
+    sj.stream_job_list(spark, odd, source_dir=source, out_dir=out, max_files_per_trigger=1)
+    for name, parts in (("messages", 1), ("job_status_log", 3)):
+        split_table(spark, odd, name, f"{source}/{name}.parquet", parts, where=F.xxhash64("*") % 2 != 0)
+    got = sj.stream_job_list(spark, odd, source_dir=source, out_dir=out, max_files_per_trigger=1)
+    assert_matches_sql(got, odd, sj.STREAM_JOB_LIST_SQL)
+    assert len([f for f in os.listdir(f"{out}/result") if f.startswith("version=")]) <= 4  # two for each run
+
+
+def test_job_list_counts_a_repeated_batch_once(spark, sf001, tmp_dir):
+    from table_checks import assert_matches_sql
+    jobs, lexicon = read_table(spark, sf001, "jobs"), pl.train_lexicon(spark, sf001)
+    news = sj.job_news(read_table(spark, sf001, "job_status_log"), read_table(spark, sf001, "messages"))
+    parts = [news.where(F.pmod(F.xxhash64("*"), F.lit(3)) == i) for i in range(3)]
+    results = sj.JobList(tmp_dir, jobs, lexicon)
+    results(parts[2], 0)
+    os.remove(f"{tmp_dir}/version=0/_SUCCESS")  # stopped before its end: the list is as it was
+    assert results.current().where("messages > 0").isEmpty()
+    results = sj.JobList(tmp_dir, jobs, lexicon)
+    for part, number in ((2, 0), (1, 1), (1, 1), (0, 2)):
+        results(parts[part], number)
+    assert_matches_sql(results.current(), sf001, sj.STREAM_JOB_LIST_SQL)
