@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexisense.functions.text import explode_words, fold_text, is_stop_word, split_words
+from lexisense.functions.text import explode_words
 
 
 def job_key(guid: Column) -> Column:
@@ -74,41 +74,48 @@ def predict_sentiment(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def attach_group_scores(groups: DataFrame, texts: DataFrame, lexicon: DataFrame, text_col: str,
-                        key_cols: list[str]) -> DataFrame:
-    """Add ``score``, the summed score of each group's ``texts``, to one row per group.
+                        key_cols: list[str], sums: dict[str, Column] | None = None) -> DataFrame:
+    """Add ``score``, the summed score of each group's ``texts``, to one row per group, or
+    the ``sums`` over word counts ``n`` and lexicon columns.
 
     Words are counted per group before they meet the lexicon, so the join sees a
     word once per group. Groups without a known word get a null score; null keys
     form a group like any other.
     """
-    scores = score_groups(word_counts(texts, key_cols, text_col), lexicon, key_cols)
-    renamed = scores.select(*[F.col(k).alias(f"_{k}") for k in key_cols], "score")
+    sums = {"score": contribution(F.col("n"), F.col("posCount"), F.col("negCount"))} if sums is None else sums
+    scores = word_counts(texts, key_cols, text_col).join(lexicon, "word").groupBy(
+        *[F.col(k).alias(f"_{k}") for k in key_cols]).agg(*[F.sum(value).alias(name) for name, value in sums.items()])
     same_group = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key_cols]
-    return groups.join(renamed, same_group, "left").select(*groups.columns, "score")
+    return groups.join(scores, same_group, "left").select(*groups.columns, *sums)
 
 
-def score_rows(df: DataFrame, lexicon: DataFrame, text_col: str, carry: list[str]) -> DataFrame:
+def balanced_lexicon(lexicon: DataFrame) -> DataFrame:
+    """Add ``balance``: each word's posCount * N - negCount * P.
+
+    P and N are the sums of the counts, so a class with more training text weighs no more
+    than the other. Exact, in decimals of 38 digits.
+    """
+    totals = lexicon.agg(*[F.sum(c).cast("decimal(19,0)").alias(f"_{c}") for c in ("posCount", "negCount")])
+    balance = (F.col("posCount").cast("decimal(18,0)") * F.col("_negCount")
+               - F.col("negCount").cast("decimal(18,0)") * F.col("_posCount"))
+    return lexicon.join(F.broadcast(totals)).select("word", "posCount", "negCount", balance.cast("decimal(38,0)").alias("balance"))
+
+
+def score_rows(df: DataFrame, lexicon: DataFrame, text_col: str, carry: list[str],
+               sums: dict[str, Column] | None = None) -> DataFrame:
     """Score every row of ``df`` alone; repeated rows stay separate.
 
-    One pass: a row becomes one entry per word, without stop words, plus one
-    entry of its own that alone holds the ``carry`` columns. So only the row's id
-    travels with each word to the lexicon. The own entry's join key is made from
-    the row id, which spreads these entries evenly. Rows without a known word,
-    and null texts, get a null score. Returns ``carry`` columns plus ``score``.
+    Only the row's id travels with its words to the lexicon. The scores are summed by id in a
+    hash aggregate and then meet the ``carry`` columns, which are read without the text.
+    ``df`` is read twice and must have its rows in the same order both times, as a scan or
+    a checkpoint does. Rows without a known word, and null texts, get a null score.
+    Returns ``carry`` columns plus ``score``, or the sums over lexicon columns in ``sums``.
     """
-    rows = fold_text(df.withColumn("_row", F.monotonically_increasing_id()), text_col,
-                     [*carry, "_row"])
-    words = F.coalesce(split_words(F.col("_folded")), F.array().cast("array<string>"))
-    entries = rows.select(*carry, "_row",
-                          F.posexplode(F.concat(F.array(F.lit("")), words)).alias("_pos", "_word"))
-    own = F.col("_pos") == 0
-    slim = entries.where(own | ~is_stop_word(F.col("_word"))).select(
-        "_row", F.when(own, F.struct(*carry)).alias("_carried"),
-        F.when(own, F.concat(F.lit("row "), F.col("_row"))).otherwise(F.col("_word")).alias("word"))
-    net = F.when(F.col("_carried").isNull(), F.col("posCount") - F.col("negCount"))
-    per_row = (slim.join(lexicon.select("word", "posCount", "negCount"), "word", "left")
-               .groupBy("_row").agg(F.max("_carried").alias("_carried"), F.sum(net).alias("score")))
-    return per_row.select(*[F.col("_carried")[c].alias(c) for c in carry], "score")
+    rows = df.withColumn("_row", F.monotonically_increasing_id())
+    sums = {"score": F.col("posCount") - F.col("negCount")} if sums is None else sums
+    scores = explode_words(rows, text_col, keep=["_row"]).join(lexicon, "word").groupBy("_row").agg(
+        *[F.sum(value).alias(name) for name, value in sums.items()])
+    return rows.select(*carry, "_row").join(scores, "_row", "left").drop("_row")
 
 
 def score_each_message(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
