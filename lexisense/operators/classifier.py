@@ -81,3 +81,14 @@ def job_verdicts(model: PipelineModel, messages: DataFrame, key: str = "jobid",
     margin = F.col("margin") + F.lit(intercept)
     return summed.select(key, "tokens", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("probability"),
                          (margin > 0).cast("int").alias("learned_verdict"))
+
+
+def word_weights(model: PipelineModel, words: DataFrame) -> DataFrame:
+    """How far one occurrence of each word moves a text's margin towards class 1: word, weight.
+
+    The model is linear in the occurrences, so the margin of a text is the intercept plus
+    the weights of its words.
+    """
+    single = words.select("word", F.array("word").alias("tokens"))
+    weight = vector_to_array(F.col("rawPrediction"))[1] - F.lit(float(model.stages[-1].intercept))
+    return model.transform(single).select("word", weight.alias("weight"))

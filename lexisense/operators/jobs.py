@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexisense.operators.ranking import previous_within_groups
+from lexisense.operators.ranking import previous_within_groups, running_within_groups
 
 # Quota of a request that gives none (or 0).
 DEFAULT_QUOTA = 5000
@@ -161,3 +161,19 @@ def stale_jobs(jobs: DataFrame, status_log: DataFrame, results: DataFrame,
                   .where(F.col("age_hours") > F.lit(float(hours))))
     unscored = candidates.join(scored, F.upper(candidates["guid"]) == scored["_key"], "left_anti")
     return unscored.select("id", "guid", F.col("current").alias("job_status"), "age_hours")
+
+
+def job_timeline(status_log: DataFrame, results: DataFrame) -> DataFrame:
+    """Per job and time of an update or verdict, the status and verdict valid from then on.
+
+    The valid status is that of the largest seq logged so far, so a late update with a
+    smaller one changes nothing. Of several verdicts stored at one time the largest counts.
+    """
+    updates = status_log.select(F.upper("guid").alias("jobid"), F.col("logged_at").alias("at"),
+                                F.struct("seq", "job_status").alias("update"), F.lit(None).cast("int").alias("result"))
+    verdicts = results.select(F.upper("jobid").alias("jobid"), F.col("scored_at").alias("at"),
+                              F.lit(None).cast(updates.schema["update"].dataType).alias("update"), F.col("results").alias("result"))
+    times = updates.unionByName(verdicts).groupBy("jobid", "at").agg(
+        F.max("update").alias("update"), F.max("result").alias("result"))
+    valid = running_within_groups(times, ["jobid"], [F.col("at").asc()], {"update": "max", "result": "last"})
+    return valid.select("jobid", "at", F.col("update.job_status").alias("job_status"), "result")

@@ -8,7 +8,7 @@ normalised away: raw counts are the model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexisense.functions.text import explode_words, standard_tokens
@@ -68,6 +68,41 @@ def word_document_frequency(texts: DataFrame, text_col: str = "text",
         F.count_if(pos).alias("pos_occ"), F.count_if(neg).alias("neg_occ"))
 
 
+def neighbouring_words(texts: DataFrame, text_col: str = "text", label_col: str = "score") -> DataFrame:
+    """Per pair of neighbouring words, in order, its occurrences in texts of each class:
+    first_word, second_word, posCount, negCount. Empty tokens don't separate neighbours."""
+    words = F.filter(standard_tokens(F.col(text_col)), lambda w: w != "")
+    texts = labelled_only(texts, label_col).select(F.col(label_col).alias("label"), words.alias("first_word"))
+    # A word with the one after it; the last has none.
+    pairs = texts.select("label", "first_word", F.slice("first_word", F.lit(2), F.greatest(
+        F.size("first_word"), F.lit(0))).alias("second_word")).select("label", F.inline(F.arrays_zip("first_word", "second_word")))
+    return pairs.where(F.col("second_word").isNotNull()).groupBy("first_word", "second_word").agg(
+        F.count_if(F.col("label") == 1).alias("posCount"), F.count_if(F.col("label") == 0).alias("negCount"))
+
+
+def word_collocations(pairs: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` that occur more often than their words would by chance, with an
+    association (log-likelihood ratio) of ``least`` or more.
+
+    ``pairs`` is read several times and should be stored. A word's totals come from
+    the distinct pairs, so a frequent word is no more than one row for each neighbour.
+    """
+    n = (F.col("posCount") + F.col("negCount")).alias("n")
+    firsts = pairs.groupBy("first_word").agg(F.sum(n).alias("r"))
+    seconds = pairs.groupBy("second_word").agg(F.sum(n).alias("c"))
+    total = pairs.agg(F.sum(n).alias("t"))
+    found = pairs.select("*", n).join(firsts, "first_word").join(seconds, "second_word").join(F.broadcast(total))
+
+    def term(seen: Column, row: Column, column: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * F.col("t").cast("double") / (row * column))).otherwise(0.0)
+
+    exact = {x: F.col(x).cast("decimal(18,0)") for x in ("n", "r", "c", "t")}
+    both, r, c, t = (F.col(x).cast("double") for x in exact)
+    ratio = 2 * (term(both, r, c) + term(r - both, r, t - c) + term(c - both, t - r, c) + term(t - r - c + both, t - r, t - c))
+    return (found.where(exact["n"] * exact["t"] > exact["r"] * exact["c"]).withColumn("association", ratio).where(F.col("association") >= least)
+            .select("first_word", "second_word", "n", "association", "posCount", "negCount"))
+
+
 def top_polar_words(lexicon: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` most positive and ``k`` most negative words by posCount - negCount.
 

@@ -137,3 +137,39 @@ def previous_within_groups(df: DataFrame, group_cols: list[str], order: list[Col
     return (joined.withColumn(prev_col, filled)
             .drop("_pid", "_first", "_last_value", "_bpid", "_carry",
                   *[f"_b_{c}" for c in group_cols]))
+
+
+# Running values: the window aggregate, and how it continues a value from earlier rows.
+_RUNNING = {
+    "sum": (F.sum, lambda before, own: F.coalesce(before + own, before, own)),
+    "max": (F.max, F.greatest),
+    "last": (lambda c: F.last(c, ignorenulls=True), lambda before, own: F.coalesce(own, before)),
+}
+
+
+def running_within_groups(df: DataFrame, group_cols: list[str], order: list[Column],
+                          kinds: dict[str, str], num_partitions: int | None = None) -> DataFrame:
+    """Replace each column of ``kinds`` by its running ``sum``, ``max`` or ``last`` known value
+    over the rows of its group up to this one by ``order`` (a total order). Skew-safe.
+
+    A hot group spans several contiguous partitions, as in :func:`rank_within_groups`; each
+    piece continues from the combined values of the group's earlier pieces, a table with
+    at most one row for each partition.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = df.repartitionByRange(n, *[F.col(c) for c in group_cols], *order).withColumn("_pid", F.spark_partition_id())
+    piece = Window.partitionBy("_pid", *group_cols).orderBy(*order)
+    so_far = piece.rowsBetween(Window.unboundedPreceding, 0)
+    staged = cut_lineage(spread.withColumn("_last", F.lead(F.lit(False), 1, True).over(piece)).withColumns(
+        {c: _RUNNING[kind][0](c).over(so_far) for c, kind in kinds.items()}))
+
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (staged.where("_last").withColumns({f"_b_{c}": _RUNNING[kind][0](c).over(earlier) for c, kind in kinds.items()})
+               .withColumn("_earlier", F.lag("_pid").over(Window.partitionBy(*group_cols).orderBy("_pid"))).where("_earlier IS NOT NULL")
+               .select(F.col("_pid").alias("_bpid"), *[F.col(c).alias(f"_g_{c}") for c in group_cols], *[f"_b_{c}" for c in kinds]))
+    same = F.col("_pid") == F.col("_bpid")
+    for c in group_cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    joined = staged.join(F.broadcast(carried), same, "left").withColumns(
+        {c: _RUNNING[kind][1](F.col(f"_b_{c}"), F.col(c)) for c, kind in kinds.items()})
+    return joined.select(*df.columns)

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexisense.functions.text import explode_words
+from lexisense.operators.ranking import running_within_groups
+from lexisense.session import cut_lineage
 
 
 def job_key(guid: Column) -> Column:
@@ -136,3 +138,34 @@ def coverage(counts: DataFrame, lexicon: DataFrame, key_cols: list[str]) -> Data
         F.count(F.lit(1)).alias("distinct_words"))
     return agg.withColumn("unknown_rate",
                           F.lit(1.0) - F.col("known").cast("double") / F.col("tokens").cast("double"))
+
+
+def balanced_verdicts(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per job, a verdict that doesn't favour the class with more training text, and how few
+    messages it hangs on.
+
+    ``flip_messages`` is the fewest scored messages whose removal turns the verdict of
+    the rest around: those that speak most for it go first. Null if that is impossible.
+    """
+    keyed = messages.select(job_key(F.col("job_guid")).alias("jobid"), "body")
+    rows = cut_lineage(score_rows(keyed, balanced_lexicon(lexicon), "body", ["jobid"], {
+        "balance": F.col("balance"), "score": F.col("posCount") - F.col("negCount")}).where("balance IS NOT NULL"))
+    jobs = rows.groupBy("jobid").agg(F.count("*").alias("messages"), F.sum("balance").cast("decimal(38,0)").alias("balanced_score"),
+                                     F.sum("score").alias("score"))
+    # Equal messages are taken together; each group says how many of it would do.
+    values = rows.groupBy("jobid", "balance").agg(F.count("*").alias("n")).join(jobs, "jobid")
+    positive = F.col("balanced_score") >= 0
+    support = F.when(positive, F.col("balance")).otherwise(-F.col("balance")).cast("decimal(38,0)")
+    values = values.withColumn("support", support).where("support > 0").select(
+        "jobid", "messages", "balanced_score", "support", "n", F.col("n").alias("taken"),
+        (F.col("support") * F.col("n")).cast("decimal(38,0)").alias("removed"))
+    values = running_within_groups(values, ["jobid"], [F.col("support").desc()], {"taken": "sum", "removed": "sum"})
+    # What must go so that the rest turns: more than a positive score, or all of a negative one.
+    needed = F.when(positive, F.col("balanced_score") + 1).otherwise(-F.col("balanced_score"))
+    missing = needed - (F.col("removed") - F.col("support") * F.col("n"))
+    flips = F.col("taken") - F.col("n") + F.ceil(missing / F.col("support"))
+    flips = values.where((F.col("removed") >= needed) & (missing > 0) & (flips < F.col("messages"))).groupBy("jobid").agg(
+        F.min(flips).cast("bigint").alias("flip_messages"))
+    return jobs.join(flips, "jobid", "left").select(
+        "jobid", "messages", "balanced_score", verdict(F.col("balanced_score")).alias("balanced_result"),
+        verdict(F.col("score")).alias("result"), "flip_messages")

@@ -149,3 +149,18 @@ SELECT DISTINCT request_id, received_at, subreddit, topic, min_messages,
             WHEN topic IS NULL THEN 'missing_topic' ELSE 'empty_topic' END AS reason
 FROM job_requests
 WHERE subreddit IS NULL OR subreddit = '' OR topic IS NULL OR topic = ''"""
+
+
+def job_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the job list showed over time: each job's status and verdict after every update."""
+    return ops.job_timeline(read_table(spark, data_dir, "job_status_log"), read_table(spark, data_dir, "job_results"))
+
+
+JOB_TIMELINE_SQL = """
+WITH times AS (SELECT upper(guid) AS jobid, logged_at AS at FROM job_status_log
+               UNION SELECT upper(jobid), scored_at FROM job_results)
+SELECT t.jobid, t.at,
+       (SELECT arg_max(l.job_status, l.seq) FROM job_status_log l WHERE upper(l.guid) = t.jobid AND l.logged_at <= t.at) AS job_status,
+       (SELECT arg_max(r.results, (r.scored_at, r.results)) FROM job_results r
+        WHERE upper(r.jobid) = t.jobid AND r.scored_at <= t.at) AS result
+FROM times t"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lexisense.functions.text import explode_words, standard_tokens, tokens_sql
 from lexisense.operators import lexicon as lex
+from lexisense.session import cut_lineage
 from lexisense.sources.tables import read_table
 
 _TEXT_TOKENS = tokens_sql("text")
@@ -152,3 +153,28 @@ SELECT fold, count(*) AS held_out, count(verdict) AS scored,
        CASE WHEN count(verdict) > 0 THEN (count(*) FILTER (WHERE verdict = score)) / count(verdict) END
          AS accuracy
 FROM j GROUP BY fold"""
+
+
+def word_collocations(spark: SparkSession, data_dir: str, least: float = 10.83) -> DataFrame:
+    """Pairs of neighbouring words that labelled texts use more often than chance.
+
+    Candidates for lexicon entries such as 'not good'. An association of 10.83 or more
+    has one chance in 1,000 for unrelated words.
+    """
+    pairs = cut_lineage(lex.neighbouring_words(read_table(spark, data_dir, "training_texts")))
+    return lex.word_collocations(pairs, least)
+
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH texts AS (SELECT score, list_filter({_TEXT_TOKENS}, lambda w: w <> '') AS toks FROM training_texts WHERE score IN (0, 1)),
+pairs AS (SELECT score, unnest(toks[:-2]) AS first_word, unnest(toks[2:]) AS second_word FROM texts WHERE len(toks) > 1),
+p AS (SELECT first_word, second_word, count(*) AS n, count(*) FILTER (score = 1) AS "posCount",
+             count(*) FILTER (score = 0) AS "negCount" FROM pairs GROUP BY first_word, second_word),
+k AS (SELECT *, CAST(sum(n) OVER (PARTITION BY first_word) AS DOUBLE) AS r,
+             CAST(sum(n) OVER (PARTITION BY second_word) AS DOUBLE) AS c, CAST(sum(n) OVER () AS DOUBLE) AS t FROM p),
+a AS (SELECT *, 2 * (n * ln(n * t / (r * c)) + CASE WHEN r > n THEN (r - n) * ln((r - n) * t / (r * (t - c))) ELSE 0 END
+                     + CASE WHEN c > n THEN (c - n) * ln((c - n) * t / ((t - r) * c)) ELSE 0 END
+                     + CASE WHEN t - r - c + n > 0 THEN (t - r - c + n) * ln((t - r - c + n) * t / ((t - r) * (t - c))) ELSE 0 END)
+             AS association FROM k)
+SELECT first_word, second_word, n, association, "posCount", "negCount" FROM a
+WHERE n * t > r * c AND association >= 10.83"""

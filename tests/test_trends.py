@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from table_checks import assert_matches_sql, rows_of
 from lexisense.operators.phrases import find_phrases
-from lexisense.plans import scoring, trends
+from lexisense.operators.ranking import running_within_groups
+from lexisense.plans import jobs, lexicon, scoring, trends
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
@@ -48,3 +49,25 @@ def test_subtotals_agree_with_other_reports(spark, sf001):
     assert rows_of(jobs.agg(*sums)) == rows_of(total.agg(*sums))
     assert rows_of(jobs.where("score IS NOT NULL").select("jobid", "score")) == rows_of(
         scoring.predict_sentiment(spark, sf001).select("jobid", "score"))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_verdict_reports_match_sql(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(trends.balanced_verdicts(spark, data_dir), data_dir, trends.BALANCED_VERDICTS_SQL)
+    assert_matches_sql(jobs.job_timeline(spark, data_dir), data_dir, jobs.JOB_TIMELINE_SQL)
+    assert_matches_sql(lexicon.word_collocations(spark, data_dir), data_dir, lexicon.WORD_COLLOCATIONS_SQL)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 40])
+def test_running_values_of_a_hot_group(spark, partitions):
+    draw = random.Random(3)
+    rows = [("hot" if i % 3 else draw.choice(["a", None]), i, draw.choice([None, draw.randint(-9, 9)])) for i in range(400)]
+    table = spark.createDataFrame(rows, "g string, i int, s int").withColumns({"m": F.col("s"), "l": F.col("s")})
+    found = running_within_groups(table, ["g"], [F.col("i").asc()], {"s": "sum", "m": "max", "l": "last"}, partitions)
+    seen, expected = {}, {}
+    for group, i, value in rows:
+        own = seen.setdefault(group, [])
+        own += [] if value is None else [value]
+        expected[i] = (group, sum(own), max(own), own[-1]) if own else (group, None, None, None)
+    assert {r["i"]: (r["g"], r["s"], r["m"], r["l"]) for r in found.collect()} == expected
