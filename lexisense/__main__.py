@@ -22,7 +22,7 @@ import json
 import sys
 
 from lexisense.plans import (approx, comments, exports, jobs, learned, lexicon, messages,
-                             reviews, scoring, service, storage, upkeep)
+                             reviews, scoring, service, storage, trends, upkeep)
 from lexisense.session import build_session
 from lexisense.streaming import jobs as streaming
 
@@ -54,11 +54,13 @@ JOBS = {
         approx.approx_distinct_words_per_job, approx.approx_top_words,
         approx.approx_score_quantiles, approx.approx_distinct_authors,
         learned.learned_sentiment_classifier, learned.learned_job_verdicts,
-        service.run_jobs,
+        trends.topic_trends, trends.sentiment_rollup, trends.balanced_verdicts,
+        learned.job_verdict_comparison, jobs.job_timeline, comments.author_influence,
+        lexicon.word_collocations, service.run_jobs,
         streaming.stream_score_messages, streaming.stream_job_status,
         streaming.stream_ingest_comments, streaming.stream_hourly_sentiment,
         streaming.stream_load_reviews, streaming.stream_register_jobs,
-        streaming.stream_train_lexicon,
+        streaming.stream_train_lexicon, streaming.stream_job_list, streaming.comment_sessions,
     )
 }
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from lexisense.operators import comment_graph as graph
 from lexisense.operators import comments as ops
+from lexisense.operators import influence
 from lexisense.operators import threads as th
+from lexisense.operators.influence import DAMPING
 from lexisense.session import cut_lineage
 from lexisense.sources.tables import read_table
 
@@ -269,3 +271,8 @@ REPLY_SUBTREE_SIZES_SQL = f"""
 SELECT cur AS comment_id, count(*) FILTER (WHERE hops = 1) AS direct_replies,
        count(*) FILTER (WHERE hops > 0) AS descendants, CAST(max(hops) AS INTEGER) AS subtree_depth
 FROM walk GROUP BY cur"""
+
+
+def author_influence(spark: SparkSession, data_dir: str, damping: float = DAMPING) -> DataFrame:
+    """Authors with the replies they receive and their influence, to which influential repliers add more."""
+    return influence.author_influence(_t(spark, data_dir, "comments"), damping)

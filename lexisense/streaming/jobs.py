@@ -9,20 +9,22 @@ function describes such a stored result; its ``compact`` keeps reading cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lexisense.operators import jobs as job_ops
 from lexisense.operators import lexicon as lex
 from lexisense.operators import scoring
-from lexisense.operators.comments import is_scoreable
+from lexisense.operators.comments import DELETED_MARK, is_scoreable
 from lexisense.operators.scoring import verdict
 from lexisense.plans import jobs as _job_plans
 from lexisense.plans import lexicon as _lexicon_plans
 from lexisense.plans import reviews as _review_plans
 from lexisense.plans import scoring as _scoring_plans
+from lexisense.plans import trends as _trend_plans
 from lexisense.plans.lexicon import training_lexicon
+from lexisense.functions.text import tokens_sql
 from lexisense.session import cut_lineage, scratch_path
 from lexisense.sources import reviews as review_src
 from lexisense.sources.sinks import is_directory
@@ -316,6 +318,64 @@ def stream_job_list(spark: SparkSession, data_dir: str, source_dir: str | None =
     return results.current()
 
 
+# Comments: bursts of discussion ---------------------------------------------------------
+
+class CommentSessions:
+    """Bursts of discussion in every thread: comments with no more than ``gap`` seconds between them.
+
+    Time is cut into slots as long as the gap. Comments of one slot always belong together, so
+    a batch is stored as one row for each thread, slot and author, and a hot thread stays
+    small. Reading joins the slots to sessions: a late comment can join two of them.
+    """
+
+    def __init__(self, path: str, lexicon: DataFrame, gap: float) -> None:
+        self.gap = gap
+        self.lexicon = scoring.balanced_lexicon(lexicon)
+        sums = [F.sum(c).alias(c) for c in ("comments", "positive", "negative")]
+        self.parts = PartialResults(
+            path, "thread_id string, slot bigint, author string, first_utc double, last_utc double, "
+                  "comments bigint, positive bigint, negative bigint", ["thread_id", "slot", "author"],
+            [F.min("first_utc").alias("first_utc"), F.max("last_utc").alias("last_utc"), *sums], self._summarise)
+
+    def _summarise(self, batch: DataFrame) -> DataFrame:
+        kept = is_scoreable(F.col("score"), F.col("author"), F.col("body"))
+        rows = batch.where("created_utc IS NOT NULL").select(
+            "thread_id", F.floor(F.col("created_utc") / self.gap).alias("slot"),
+            F.when(F.col("author") != DELETED_MARK, F.col("author")).alias("author"), "created_utc",
+            F.when(kept, F.col("body")).alias("body"))
+        scored = scoring.score_rows(rows, self.lexicon, "body", ["thread_id", "slot", "author", "created_utc"],
+                                    {"balance": F.col("balance")})
+        return scored.groupBy("thread_id", "slot", "author").agg(
+            F.min("created_utc").alias("first_utc"), F.max("created_utc").alias("last_utc"), F.count("*").alias("comments"),
+            F.count_if(F.col("balance") >= 0).alias("positive"), F.count_if(F.col("balance") < 0).alias("negative"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.parts(batch, batch_id)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The sessions over all comments that have arrived."""
+        parts = cut_lineage(self.parts.current(spark))
+        slots = parts.groupBy("thread_id", "slot").agg(F.min("first_utc").alias("first"), F.max("last_utc").alias("last"))
+        in_order = Window.partitionBy("thread_id").orderBy("slot")
+        opens = F.coalesce(F.col("first") - F.lag("last").over(in_order) > self.gap, F.lit(True))
+        slots = slots.withColumn("opens", opens.cast("int")).select(
+            F.col("thread_id").alias("thread"), F.col("slot").alias("at"), F.sum("opens").over(in_order).alias("session"))
+        same = F.col("thread_id").eqNullSafe(F.col("thread")) & (F.col("slot") == F.col("at"))
+        return parts.join(slots, same).groupBy("thread_id", "session").agg(
+            F.min("first_utc").alias("first_utc"), F.max("last_utc").alias("last_utc"), F.sum("comments").alias("comments"),
+            F.count_distinct("author").alias("authors"), F.sum("positive").alias("positive"),
+            F.sum("negative").alias("negative")).drop("session")
+
+
+def comment_sessions(spark: SparkSession, data_dir: str, source_dir: str | None = None, out_dir: str | None = None,
+                     max_files_per_trigger: int | None = None, gap_minutes: float = 15) -> DataFrame:
+    """Find the bursts of discussion in every thread while comments stream in."""
+    path, checkpoint = _paths(spark, "comment_sessions", out_dir)
+    sessions = CommentSessions(path, _fixed_lexicon(spark, data_dir), gap_minutes * 60.0)
+    run_until_caught_up(_source(spark, data_dir, "comments", source_dir, max_files_per_trigger), sessions, checkpoint)
+    return sessions.current(spark)
+
+
 # Reference SQL of the final tables: once the whole input has arrived, each
 # stream's result equals its batch counterpart.
 STREAM_SCORE_MESSAGES_SQL = _scoring_plans.PREDICT_SENTIMENT_SQL
@@ -346,3 +406,16 @@ SELECT j.id, j.guid, j.subreddit, j.topic, status.job_status, coalesce(m.message
        verdicts.score, verdicts.results AS result
 FROM jobs j JOIN status ON status.id = j.id LEFT JOIN m ON m.jobid = upper(j.guid)
 LEFT JOIN verdicts ON verdicts.jobid = upper(j.guid)"""
+
+COMMENT_SESSIONS_SQL = f"""
+WITH lex AS ({_trend_plans.BALANCED_LEXICON_SQL}),
+c AS (SELECT row_number() OVER () AS r, * FROM comments),
+s AS (SELECT r, sum(balance) AS balance
+      FROM (SELECT r, unnest({tokens_sql("body")}) AS word FROM c
+            WHERE score > 0 AND author IS NOT NULL AND body IS NOT NULL AND body <> '[removed]') JOIN lex USING (word) GROUP BY r),
+o AS (SELECT *, created_utc - lag(created_utc) OVER (PARTITION BY thread_id ORDER BY created_utc, r) > 900 AS opens FROM c),
+n AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY thread_id ORDER BY created_utc, r) AS session FROM o)
+SELECT thread_id, min(created_utc) AS first_utc, max(created_utc) AS last_utc, count(*) AS comments,
+       count(DISTINCT author) FILTER (author <> '[deleted]') AS authors,
+       count(*) FILTER (balance >= 0) AS positive, count(*) FILTER (balance < 0) AS negative
+FROM n LEFT JOIN s USING (r) GROUP BY thread_id, session"""

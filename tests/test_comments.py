@@ -11,6 +11,7 @@ from lexisense.operators import comments as ops
 from lexisense.operators import threads as th
 from lexisense.operators.ranking import rank_within_groups, salted_top_k_per_group, top_k_per_group
 from lexisense.plans import comments as pc
+from lexisense.sources.tables import read_table
 
 PLANS = [
     (pc.filter_comments, pc.FILTER_COMMENTS_SQL),
@@ -150,3 +151,29 @@ def test_chains_into_a_cycle_have_no_subtree_figures(spark):
     assert sizes["r"] == (1, 2, 2) and sizes["t"] == (0, 0, 0)
     roots = {r.comment_id: (r.root_comment, r.orphan) for r in graph.comment_tree_roots(comments).collect()}
     assert roots["z"] == (None, True) and roots["t"] == ("r", False)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_influence_equals_the_dense_solution(spark, request, tables):
+    import numpy as np
+    rows = read_table(spark, request.getfixturevalue(tables), "comments").select("comment_id", "author", "parent_id").collect()
+    authors, parents = {}, {}
+    for row in rows:
+        parents[row.comment_id] = min(parents.get(row.comment_id, row.parent_id), row.parent_id)
+        if row.author not in (None, "[deleted]"):
+            authors[row.comment_id] = min(authors.get(row.comment_id, row.author), row.author)
+    names = sorted(set(authors.values()))
+    place = {name: i for i, name in enumerate(names)}
+    replies = np.zeros((len(names), len(names)))
+    for comment, author in authors.items():
+        other = authors.get(parents[comment][3:]) if parents[comment].startswith("t1_") else None
+        if other not in (None, author):
+            replies[place[author], place[other]] += 1
+    sent = replies.sum(axis=1, keepdims=True)
+    walk = np.where(sent > 0, replies / np.maximum(sent, 1), 1 / len(names))
+    value = np.linalg.solve(np.eye(len(names)) - 0.85 * walk.T, np.full(len(names), 0.15 / len(names)))
+    found = {r.author: r for r in pc.author_influence(spark, request.getfixturevalue(tables)).collect()}
+    assert sorted(found) == names and sum(r.influence for r in found.values()) == pytest.approx(1)
+    for name, i in place.items():
+        assert (found[name].replies, found[name].repliers) == (replies[:, i].sum(), (replies[:, i] > 0).sum())
+        assert found[name].influence == pytest.approx(value[i], rel=1e-7)

@@ -12,6 +12,7 @@ from lexisense.operators import classifier as clf
 from lexisense.operators import scoring
 from lexisense.plans import learned
 from lexisense.plans import lexicon as pl
+from lexisense.plans import scoring as plans
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
@@ -50,3 +51,24 @@ def test_learned_job_verdicts_cover_scored_jobs(spark, sf001):
     assert {r.jobid for r in verdicts.collect()} >= {
         r.jobid for r in scoring.predict_sentiment(
             spark.read.parquet(f"{sf001}/messages.parquet"), pl.training_lexicon(spark, sf001)).collect()}
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_verdict_drivers_add_up(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    found = {r.jobid: r for r in learned.job_verdict_comparison(spark, data_dir, k=5).collect()}
+    other = {r.jobid: r for r in learned.learned_job_verdicts(spark, data_dir).collect()}
+    assert found.keys() == other.keys()
+    for job, row in found.items():
+        # The words' weights add up to the margin of the messages judged as one text.
+        assert row.learned_probability == pytest.approx(other[job].probability, abs=1e-9)
+        assert (row.lexicon_score, row.lexicon_verdict, row.agree) == (
+            other[job].lexicon_score, other[job].lexicon_verdict, other[job].agree)
+        assert 0 < len(row.learned_drivers) <= 5
+    matched = {}
+    for r in plans.match_lexicon(spark, data_dir).collect():
+        matched.setdefault(r.jobid, []).append((r.contribution, r.word))
+    for job, row in found.items():
+        side = 1 if row.lexicon_verdict == 1 else -1
+        best = sorted((-side * c, w) for c, w in matched.get(job, []) if side * c > 0)[:5]
+        assert row.lexicon_drivers == (None if row.lexicon_verdict is None else [w for _, w in best])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from lexisense.plans import lexicon as pl
 from lexisense.plans import reviews as pr
 from lexisense.plans import scoring as ps
+from lexisense.operators import threads as th
+from lexisense.sources.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -46,7 +48,8 @@ def test_no_python_in_batch_job_plans(spark, tmp_path):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     # The frequent-word summary is the one documented pandas step; streams and
     # the classifier run their own engines.
-    skip = {"approx_top_words", "learned_sentiment_classifier", "learned_job_verdicts"}
+    skip = {"approx_top_words", "learned_sentiment_classifier", "learned_job_verdicts",
+            "job_verdict_comparison", "comment_sessions"}
     offenders = {}
     for name, job in sorted(JOBS.items()):
         if name in skip or name.startswith("stream_"):
@@ -61,3 +64,16 @@ def test_no_python_in_batch_job_plans(spark, tmp_path):
 def test_top_k_limits_each_group_before_the_shuffle(spark, sf001):
     plan = plan_of(ps.top_words_per_job(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_scoring_sums_in_hash_aggregates(spark, sf001):
+    for df in (ps.score_each_message(spark, sf001), pr.review_rating_agreement(spark, sf001)):
+        assert "SortAggregate" not in plan_of(df)
+
+
+def test_collection_counts_comments_of_matched_threads_only(spark, sf001):
+    jobs, comments = read_table(spark, sf001, "jobs"), read_table(spark, sf001, "comments")
+    pages = th.paginate(th.search_threads(jobs, read_table(spark, sf001, "threads")))
+    plan = th.collect_pages(jobs, pages, comments)._jdf.queryExecution().optimizedPlan().toString()
+    # The semi-join stands below the count of each thread's comments.
+    assert plan.index("Aggregate [thread_id") < plan.index("Join LeftSemi") < plan.index("Relation [thread_id")

@@ -146,3 +146,13 @@ def test_job_list_counts_a_repeated_batch_once(spark, sf001, tmp_dir):
     for part, number in ((2, 0), (1, 1), (1, 1), (0, 2)):
         results(parts[part], number)
     assert_matches_sql(results.current(), sf001, sj.STREAM_JOB_LIST_SQL)
+
+
+def test_comment_sessions_do_not_depend_on_arrival(spark, odd, sf001, tmp_dir):
+    from table_checks import assert_matches_sql
+    assert_matches_sql(sj.comment_sessions(spark, sf001), sf001, sj.COMMENT_SESSIONS_SQL)
+    source, out = os.path.join(tmp_dir, "source"), os.path.join(tmp_dir, "out")
+    for rest in (0, 1):  # the second half arrives after a restart, much of it late
+        split_table(spark, odd, "comments", source, parts=2, where=F.pmod(F.xxhash64("comment_id"), F.lit(2)) == rest)
+        got = sj.comment_sessions(spark, odd, source_dir=source, out_dir=out, max_files_per_trigger=1)
+    assert_matches_sql(got, odd, sj.COMMENT_SESSIONS_SQL)
