@@ -123,8 +123,8 @@ def _place(rows: DataFrame, order: list[Column]) -> DataFrame:
                        .withColumn("_tree_cell", F.spark_partition_id()))
     cells = rows.groupBy("_tree_group", "_tree_cell").agg(F.count("*").alias("_n"))
     sizes = cells.groupBy("_tree_group").agg(F.sum("_n").alias("_tree_size"))
-    starts = cell_starts(cells, "_tree_group", "_tree_cell", start="_tree_start").drop("_n").join(sizes, "_tree_group")
-    return number_rows(rows, starts, "_tree_group", "_tree_cell", order, "_tree_place", start="_tree_start").drop("_tree_cell")
+    starts = cell_starts(cells, "_tree_group", "_tree_cell", "_tree_start").drop("_n").join(sizes, "_tree_group")
+    return number_rows(rows, starts, "_tree_group", "_tree_cell", order, "_tree_place", "_tree_start").drop("_tree_cell")
 
 
 def add_witnesses(rows: DataFrame, leaf_col: str = "leaf", id_col: str = "doc_id",

@@ -76,9 +76,9 @@ def sample_copies(df: DataFrame, seed: int = 3, source_col: str = "source", id_c
         F.count("*").alias("_n"), F.sum("size").alias("_words"), F.first(source_col).alias("source"))
     sizes = cells.groupBy("_mix_source").agg(F.first("source").alias("source"), F.sum("_words").alias("source_size"))
     targets = source_targets(sizes).drop("source")
-    starts = (cell_starts(cells, "_mix_source", "_mix_cell").select("_mix_source", "_mix_cell", "_start")
+    starts = (cell_starts(cells, "_mix_source", "_mix_cell", "_mix_start").select("_mix_source", "_mix_cell", "_mix_start")
               .join(targets, "_mix_source"))
-    ranked = number_rows(rows, starts, "_mix_source", "_mix_cell", [F.col("_mix_draw"), F.col(id_col)], "_mix_rank")
+    ranked = number_rows(rows, starts, "_mix_source", "_mix_cell", [F.col("_mix_draw"), F.col(id_col)], "_mix_rank", "_mix_start")
     offset = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), "_mix_source"), F.lit(1 << 30)) / float(1 << 30)
     expected = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
     copies = (F.floor((F.col("_mix_rank") + 1) * expected + offset)

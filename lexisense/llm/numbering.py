@@ -16,15 +16,14 @@ def group_key(column: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
 
 
-def cell_starts(cells: DataFrame, group: str, cell: str, count: str = "_n",
-                start: str = "_start") -> DataFrame:
+def cell_starts(cells: DataFrame, group: str, cell: str, start: str, count: str = "_n") -> DataFrame:
     """Add ``start``: the rows in earlier cells of the group, from one row for each cell."""
     earlier = Window.partitionBy(group).orderBy(cell).rowsBetween(Window.unboundedPreceding, -1)
     return cells.withColumn(start, F.coalesce(F.sum(count).over(earlier), F.lit(0)))
 
 
 def number_rows(df: DataFrame, starts: DataFrame, group: str, cell: str, order: list[Column],
-                position: str, start: str = "_start") -> DataFrame:
+                position: str, start: str) -> DataFrame:
     """Join ``starts`` on (group, cell) and add ``position``, counted from 0 in each group."""
     within = Window.partitionBy(group, cell).orderBy(*order)
     return df.join(starts, [group, cell]).withColumn(

@@ -33,9 +33,9 @@ def interleave_into_shards(df: DataFrame, shards: int = SHARDS, seed: int = 11,
             .withColumn("_shard_cell", F.shiftright("_shard_draw", 64 - CELL_BITS)))
     cells = rows.groupBy("_shard_source", "_shard_cell").agg(F.count("*").alias("_n"))
     sizes = cells.groupBy("_shard_source").agg(F.sum("_n").alias("_shard_size"))
-    starts = cell_starts(cells, "_shard_source", "_shard_cell").drop("_n").join(sizes, "_shard_source")
+    starts = cell_starts(cells, "_shard_source", "_shard_cell", "_shard_start").drop("_n").join(sizes, "_shard_source")
     ranked = number_rows(rows, starts, "_shard_source", "_shard_cell",
-                         [F.col("_shard_draw"), F.col(id_col)], "_shard_rank")
+                         [F.col("_shard_draw"), F.col(id_col)], "_shard_rank", "_shard_start")
 
     # A phase of its own for each source keeps sources of equal size from moving in step.
     phase = F.pmod(F.xxhash64(F.lit(seed), F.col("_shard_source")), F.lit(1 << 20)) / float(1 << 20)
@@ -45,9 +45,9 @@ def interleave_into_shards(df: DataFrame, shards: int = SHARDS, seed: int = 11,
     # Without a group there are at most 2^CELL_BITS cells: a bounded table.
     steps = placed.groupBy("_shard_all", "_shard_cell").agg(F.count("*").alias("_n"))
     total = steps.agg(F.sum("_n").alias("_shard_total"))
-    steps = cell_starts(steps, "_shard_all", "_shard_cell").drop("_n").join(F.broadcast(total))
+    steps = cell_starts(steps, "_shard_all", "_shard_cell", "_shard_start").drop("_n").join(F.broadcast(total))
     ordered = number_rows(placed, steps, "_shard_all", "_shard_cell",
-                          [F.col("_shard_fraction"), F.col("_shard_source"), F.col("_shard_rank")], "_shard_place")
+                          [F.col("_shard_fraction"), F.col("_shard_source"), F.col("_shard_rank")], "_shard_place", "_shard_start")
     return (ordered.withColumn("shard", F.expr(f"int((_shard_place * {shards}) div _shard_total)"))
             .withColumn("slot", F.expr(f"_shard_place - (shard * _shard_total + {shards - 1}) div {shards}"))
             .drop(*[c for c in ordered.columns if c.startswith("_shard")]))

@@ -136,16 +136,17 @@ def count_votes(texts: list[str], terms: np.ndarray) -> Iterator[tuple[np.ndarra
 
 
 def learn_toxicity(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, seed: int = 5) -> ToxicityModel:
-    """Learn the voters and the classifier from ``labelled`` (text, toxic).
+    """Learn the voters and the classifier from ``labelled`` (doc_id, text, toxic).
 
     About ``documents`` labelled rows are sampled; rows without text or label are
-    ignored. Only the voters and the rows' votes reach the driver.
+    ignored. Copies of a text are drawn one by one, by their ids, so a text that makes up much
+    of the labels doesn't add to the sample. Only the voters and the rows' votes reach the driver.
     """
-    usable = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where(
+    usable = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where(
         "text is not null and toxic is not null")
     total = usable.count()
-    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = usable.where(draw < min(1.0, documents / max(total, 1)))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 30)) / float(1 << 30)
+    sample = usable.where(draw < min(1.0, documents / max(total, 1))).drop("doc_id")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

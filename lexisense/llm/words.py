@@ -1,12 +1,16 @@
 """Hashed words and word n-grams of many texts at once, as numpy arrays.
 
-A word is a run of ASCII letters, digits or underscores and of non-ASCII
-characters, compared in lower case. Hashes have 64 bits and depend on the word
-alone, so they agree between tasks and runs.
+A word is a run of letters, digits or underscores, compared in lower case. Punctuation,
+symbols and spaces of any script separate words, so typographic and plain quotes or
+dashes make no difference. In scripts written without spaces between words, every
+character is a word. Hashes have 64 bits and depend on the word alone, so they agree
+between tasks and runs.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +26,26 @@ _BYTE_VALUES[~_IN_WORD] = 0
 _PLACE_STEP = np.uint64(0x9E3779B97F4A7C15)
 _GRAM_STEP = np.uint64(0xD6E8FEB86659FD93)
 
+# Scripts without spaces between words: Thai to Lao, Myanmar, Khmer, kana and Chinese characters.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+
+
+def _separators() -> str:
+    """The members of a character class: punctuation, symbols, spaces and control characters beyond ASCII."""
+    inside = np.array([unicodedata.category(chr(i))[0] in "PSZC" and not 0xD800 <= i < 0xF900 for i in range(128, 1 << 16)])
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False)) + 128
+    return "".join(rf"\u{a:04x}-\u{b - 1:04x}" for a, b in zip(edges[::2], edges[1::2], strict=True)) + "\U0001f000-\U0001faff"
+
+
+_APART = re.compile(f"([{_UNSPACED}])|[{_separators()}]")
+
+
+def plain_words(text: str) -> str:
+    """``text`` in lower case, with spaces wherever words end at other than ASCII characters."""
+    if not text.isascii():
+        text = _APART.sub(r" \1 ", unicodedata.normalize("NFKC", text))
+    return text.lower()
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
@@ -51,7 +75,7 @@ def hash_words(texts: list[str], stem_bytes: int | None = None) -> tuple[np.ndar
     """The hashes of the words of all ``texts`` in order, and where each text's words
     begin in them (one more entry marks the end). With ``stem_bytes`` only the
     first so many UTF-8 bytes of a word count."""
-    encoded = [text.lower().encode("utf-8", "replace") for text in texts]
+    encoded = [plain_words(text).encode("utf-8", "replace") for text in texts]
     data = np.frombuffer(b"\n".join(encoded) + b"\n", dtype=np.uint8)
     edges = np.flatnonzero(np.diff(_IN_WORD[data].view(np.int8), prepend=np.int8(0)))
     starts, ends = edges[::2], edges[1::2]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexisense.llm import near_duplicates
+from lexisense.llm import near_duplicates, toxicity
 from lexisense.llm.chat_windows import format_windows, read_turns
 from lexisense.llm.components import connected_components
 from lexisense.llm.decontamination import drop_benchmark_leaks, find_benchmark_items
@@ -43,7 +43,7 @@ def corpus():
 @pytest.fixture
 def docs(spark, corpus):
     # Columns with the names that operators add must not disturb them.
-    return spark.createDataFrame(corpus, DOCUMENTS).withColumns({"size": F.lit("x"), "shard": F.lit("y"), "score": F.lit("z")})
+    return spark.createDataFrame(corpus, DOCUMENTS).withColumns({"size": F.lit("x"), "shard": F.lit("y"), "score": F.lit("z"), "_start": F.lit("s"), "_n": F.lit(0)})
 
 
 def test_shards_keep_the_mixture(spark, docs, corpus):
@@ -110,6 +110,22 @@ def test_documents_with_repeated_and_missing_ids(spark, tmp_dir):
     assert sorted(map(tuple, clean), key=str) == sorted(rows[5:], key=str)
 
 
+def test_near_copies_and_items_in_any_script(spark):
+    # Made-up texts: typographic marks for plain ones, and random Chinese and Thai characters.
+    draw = random.Random(8)
+    words = [f"it's word{i} - \"said\"" for i in range(30)]
+    plain = " ".join(words)
+    fancy = plain.replace("'", "\u2019").replace(" - ", "\u00a0\u2014\u2009").replace('"', "\u201d")
+    chinese = "".join(chr(draw.randint(0x4E00, 0x9FA5)) for _ in range(300))
+    thai = "".join(chr(draw.randint(0x0E01, 0x0E2E)) for _ in range(300))
+    texts = [plain, fancy, chinese, chinese[:150] + "\u3002" + chinese[150:296], thai, thai[3:], "\uff0c\u3002"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicate_join(table).collect()} == {0: 0, 1: 0, 2: 2, 3: 2, 4: 4, 5: 4, 6: 6}
+    items = spark.createDataFrame([(1, " ".join(words[5:20])), (2, chinese[40:90]), (3, thai[100:140])], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_benchmark_items(table, items).collect()}
+    assert found == {(0, 1), (1, 1), (2, 2), (3, 2), (4, 3), (5, 3)}
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (7, 7)], "a bigint, b bigint")
     found = dict(map(tuple, connected_components(edges).collect()))
@@ -134,16 +150,30 @@ def test_languages_of_mixed_and_empty_texts(spark):
 
 
 def test_toxicity_without_examples_and_with(spark):
-    clean = [(f"plain words number{i} here", 0) for i in range(60)]
-    toxic = [(f"plain rudeword number{i} here", 1) for i in range(20)]
-    model = learn_toxicity(spark.createDataFrame(clean + toxic + [(None, 1), ("x", None)], "text string, toxic int"))
+    labelled = "doc_id bigint, text string, toxic int"
+    clean = [(i, f"plain words number{i} here", 0) for i in range(60)]
+    toxic = [(None, f"plain rudeword number{i} here", 1) for i in range(20)]
+    model = learn_toxicity(spark.createDataFrame(clean + toxic + [(1, None, 1), (2, "x", None)], labelled))
     texts = spark.createDataFrame([("some RUDEWORD there",), ("some words",), (None,)], "text string")
     scores = [row["score"] for row in score_toxicity(texts, model).collect()]
     assert scores[0] > 0.3 > max(scores[1:])
-    nothing = learn_toxicity(spark.createDataFrame([], "text string, toxic int"))
+    nothing = learn_toxicity(spark.createDataFrame([], labelled))
     assert max(row["score"] for row in score_toxicity(texts, nothing).collect()) < 0.01
 
 
+def test_the_toxicity_sample_is_bounded_when_one_text_is_common(spark, monkeypatch):
+    # A third of the made-up labels are on one text.
+    sizes = []
+    fit = toxicity.posterior_labels
+    monkeypatch.setattr(toxicity, "posterior_labels", lambda votes, labels: sizes.append(len(votes)) or fit(votes, labels))
+    rows = spark.range(30_000).selectExpr(
+        "id AS doc_id", "if(id % 3 = 0, 'the same plain text', concat('text ', id % 50, if(id % 7 = 0, ' rudeword', ''))) AS text",
+        "int(id % 21 = 7) AS toxic")
+    for seed in range(3):
+        learn_toxicity(rows, documents=2000, seed=seed)
+    assert len(sizes) == 3 and max(sizes) < 2300 and min(sizes) > 1700
+
+
 def test_fingerprints_of_null_and_equal_texts(spark, docs):
     texts = docs.select("doc_id", "text")
     rarity = learn_rarity(texts)
