@@ -19,7 +19,7 @@ from lexisense.llm.main_text import extract_main_text
 from lexisense.llm.mixing import sample_copies
 from lexisense.llm.near_duplicates import drop_near_duplicates, near_duplicate_join
 from lexisense.llm.sharding import interleave_into_shards
-from lexisense.llm.tables import CORPUS_SCHEMAS
+from lexisense.llm.tables import CORPUS_SCHEMAS, read_corpus_table
 from lexisense.llm.toxicity import learn_toxicity, score_toxicity
 
 DOCUMENTS = CORPUS_SCHEMAS["documents"]
@@ -197,9 +197,24 @@ def test_conversations_survive_the_template(spark):
     assert format_windows(table.limit(0)).count() == 0
 
 
-def test_a_repeated_branch_is_removed(spark):
-    # Made-up pages: the same slogan stands in every article.
-    pages = [(i, "http://a.example/x", f"<article><h2>Slogan</h2><p>text {i}</p></article>") for i in range(80)]
-    rows = pages + [(80, None, None), (81, "http://b.example/", "<article><h2>Slogan</h2><p>text</p></article>")]
-    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, CORPUS_SCHEMAS["pages"])).collect()}
-    assert found[3] == "text 3" and found[80] == "" and found[81] == "Slogan text"
+def test_main_text_keeps_headings_and_drops_what_surrounds_the_article(spark):
+    # Made-up pages. Those of a.example mark nothing: only the tree tells their article from the rest.
+    rows, expected = [], {}
+    for i in range(80):
+        paragraphs = [f"text {i} part {j}" for j in range(i % 9 + 1)]
+        body = "<h2>References</h2>" + "".join(f"<p>{p}</p>" for p in paragraphs)
+        rows.append((i, "http://a.example/x", f"<body><div class='top'><b>Site {i}</b></div><div id='post-{i}'>{body}</div><div>Imprint</div>"))
+        expected[i] = " ".join(["References", *paragraphs])
+    rows += [(80, None, None), (81, "http://b.example/", "<nav>menu</nav><article><h2>References</h2><p>text</p></article>"),
+             (82, "http://b.example/", "<article><p>one <span class='advert'>buy <span>now</span></span>two</p></article><p>three")]
+    expected |= {80: "", 81: "References text", 82: "one two three"}
+    pages = spark.createDataFrame(rows, CORPUS_SCHEMAS["pages"])
+    assert {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()} == expected
+    assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_the_style_tree_finds_the_articles_alone(spark, sf001):
+    pages = read_corpus_table(spark, sf001, "pages").withColumn("url", F.lit("http://one.example/"))
+    marked = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
+    alone = {r["page_id"]: r["text"] for r in extract_main_text(pages, use_marks=False).collect()}
+    assert len(marked) > 200 and all(marked.values()) and alone == marked

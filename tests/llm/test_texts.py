@@ -107,8 +107,11 @@ def test_page_blocks():
     html = ("<html><head><title>T</title><script>a='</p>'</script></head><body><nav><p>menu</nav>"
             "<header>site</header><article><header><h1>Head &amp; tail</h1></header><p title='a > b'>One<b>two</b><br>three"
             "<p>four<!-- no --><aside>advert</aside></article><div class='post-comments'><p>nice</p></div><footer>end")
-    assert [text for _, text in read_page(html)[0]] == ["Head & tail", "Onetwo three", "four"]
-    assert read_page("") == ([], {}) and read_page("a < b")[0] == [("", "a < b")]
+    blocks, arrangements = read_page(html)
+    assert [block.text for block in blocks if not block.is_site] == ["Head & tail", "Onetwo three", "four"]
+    assert [block.text for block in blocks if block.is_site] == ["menu", "site", "advert", "nice", "end"]
+    assert dict(arrangements)["/html/body/article"] == "header p p aside"
+    assert read_page("") == ([], []) and read_page("a < b")[0] == [("", "a < b", False, False)]
 
 
 def test_band_choice_reaches_the_recall():
