@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexisense.llm import near_duplicates, toxicity
-from lexisense.llm.chat_windows import format_windows, read_turns
+from lexisense.llm.chat_windows import SECTION_TURNS, TURN_TOKENS, format_windows, read_turns
 from lexisense.llm.components import connected_components
 from lexisense.llm.decontamination import drop_benchmark_leaks, find_benchmark_items
 from lexisense.llm.fingerprints import LEVELS, add_fingerprints, learn_rarity
@@ -186,7 +186,7 @@ def test_conversations_survive_the_template(spark):
     # Made-up turns with control strings, repeated rows, null texts and a turn over the budget.
     rows = [(1, 0, "system", "be <|end|> brief"), (1, 1, "user", "<\\|turn|> a | b <"), (1, 2, "assistant", "<|text|>" * 3),
             (1, 3, "user", "word " * 90), (1, 4, "assistant", "fine"), (1, 5, "user", None), (1, 6, "assistant", "é👍 end"),
-            (2, 0, None, "x"), (2, 0, None, "x")]
+            (2, 0, None, "x"), (2, 0, None, "x"), (3, 1, "a<|text|>b", "y"), (3, None, "", "")]
     table = spark.createDataFrame(rows, CORPUS_SCHEMAS["conversations"])
     windows = format_windows(table, budget=60, history=20)
     assert windows.where("conv_id = 1").count() > 1
@@ -194,9 +194,62 @@ def test_conversations_survive_the_template(spark):
     assert [tuple(t) for t in found[1]["turns"]] == [(role, text or "") for _, _, role, text in rows[:7]]
     assert found[1]["learned"] == "<|text|>" * 3 + "fine" + "é👍 end"
     assert [tuple(t) for t in found[2]["turns"]] == [("", "x")] * 2 and found[2]["learned"] == ""
+    assert [tuple(t) for t in found[3]["turns"]] == [("", ""), ("a<|text|>b", "y")]
     assert format_windows(table.limit(0)).count() == 0
 
 
+def windows_by_hand(turns: list[tuple[str, int]], budget: int, history: int) -> list[tuple[int, int, int]]:
+    """(first new turn, turns, repeated turns) of each window, from the role and tokens of each turn."""
+    system = int(turns[0][0] == "system")
+    head = turns[0][1] if system else 0
+    starts = []
+    for i in range(len(turns)):
+        room = budget if starts in ([], [0]) else budget - history - head
+        if i % SECTION_TURNS == 0 or (i > system and sum(n for _, n in turns[starts[-1]:i + 1]) > room):
+            starts.append(i)
+    found = []
+    for first, after in zip(starts, [*starts[1:], len(turns)], strict=True):
+        early = first
+        while early > system and first and sum(n for _, n in turns[early - 1:first]) <= history:
+            early -= 1
+        repeated = first - early + system if first else 0
+        found.append((first, after - first + repeated, repeated))
+    return found
+
+
+def test_windows_equal_those_chosen_by_hand(spark):
+    # Made-up conversations of 1 to 400 turns, some with a system turn, with gaps in the turn numbers.
+    draw = random.Random(6)
+    rows, expected = [], {}
+    for conv, size in enumerate([1, 2, 30, 64, 65, 129, 400, 250]):
+        turns = [("system" if i == 0 and conv % 2 else draw.choice(["user", "assistant"]), draw.randint(0, 50)) for i in range(size)]
+        rows += [(conv, i * (conv + 1), role, "w " * n) for i, (role, n) in enumerate(turns)]
+        expected |= {(conv, first): rest for first, *rest in windows_by_hand([(r, n + TURN_TOKENS) for r, n in turns], 300, 60)}
+    draw.shuffle(rows)
+    found = format_windows(spark.createDataFrame(rows, CORPUS_SCHEMAS["conversations"]), budget=300, history=60).collect()
+    assert {(r["conv_id"], r["window"]): [r["text"].count("<|turn|>"), r["repeated"]] for r in found} == expected
+    assert len(found) == len(expected)
+
+
+def test_a_very_long_conversation_is_spread_over_tasks(spark):
+    turns = spark.range(100_100).selectExpr(
+        "id div 100000 AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "repeat(concat('w', id, ' '), 20) AS text")
+    # As with large data: nothing is broadcast or put together again.
+    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in large}
+    try:
+        for key, value in large.items():
+            spark.conf.set(key, value)
+        windows = format_windows(turns).where("conv_id = 0").withColumn("task", F.spark_partition_id())
+        sizes = windows.groupBy("task").agg(F.sum(F.size("loss")).alias("learned")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(row["learned"] for row in sizes) == 50_000
+    assert len(sizes) == 8 and max(row["learned"] for row in sizes) < 10_000
+
+
 def test_main_text_keeps_headings_and_drops_what_surrounds_the_article(spark):
     # Made-up pages. Those of a.example mark nothing: only the tree tells their article from the rest.
     rows, expected = [], {}
