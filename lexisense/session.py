@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (per job, word, comment or hour window) lives in RocksDB:
     # off the JVM heap and spilled to local disk, checkpointed with the query.
     "spark.sql.streaming.stateStore.providerClass":
