@@ -46,9 +46,8 @@ def test_no_python_in_batch_job_plans(spark, tmp_path):
 
     from lexisense.__main__ import JOBS
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    # The frequent-word summary is the one documented pandas step; streams and
-    # the classifier run their own engines.
-    skip = {"approx_top_words", "learned_sentiment_classifier", "learned_job_verdicts",
+    # Streams and the classifier run their own engines.
+    skip = {"learned_sentiment_classifier", "learned_job_verdicts",
             "job_verdict_comparison", "comment_sessions"}
     offenders = {}
     for name, job in sorted(JOBS.items()):
