@@ -22,9 +22,10 @@ import json
 import sys
 
 from lexisense.plans import (approx, comments, exports, jobs, learned, lexicon, messages,
-                             reviews, scoring, service, storage, trends, upkeep)
+                             release, reviews, scoring, service, storage, trends, upkeep)
 from lexisense.session import build_session
 from lexisense.streaming import jobs as streaming
+from lexisense.streaming import topics
 
 # Every job that takes (spark, data_dir) and returns a DataFrame, by name.
 JOBS = {
@@ -56,11 +57,12 @@ JOBS = {
         learned.learned_sentiment_classifier, learned.learned_job_verdicts,
         trends.topic_trends, trends.sentiment_rollup, trends.balanced_verdicts,
         learned.job_verdict_comparison, jobs.job_timeline, comments.author_influence,
-        lexicon.word_collocations, service.run_jobs,
+        lexicon.word_collocations, release.release_lexicon, service.run_jobs,
         streaming.stream_score_messages, streaming.stream_job_status,
         streaming.stream_ingest_comments, streaming.stream_hourly_sentiment,
         streaming.stream_load_reviews, streaming.stream_register_jobs,
         streaming.stream_train_lexicon, streaming.stream_job_list, streaming.comment_sessions,
+        topics.stream_follow_topics,
     )
 }
 

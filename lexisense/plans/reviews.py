@@ -90,7 +90,12 @@ def review_lexicon(spark: SparkSession, data_dir: str,
                    positive_at_least: float = POSITIVE_AT_LEAST,
                    negative_at_most: float = NEGATIVE_AT_MOST) -> DataFrame:
     """The lexicon trained from loaded reviews labelled by their rating."""
-    reviews = loaded_reviews(spark, data_dir)
+    return rated_lexicon(loaded_reviews(spark, data_dir), positive_at_least, negative_at_most)
+
+
+def rated_lexicon(reviews: DataFrame, positive_at_least: float = POSITIVE_AT_LEAST,
+                  negative_at_most: float = NEGATIVE_AT_MOST) -> DataFrame:
+    """The lexicon of ``reviews`` (overall, review_text), labelled by their rating."""
     labelled = reviews.select("review_text", rating_label(
         F.col("overall"), positive_at_least, negative_at_most).alias("label"))
     return lex.train_lexicon(labelled, "review_text", "label")

@@ -14,6 +14,7 @@ from lexisense.functions.text import tokens_sql
 from lexisense.operators import scoring
 from lexisense.operators.ranking import top_k_per_group
 from lexisense.plans.lexicon import TRAINING_LEXICON_SQL, training_lexicon
+from lexisense.sources.stored import read_stored
 from lexisense.sources.tables import read_table
 
 _BODY_TOKENS = tokens_sql("body")
@@ -43,16 +44,18 @@ def job_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.job_word_counts(_messages(spark, data_dir))
 
 
-def predict_sentiment(spark: SparkSession, data_dir: str,
-                      job_ids: list[str] | None = None) -> DataFrame:
+def predict_sentiment(spark: SparkSession, data_dir: str, job_ids: list[str] | None = None,
+                      lexicon_path: str | None = None) -> DataFrame:
     """One verdict per job from its stored messages: jobid, score, results.
 
-    All jobs are scored in one plan; ``job_ids`` restricts it to some jobs.
+    All jobs are scored in one plan; ``job_ids`` restricts it to some jobs. The lexicon
+    is the stored one at ``lexicon_path``, or else trained from the labelled texts.
     """
     messages = _messages(spark, data_dir)
     if job_ids is not None:
         messages = scoring.filter_jobs(messages, job_ids)
-    return scoring.predict_sentiment(messages, training_lexicon(spark, data_dir))
+    lexicon = read_stored(spark, lexicon_path) if lexicon_path else training_lexicon(spark, data_dir)
+    return scoring.predict_sentiment(messages, lexicon)
 
 
 PREDICT_SENTIMENT_SQL = f"""

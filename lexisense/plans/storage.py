@@ -38,13 +38,15 @@ def store_lexicon(spark: SparkSession, data_dir: str, lexicon_path: str,
 
 
 def store_verdicts(spark: SparkSession, data_dir: str, results_path: str,
-                   database: dict | None = None, job_ids: list[str] | None = None) -> DataFrame:
+                   database: dict | None = None, job_ids: list[str] | None = None,
+                   lexicon_path: str | None = None) -> DataFrame:
     """Score every job, or those in ``job_ids``, and replace each scored job's earlier result rows.
 
     Rows of jobs not scored in this run stay. Optionally appends the new
-    verdicts to the caller's database table.
+    verdicts to the caller's database table. ``lexicon_path`` names a stored lexicon to
+    score with, such as a released one.
     """
-    verdicts = cut_lineage(scoring.predict_sentiment(spark, data_dir, job_ids))
+    verdicts = cut_lineage(scoring.predict_sentiment(spark, data_dir, job_ids, lexicon_path))
     rows = verdicts.select("jobid", "results", F.current_timestamp().alias("scored_at"))
     table = replace_rows_by_key(rows, results_path, F.upper(F.col("jobid")))
     if database:

@@ -34,12 +34,12 @@ from lexisense.streaming.io import (BatchLog, PartialResults, all_batches, run_u
                                     table_stream)
 
 
-def _paths(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
+def job_paths(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
     base = out_dir.rstrip("/") if out_dir else scratch_path(spark, name)
     return f"{base}/result", f"{base}/checkpoint"
 
 
-def _source(spark: SparkSession, data_dir: str, name: str, source_dir: str | None,
+def table_source(spark: SparkSession, data_dir: str, name: str, source_dir: str | None,
             max_files_per_trigger: int | None) -> DataFrame:
     """Stream ``source_dir`` if given, else table ``name`` of ``data_dir``: its folder
     of part files, or its single file picked out of the shared folder."""
@@ -69,9 +69,9 @@ def stream_score_messages(spark: SparkSession, data_dir: str, source_dir: str |
                           out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep every job's lexicon score current while messages stream in."""
-    path, checkpoint = _paths(spark, "stream_score_messages", out_dir)
+    path, checkpoint = job_paths(spark, "stream_score_messages", out_dir)
     results = score_results(path, _fixed_lexicon(spark, data_dir))
-    run_until_caught_up(_source(spark, data_dir, "messages", source_dir, max_files_per_trigger),
+    run_until_caught_up(table_source(spark, data_dir, "messages", source_dir, max_files_per_trigger),
                         results, checkpoint)
     return results.current(spark).select("jobid", "score", verdict(F.col("score")).alias("results"))
 
@@ -94,9 +94,9 @@ def stream_job_status(spark: SparkSession, data_dir: str, source_dir: str | None
 
     A late update with a smaller seq never wins, whatever the arrival order.
     """
-    path, checkpoint = _paths(spark, "stream_job_status", out_dir)
+    path, checkpoint = job_paths(spark, "stream_job_status", out_dir)
     results = status_results(path)
-    run_until_caught_up(_source(spark, data_dir, "job_status_log", source_dir, max_files_per_trigger),
+    run_until_caught_up(table_source(spark, data_dir, "job_status_log", source_dir, max_files_per_trigger),
                         results, checkpoint)
     latest = results.current(spark)
     jobs = read_table(spark, data_dir, "jobs")
@@ -130,9 +130,9 @@ def stream_ingest_comments(spark: SparkSession, data_dir: str, source_dir: str |
                            out_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest a comment stream into one row per scoreable comment id."""
-    path, checkpoint = _paths(spark, "stream_ingest_comments", out_dir)
+    path, checkpoint = job_paths(spark, "stream_ingest_comments", out_dir)
     results = comment_results(path)
-    run_until_caught_up(_source(spark, data_dir, "comments", source_dir, max_files_per_trigger),
+    run_until_caught_up(table_source(spark, data_dir, "comments", source_dir, max_files_per_trigger),
                         results, checkpoint)
     return results.current(spark)
 
@@ -160,9 +160,9 @@ def stream_hourly_sentiment(spark: SparkSession, data_dir: str, source_dir: str
                             out_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Score each community's messages in hourly event-time windows as they stream in."""
-    path, checkpoint = _paths(spark, "stream_hourly_sentiment", out_dir)
+    path, checkpoint = job_paths(spark, "stream_hourly_sentiment", out_dir)
     results = hourly_results(path, _fixed_lexicon(spark, data_dir))
-    run_until_caught_up(_source(spark, data_dir, "messages", source_dir, max_files_per_trigger),
+    run_until_caught_up(table_source(spark, data_dir, "messages", source_dir, max_files_per_trigger),
                         results, checkpoint)
     return results.current(spark).withColumn("verdict", verdict(F.col("score")))
 
@@ -188,8 +188,8 @@ def stream_load_reviews(spark: SparkSession, data_dir: str, source_dir: str | No
                         out_dir: str | None = None, max_files_per_trigger: int | None = None,
                         review_source: str | None = None) -> DataFrame:
     """Load review lines arriving as a stream into the clean review table, once each."""
-    result, checkpoint = _paths(spark, "stream_load_reviews", out_dir)
-    lines = _source(spark, data_dir, "review_lines", source_dir, max_files_per_trigger)
+    result, checkpoint = job_paths(spark, "stream_load_reviews", out_dir)
+    lines = table_source(spark, data_dir, "review_lines", source_dir, max_files_per_trigger)
     run_until_caught_up(review_src.tag_loadable(lines, review_source), _ReviewBatches(result),
                         checkpoint, output_mode="append")
     schema = StructType().add("line_no", "long").add("overall", "double") \
@@ -222,8 +222,8 @@ def stream_register_jobs(spark: SparkSession, data_dir: str, source_dir: str | N
                          out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Turn a stream of submitted requests into job rows, ignoring client resends."""
-    result, checkpoint = _paths(spark, "stream_register_jobs", out_dir)
-    requests = first_requests(_source(spark, data_dir, "job_requests", source_dir,
+    result, checkpoint = job_paths(spark, "stream_register_jobs", out_dir)
+    requests = first_requests(table_source(spark, data_dir, "job_requests", source_dir,
                                       max_files_per_trigger))
     run_until_caught_up(requests, _RequestBatches(result), checkpoint, output_mode="append")
     schema = job_ops.register_jobs(read_table(spark, data_dir, "job_requests")).schema
@@ -243,9 +243,9 @@ def stream_train_lexicon(spark: SparkSession, data_dir: str, source_dir: str | N
                          out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Grow the lexicon continuously as labelled texts arrive."""
-    path, checkpoint = _paths(spark, "stream_train_lexicon", out_dir)
+    path, checkpoint = job_paths(spark, "stream_train_lexicon", out_dir)
     results = lexicon_results(path)
-    run_until_caught_up(_source(spark, data_dir, "training_texts", source_dir, max_files_per_trigger),
+    run_until_caught_up(table_source(spark, data_dir, "training_texts", source_dir, max_files_per_trigger),
                         results, checkpoint)
     return results.current(spark)
 
@@ -309,9 +309,9 @@ def stream_job_list(spark: SparkSession, data_dir: str, source_dir: str | None =
     Both are read from ``source_dir`` if given: from its folders job_status_log.parquet and
     messages.parquet. Updates and messages of unknown jobs change nothing.
     """
-    path, checkpoint = _paths(spark, "stream_job_list", out_dir)
+    path, checkpoint = job_paths(spark, "stream_job_list", out_dir)
     jobs = read_table(spark, data_dir, "jobs")
-    news = job_news(*[_source(spark, source_dir or data_dir, name, None, max_files_per_trigger)
+    news = job_news(*[table_source(spark, source_dir or data_dir, name, None, max_files_per_trigger)
                       for name in ("job_status_log", "messages")])
     results = JobList(path, jobs, _fixed_lexicon(spark, data_dir))
     run_until_caught_up(news, results, checkpoint)
@@ -370,9 +370,9 @@ class CommentSessions:
 def comment_sessions(spark: SparkSession, data_dir: str, source_dir: str | None = None, out_dir: str | None = None,
                      max_files_per_trigger: int | None = None, gap_minutes: float = 15) -> DataFrame:
     """Find the bursts of discussion in every thread while comments stream in."""
-    path, checkpoint = _paths(spark, "comment_sessions", out_dir)
+    path, checkpoint = job_paths(spark, "comment_sessions", out_dir)
     sessions = CommentSessions(path, _fixed_lexicon(spark, data_dir), gap_minutes * 60.0)
-    run_until_caught_up(_source(spark, data_dir, "comments", source_dir, max_files_per_trigger), sessions, checkpoint)
+    run_until_caught_up(table_source(spark, data_dir, "comments", source_dir, max_files_per_trigger), sessions, checkpoint)
     return sessions.current(spark)
 
 
