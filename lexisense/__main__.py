@@ -56,6 +56,7 @@ JOBS = {
         approx.approx_score_quantiles, approx.approx_distinct_authors,
         learned.learned_sentiment_classifier, learned.learned_job_verdicts,
         trends.topic_trends, trends.sentiment_rollup, trends.balanced_verdicts,
+        trends.job_themes,
         learned.job_verdict_comparison, jobs.job_timeline, comments.author_influence,
         lexicon.word_collocations, release.release_lexicon, service.run_jobs,
         streaming.stream_score_messages, streaming.stream_job_status,
