@@ -60,14 +60,15 @@ def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(encoded), dtype=np.uint8), np.cumsum([0, *map(len, encoded)])
 
 
-def _windows_of_texts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """In slices: the first position, the windows' levels, and which lie within one text."""
-    ends = np.repeat(offsets[1:], np.diff(offsets))
-    for start in range(0, max(len(data) - WINDOW + 1, 0), _SLICE):
-        part = data[start:start + _SLICE + WINDOW - 1]
-        levels = entropy_levels(part)
-        at = np.arange(start, start + len(levels))
-        yield start, levels, at + WINDOW <= ends[start:start + len(levels)]
+def _windows_of_texts(data: np.ndarray, offsets: np.ndarray, margin: int = 0) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """The windows in slices, so that memory doesn't grow with a text: the position of the first
+    window, that of the first after the ``margin``, the windows' levels, and which lie
+    within one text. Slices overlap by the margin on either side."""
+    count = max(len(data) - WINDOW + 1, 0)
+    for start in range(0, count, _SLICE):
+        first, last = max(start - margin, 0), min(start + _SLICE + margin, count)
+        ends = np.repeat(offsets[1:], np.diff(np.clip(offsets, first, last)))
+        yield first, start, entropy_levels(data[first:last + WINDOW - 1]), np.arange(first, last) + WINDOW <= ends
 
 
 def learn_rarity(df: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -79,7 +80,7 @@ def learn_rarity(df: DataFrame, text_col: str = "text") -> np.ndarray:
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
             for i, j in groups_by_size(texts):
-                for _, levels, inside in _windows_of_texts(*_joined(texts[i:j])):
+                for _, _, levels, inside in _windows_of_texts(*_joined(texts[i:j])):
                     total += np.bincount(levels[inside], minlength=LEVELS)
         found = np.flatnonzero(total)
         yield pd.DataFrame({"level": found, "n": total[found]})
@@ -96,33 +97,30 @@ def learn_rarity(df: DataFrame, text_col: str = "text") -> np.ndarray:
 
 def select_features(data: np.ndarray, offsets: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the improbable windows of all texts, and where each text's begin."""
-    if len(data) < WINDOW:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
     worst = np.uint64(np.iinfo(np.uint64).max)
-    keys = np.full(len(data), worst)
-    place = powers(_STEP, _SLICE + WINDOW)
-    back = powers(np.uint64(pow(int(_STEP), -1, 1 << 64)), _SLICE + WINDOW)
-    for start, levels, inside in _windows_of_texts(data, offsets):
-        part = data[start:start + len(levels) + WINDOW - 1].astype(np.uint64) + np.uint64(1)
+    gap = np.full(REACH, worst)
+    place = powers(_STEP, _SLICE + 2 * REACH + WINDOW)
+    back = powers(np.uint64(pow(int(_STEP), -1, 1 << 64)), _SLICE + 2 * REACH + WINDOW)
+    positions, features = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
+    for first, start, levels, inside in _windows_of_texts(data, offsets, margin=REACH):
+        part = data[first:first + len(levels) + WINDOW - 1].astype(np.uint64) + np.uint64(1)
         sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(part * place[:len(part)])))
         hashes = mix((sums[WINDOW:] - sums[:-WINDOW]) * back[:len(levels)])
         good = inside & (levels >= LEAST_ENTROPY * LEVELS)
         # Rarity first, then the window's hash: the same choice wherever the text stands.
-        key = (rarity[levels] << np.uint64(53)) | (hashes >> np.uint64(11))
-        keys[start:start + len(levels)] = np.where(good, key, worst)
-    # The least key within REACH on either side, by doubling; other texts don't count.
-    gap = np.full(REACH, worst)
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    spaced = np.full(len(data) + REACH * len(offsets), worst)
-    at = np.arange(len(data)) + REACH * (owner + 1)
-    spaced[at] = keys
-    least, width = np.concatenate((gap, spaced, gap)), 1
-    while width < REACH:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    around = np.minimum(np.minimum(least[at], least[at + REACH]), keys)
-    chosen = np.flatnonzero((keys == around) & (keys != worst))
-    return mix(keys[chosen]), np.searchsorted(chosen, offsets)
+        keys = np.where(good, (rarity[levels] << np.uint64(53)) | (hashes >> np.uint64(11)), worst)
+        # The least key within REACH on either side, by doubling. Windows of other texts are
+        # at least WINDOW away, as none spans two texts.
+        least, width = np.concatenate((gap, keys, gap)), 1
+        while width < REACH:
+            least = np.minimum(least[:-width], least[width:])
+            width *= 2
+        around = np.minimum(np.minimum(least[:len(keys)], least[REACH:REACH + len(keys)]), keys)
+        chosen = np.flatnonzero((keys == around) & (keys != worst))
+        chosen = chosen[(chosen >= start - first) & (chosen < start - first + _SLICE)]
+        positions.append(chosen + first)
+        features.append(mix(keys[chosen]))
+    return np.concatenate(features), np.searchsorted(np.concatenate(positions), offsets)
 
 
 def digest(features: np.ndarray) -> str:

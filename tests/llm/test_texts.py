@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from lexisense.llm import fingerprints
 from lexisense.llm.decontamination import ItemIndex
 from lexisense.llm.fingerprints import LEVELS, WINDOW, digests, entropy_levels, likeness
 from lexisense.llm.main_text import read_page
@@ -126,3 +127,13 @@ def test_label_model_finds_toxic_texts_that_annotators_missed():
     labels = np.where(draw.random(2000) < 0.1, ~truth, truth)
     found = posterior_labels(votes, labels.astype(float)) > 0.5
     assert found[truth].mean() > 0.98 > labels[truth].mean() and (found == truth).mean() > (labels == truth).mean()
+
+
+def test_fingerprints_do_not_depend_on_slices(monkeypatch):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("abcdefgh é", k=draw.choice([0, 5, 31, 32, 33, 400, 3000]))) for _ in range(60)]
+    rarity = np.random.default_rng(4).permutation(LEVELS).astype(np.uint64)
+    whole = digests(texts, rarity)
+    assert whole == [digests([text], rarity)[0] for text in texts]
+    monkeypatch.setattr(fingerprints, "_SLICE", 100)
+    assert digests(texts, rarity) == whole
