@@ -49,3 +49,23 @@ def test_earlier_comments_displace_later_ones(spark, sf001, tmp_dir):
         followed(arrive(*rows), batch)
         assert {r["comment_id"] for r in read_stored(spark, tmp_dir).collect()} == expected
     assert rows_of(followed.current().select("comments", "filled", "last_utc")) == {(2, True, 300.0): 1}
+
+
+def test_jobs_with_the_same_topic_share_its_comments(spark, sf001, tmp_dir):
+    # Made-up jobs (id, created at, quota); comment a arrives again with a later time.
+    wanted = {1: (100, 2, {("a", 200.0), ("b", 260.0)}), 2: (250, 3, {("b", 260.0), ("a", 300.0), ("c", 400.0)}),
+              3: (250, 2, {("b", 260.0), ("a", 300.0)}), 4: (260, 9, {("a", 300.0), ("c", 400.0), ("d", 500.0)}), 5: (100, 0, set())}
+    jobs = spark.createDataFrame([(i, str(i), at, quota, "Tea", "green") for i, (at, quota, _) in wanted.items()],
+                                 "id long, guid string, at long, min_messages int, subreddit string, topic string")
+    jobs = jobs.withColumn("created_datetime", F.timestamp_seconds("at"))
+    threads = spark.createDataFrame([("t", "tea", "Greener cups", 1e9, 1)], "thread_id string, subreddit string, "
+                                    "title string, created_utc double, num_comments int")
+    given = spark.createDataFrame([("a", 200.0), ("a", 200.0), ("a", 300.0), ("b", 260.0), ("c", 400.0), ("d", 500.0)], "i string, at double")
+    comments = read_table(spark, sf001, "comments").limit(1).crossJoin(given).withColumns({
+        "thread_id": F.lit("t"), "comment_id": F.col("i"), "created_utc": F.col("at"), "depth": F.lit(0),
+        "score": F.lit(1), "author": F.lit("a"), "body": F.col("i")}).drop("i", "at")
+    followed = topics.FollowedTopics(tmp_dir, jobs, threads, training_lexicon(spark, sf001))
+    assert followed.followed.count() == 1  # the thread is listed once for all jobs
+    followed(comments, 0)
+    taken = {(r["job_id"], r["comment_id"], r["created_utc"]) for r in read_stored(spark, tmp_dir).collect()}
+    assert taken == {(i, *row) for i, (_, _, rows) in wanted.items() for row in rows}
