@@ -28,17 +28,16 @@ CALLED = "CALLED SPARK"
 FETCHING = "FETCHING MESSAGES"
 
 
-def collect_for_jobs(jobs: DataFrame, threads: DataFrame, comments: DataFrame):
-    """Search, page and collect for ``jobs``; returns (per-job totals, messages).
+def collect_for_jobs(jobs: DataFrame, threads: DataFrame, comments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Search, page and collect for ``jobs``; returns (per-job totals, the threads whose
+    kept comments are a job's messages).
 
     The per-page counts are small next to the comments and are used twice,
-    so they are materialised once (paging already materialises its ranks).
+    so they are materialised once, like the chosen threads.
     """
-    pages = th.paginate(th.search_threads(jobs, threads))
-    collected = cut_lineage(th.collect_pages(jobs, pages, comments))
-    per_job = th.job_collection(jobs, collected)
-    messages = th.collected_messages(jobs, collected, pages, comments)
-    return per_job, messages
+    listed = th.list_threads(jobs, threads, comments)
+    collected = cut_lineage(th.take_pages(jobs, th.paged_threads(listed)))
+    return th.job_collection(jobs, collected), cut_lineage(th.collected_threads(jobs, collected, listed))
 
 
 def job_list(jobs: DataFrame, per_job: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -55,9 +54,9 @@ def job_list(jobs: DataFrame, per_job: DataFrame, verdicts: DataFrame) -> DataFr
 def run_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: register requests, collect messages, score them, list the jobs."""
     jobs = cut_lineage(job_ops.register_jobs(read_table(spark, data_dir, "job_requests")))
-    per_job, messages = collect_for_jobs(jobs, read_table(spark, data_dir, "threads"),
-                                         read_table(spark, data_dir, "comments"))
-    verdicts = scoring.predict_sentiment(messages, training_lexicon(spark, data_dir))
+    comments = read_table(spark, data_dir, "comments")
+    per_job, chosen = collect_for_jobs(jobs, read_table(spark, data_dir, "threads"), comments)
+    verdicts = scoring.predict_sentiment(th.collected_messages(chosen, comments), training_lexicon(spark, data_dir))
     return job_list(jobs, per_job, verdicts)
 
 
@@ -93,10 +92,10 @@ def run_jobs_to_tables(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
     lexicon = StoredTable(spark, f"{out}/lexicon").replace(training_lexicon(spark, data_dir))
 
-    per_job, messages = collect_for_jobs(jobs, read_table(spark, data_dir, "threads"),
-                                         read_table(spark, data_dir, "comments"))
+    comments = read_table(spark, data_dir, "comments")
+    per_job, chosen = collect_for_jobs(jobs, read_table(spark, data_dir, "threads"), comments)
     per_job = cut_lineage(per_job)
-    stored = cut_lineage(messages)
+    stored = cut_lineage(th.collected_messages(chosen, comments))
     StoredTable(spark, f"{out}/messages").add(stored, replaced=jobs.select(F.col("guid").alias("job_guid")))
 
     verdicts = scoring.predict_sentiment(stored, lexicon)

@@ -177,3 +177,26 @@ def test_influence_equals_the_dense_solution(spark, request, tables):
     for name, i in place.items():
         assert (found[name].replies, found[name].repliers) == (replies[:, i].sum(), (replies[:, i] > 0).sum())
         assert found[name].influence == pytest.approx(value[i], rel=1e-7)
+
+
+def test_listed_threads_page_like_the_numbered_ones(spark, sf001, monkeypatch):
+    # Small lists and slices, so that pages run across lists and threads across slices.
+    for name, size in (("PAGE_SIZE", 4), ("LIST_SIZE", 3), ("SLICE_SIZE", 5)):
+        monkeypatch.setattr(th, name, size)
+    threads, comments = (read_table(spark, sf001, name) for name in ("threads", "comments"))
+    jobs = read_table(spark, sf001, "jobs").withColumns({
+        "topic": F.substring("topic", 1, 1), "min_messages": (F.col("id") * 7).cast("int")})
+    pages = th.paginate(th.search_threads(jobs, threads), 4)
+    listed = th.list_threads(jobs, threads, comments)
+    assert rows_of(th.paged_threads(listed).select("job_id", "page", "thread_id")) == rows_of(pages.select("job_id", "page", "thread_id"))
+    # A thread is stored once for each search, not for each job that finds it.
+    twice = jobs.unionByName(jobs.withColumns({"id": F.col("id") + 1000, "guid": F.concat("guid", F.lit("x"))}))
+    assert th.list_threads(twice, threads, comments).lists.count() == listed.lists.count()
+    collected = th.take_pages(jobs, th.paged_threads(listed))
+    assert rows_of(collected) == rows_of(th.collect_pages(jobs, pages, comments))
+    taken = collected.where("selected AND quota_met").join(pages, ["job_id", "page"]).join(
+        jobs.select(F.col("id").alias("job_id"), F.col("guid").alias("job_guid")), "job_id").join(th.kept_comments(comments), "thread_id")
+    chosen = th.collected_threads(jobs, collected, listed)
+    assert chosen.where("kept > 5").count() > 0
+    assert rows_of(th.collected_messages(chosen, comments).select("job_guid", "permalink", "body")) == rows_of(
+        taken.select("job_guid", "permalink", "body"))
