@@ -56,7 +56,7 @@ def run_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = cut_lineage(job_ops.register_jobs(read_table(spark, data_dir, "job_requests")))
     comments = read_table(spark, data_dir, "comments")
     per_job, chosen = collect_for_jobs(jobs, read_table(spark, data_dir, "threads"), comments)
-    verdicts = scoring.predict_sentiment(th.collected_messages(chosen, comments), training_lexicon(spark, data_dir))
+    verdicts = scoring.predict_shared_sentiment(chosen, th.kept_comments(comments), training_lexicon(spark, data_dir), "thread_id")
     return job_list(jobs, per_job, verdicts)
 
 

@@ -115,3 +115,13 @@ def test_scores_add_across_batches(spark, sf001):
 def test_partitioning_does_not_change_results(spark, sf001):
     texts = spark.read.parquet(f"{sf001}/training_texts.parquet")
     assert rows_of(lex.train_lexicon(texts.repartition(13))) == rows_of(lex.train_lexicon(texts.coalesce(1)))
+
+
+def test_shared_texts_are_scored_like_each_jobs_own(spark):
+    # Made-up comments of threads that several jobs hold.
+    lexicon = spark.createDataFrame([("good", 3, 1), ("bad", 0, 5)], "word string, posCount long, negCount long")
+    texts = spark.createDataFrame([("t", "good good"), ("t", "bad"), ("u", "good"), ("v", "unknown"), ("w", "bad")], "thread_id string, body string")
+    holders = spark.createDataFrame([("j", "t"), ("j", "u"), ("K", "u"), ("k", "v"), ("m", "v")], "job_guid string, thread_id string")
+    got = rows_of(scoring.predict_shared_sentiment(holders, texts, lexicon, "thread_id"))
+    assert got == {("J", 1, 1): 1, ("K", 2, 1): 1}
+    assert got == rows_of(scoring.predict_sentiment(holders.join(texts, "thread_id"), lexicon))
