@@ -180,6 +180,19 @@ def likeness(one: str | None, other: str | None) -> float:
     return score / int(n.sum())
 
 
+def fingerprint_batches(batches: Iterator[pd.DataFrame], columns: dict[str, str], rarity: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Replace each text column of ``columns`` by its fingerprint under the given name, batch by batch.
+
+    For jobs that also do other things with the rows in Python: one process for each task
+    then does it all, which takes less memory than one for each step.
+    """
+    for batch in batches:
+        result = batch.drop(columns=list(columns))
+        for text, name in columns.items():
+            result[name] = digests(batch[text].fillna("").tolist(), rarity)
+        yield result
+
+
 def add_fingerprints(df: DataFrame, columns: dict[str, str], rarity: np.ndarray) -> DataFrame:
     """Replace each text column of ``columns`` by its fingerprint under the given name.
 
@@ -191,11 +204,4 @@ def add_fingerprints(df: DataFrame, columns: dict[str, str], rarity: np.ndarray)
     schema = ", ".join([*(f"`{field.name}` {field.dataType.simpleString()}" for field in kept),
                         *(f"`{name}` string" for name in columns.values())])
 
-    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            result = batch[[field.name for field in kept]].copy()
-            for text, name in columns.items():
-                result[name] = digests(batch[text].fillna("").tolist(), rarity)
-            yield result
-
-    return df.mapInPandas(compute, schema)
+    return df.mapInPandas(lambda batches: fingerprint_batches(batches, columns, rarity), schema)
